@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import engagement, finance, marketing, staging
+from ledgerlens.plans import analytics, data_checks, engagement, finance, marketing, staging
 from ledgerlens.plans.warehouse import Warehouse, build_warehouse as _build, quality_report
 from ledgerlens.sources.readers import load_sources
 from ledgerlens.sources.sinks import materialize_table, materialize_view
@@ -139,3 +139,167 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality_report(spark, warehouse(spark, source_dir))
+
+
+# -- source checks and clean-up --------------------------------------------------------
+def find_null_required(spark: SparkSession, source_dir: str) -> DataFrame:
+    return data_checks.find_null_required(load_sources(spark, source_dir))
+
+
+def find_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return data_checks.find_duplicate_keys(load_sources(spark, source_dir))
+
+
+def find_orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    return data_checks.find_orphan_references(load_sources(spark, source_dir))
+
+
+def find_unaccepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return data_checks.find_unaccepted_values(load_sources(spark, source_dir))
+
+
+def quarantine_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Screen every transaction once into a stored table, then split it into the clean table
+    (valid rows, source columns) and the quarantine table (failed rows with reasons)."""
+    screened = materialize_table(data_checks.screen_transactions(load_sources(spark, source_dir)),
+                                 "wallet_txns_screened")
+    source_cols = [c for c in screened.columns if c not in ("reasons", "is_valid")]
+    materialize_table(screened.filter("is_valid").select(*source_cols), "wallet_txns_clean")
+    materialize_table(screened.filter("NOT is_valid").select(*source_cols, "reasons"),
+                      "wallet_txns_quarantine")
+    return screened.select("transaction_id", "user_id", "is_valid", "reasons")
+
+
+def dedupe_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return materialize_table(data_checks.dedupe_events(load_sources(spark, source_dir).events),
+                             "app_events_deduped")
+
+
+def dedupe_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return materialize_table(data_checks.dedupe_transactions(load_sources(spark, source_dir).transactions),
+                             "wallet_txns_deduped")
+
+
+def spend_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return data_checks.spend_key_conflicts(load_sources(spark, source_dir).spend)
+
+
+def spend_gap_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return data_checks.spend_gap_days(spark, load_sources(spark, source_dir).spend)
+
+
+def timeline_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return data_checks.timeline_anomalies(load_sources(spark, source_dir))
+
+
+# -- reports ---------------------------------------------------------------------------
+def weekly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return analytics.period_cohort_retention(wh.stg_users, wh.int_user_activity, "week")
+
+
+def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return analytics.period_cohort_retention(wh.stg_users, wh.int_user_activity, "month")
+
+
+def signups_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.signups_by_period(warehouse(spark, source_dir).user_funnel)
+
+
+def funnel_conversion_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.funnel_conversion_by_channel(warehouse(spark, source_dir).user_funnel)
+
+
+def funnel_step_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.funnel_step_durations(warehouse(spark, source_dir).user_funnel)
+
+
+def kyc_dropoff_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return analytics.kyc_dropoff_users(wh.user_funnel, wh.stg_events)
+
+
+def ltv_curve_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return analytics.ltv_curve_by_channel(wh.stg_users, wh.stg_txns)
+
+
+def channel_payback_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return analytics.channel_payback_day(wh.customer_ltv, wh.marketing_attribution, wh.stg_txns)
+
+
+def spend_recovery_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return analytics.spend_recovery_day(spark, wh.stg_users, wh.stg_txns, wh.sources.spend)
+
+
+def cohort_revenue_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return analytics.cohort_revenue_matrix(wh.stg_users, wh.stg_txns)
+
+
+def take_rate_by_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.take_rate_by_flow(warehouse(spark, source_dir).stg_txns)
+
+
+def monthly_gmv_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.monthly_gmv_by_currency(warehouse(spark, source_dir).stg_txns)
+
+
+def mom_revenue_growth_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return analytics.mom_revenue_growth_by_channel(wh.stg_users, wh.stg_txns)
+
+
+def country_monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return analytics.country_monthly_kpis(wh.user_funnel, wh.stg_txns)
+
+
+def high_roi_channel_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.high_roi_channel_months(warehouse(spark, source_dir).channel_performance)
+
+
+def top_users_by_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return analytics.top_users_by_gmv(wh.int_user_txn_agg, wh.user_funnel)
+
+
+def user_lifetime_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.user_lifetime_by_cohort(warehouse(spark, source_dir).user_value)
+
+
+def rolling_7day_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.rolling_7day_kpis(warehouse(spark, source_dir).daily_kpis)
+
+
+def active_users_wau_mau(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.active_users_wau_mau(spark, warehouse(spark, source_dir).int_user_activity)
+
+
+def monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return analytics.monthly_kpis(wh.daily_kpis, wh.int_user_activity)
+
+
+def spend_weekday_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return analytics.spend_weekday_efficiency(wh.int_marketing_daily, wh.stg_users)
+
+
+def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.rfm_segments(warehouse(spark, source_dir).int_user_txn_agg)
+
+
+def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_daily_active_users(warehouse(spark, source_dir).int_user_activity)
+
+
+def approx_monthly_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_monthly_active_users(warehouse(spark, source_dir).int_user_activity)
+
+
+def approx_txn_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_txn_amount_quantiles(load_sources(spark, source_dir).transactions)

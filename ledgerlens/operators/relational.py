@@ -97,3 +97,25 @@ def gap_fill_join(spine: DataFrame, key: str, *aggs: tuple[DataFrame, str]) -> D
     for agg, agg_key in aggs:
         out = out.join(F.broadcast(agg), out[key] == agg[agg_key], "left").drop(agg[agg_key])
     return out
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], out: str, partitions: int | None = None) -> DataFrame:
+    """SQL ``rank()`` over the whole frame (ties share the smallest rank), without moving
+    every row into one task.
+
+    Rows are range-partitioned on the ordering, so equal keys always share a partition and
+    partitions follow each other in order.  Each partition ranks its own rows; the row counts
+    of the partitions before it (one small number per partition) give its offset.  The
+    partitioned frame is checkpointed first so both uses see the same partitioning.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [c for c in order]
+    ranged = (df.repartitionByRange(n, *keys).withColumn("__pid", F.spark_partition_id())
+              .checkpoint())
+    local = ranged.withColumn("__local", F.rank().over(Window.partitionBy("__pid").orderBy(*keys)))
+    offsets = (ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+               .withColumn("__offset", F.coalesce(F.sum("__n").over(
+                   Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    return (local.join(F.broadcast(offsets.select("__pid", "__offset")), "__pid")
+            .withColumn(out, (F.col("__offset") + F.col("__local")).cast("long"))
+            .drop("__pid", "__local", "__offset"))
