@@ -100,26 +100,27 @@ def funnel_conversion_by_channel(funnel: DataFrame) -> DataFrame:
 def funnel_step_durations(funnel: DataFrame) -> DataFrame:
     """Per channel and step: users, median and mean hours from the previous step.
 
-    Durations are exact seconds.  The median comes from an exact percentile over
+    Durations are exact (microsecond) elapsed times.  The median comes from an exact percentile over
     (duration, count) pairs: identical durations are counted first, so the per-group state
     is bounded by the number of distinct durations, not by the number of users.
     """
     pairs = F.explode(F.array(*[
         F.struct(F.lit(step).alias("step"),
                  F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
-                        F.timestamp_diff("SECOND", F.col(a), F.col(b))).alias("secs"))
+                        F.timestamp_diff("MICROSECOND", F.col(a), F.col(b))).alias("micros"))
         for step, a, b in STEP_PAIRS]))
     durations = (funnel.select("acquisition_channel", pairs.alias("p"))
-                 .select("acquisition_channel", "p.step", "p.secs")
-                 .filter(F.col("secs").isNotNull()))
-    counted = durations.groupBy("acquisition_channel", "step", "secs").agg(F.count(F.lit(1)).alias("k"))
+                 .select("acquisition_channel", "p.step", "p.micros")
+                 .filter(F.col("micros").isNotNull()))
+    counted = durations.groupBy("acquisition_channel", "step", "micros").agg(F.count(F.lit(1)).alias("k"))
+    hour = 3_600_000_000
     return (counted.groupBy("acquisition_channel", "step")
             .agg(F.sum("k").alias("users"),
-                 F.percentile(F.col("secs").cast("double"), 0.5, F.col("k")).alias("median_secs"),
-                 F.sum(F.col("secs") * F.col("k")).alias("total_secs"))
+                 F.percentile(F.col("micros").cast("double"), 0.5, F.col("k")).alias("median_micros"),
+                 F.sum(F.col("micros").cast("decimal(38,0)") * F.col("k")).alias("total_micros"))
             .select("acquisition_channel", "step", F.col("users").cast("long"),
-                    (F.col("median_secs") / 3600).alias("median_hours"),
-                    (F.col("total_secs") / F.col("users") / 3600).alias("mean_hours")))
+                    (F.col("median_micros") / hour).alias("median_hours"),
+                    (F.col("total_micros").cast("double") / F.col("users") / hour).alias("mean_hours")))
 
 
 def kyc_dropoff_users(funnel: DataFrame, events: DataFrame) -> DataFrame:
@@ -431,10 +432,11 @@ def spend_weekday_efficiency(spend_cal: DataFrame, users: DataFrame) -> DataFram
           .groupBy(F.col("acquisition_channel").alias("uc"), is_weekend(to_day("signup_date")).alias("uw"))
           .agg(F.count(F.lit(1)).alias("signups")))
     j = sp.join(su, sp.sc.eqNullSafe(su.uc) & (sp.sw == su.uw), "full")
+    spend = F.coalesce("spend", F.lit(0)).cast(MONEY)
+    signups = F.coalesce("signups", F.lit(0)).cast("long")
     return j.select(F.coalesce("sc", "uc").alias("channel"), F.coalesce("sw", "uw").alias("is_weekend"),
-                    F.coalesce("spend", F.lit(0)).cast(MONEY).alias("spend"),
-                    F.coalesce("signups", F.lit(0)).cast("long").alias("signups"),
-                    round_ratio("spend", "signups", 2).alias("cost_per_signup"))
+                    spend.alias("spend"), signups.alias("signups"),
+                    round_ratio(spend, signups, 2).alias("cost_per_signup"))
 
 
 # -- segmentation ---------------------------------------------------------------------
