@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import analytics, data_checks, engagement, finance, marketing, staging
+from ledgerlens.plans import analytics, data_checks, engagement, finance, loading, marketing, staging
 from ledgerlens.plans.warehouse import Warehouse, build_warehouse as _build, quality_report
 from ledgerlens.sources.readers import load_sources
 from ledgerlens.sources.sinks import materialize_table, materialize_view
@@ -303,3 +303,8 @@ def approx_monthly_active_users(spark: SparkSession, source_dir: str) -> DataFra
 
 def approx_txn_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_txn_amount_quantiles(load_sources(spark, source_dir).transactions)
+
+
+# -- loading ---------------------------------------------------------------------------
+def load_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loading.load_raw_sources(spark, source_dir)

@@ -408,3 +408,10 @@ FROM s LEFT JOIN m ON m.month = s.month
 HIGH_ROI_CHANNEL_MONTHS = _high_roi()
 ROLLING_7DAY_KPIS = _rolling()
 MONTHLY_KPIS = _monthly_kpis()
+
+LOAD_RAW_SOURCES = """
+SELECT 'app_users' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM app_users
+UNION ALL SELECT 'app_events', CAST(count(*) AS BIGINT) FROM app_events
+UNION ALL SELECT 'wallet_txns', CAST(count(*) AS BIGINT) FROM wallet_txns
+UNION ALL SELECT 'marketing_spend', CAST(count(*) AS BIGINT) FROM marketing_spend
+"""
