@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import analytics, data_checks, engagement, finance, loading, marketing, staging
+from ledgerlens.plans import analytics, data_checks, engagement, finance, loading, marketing, modeling, staging
 from ledgerlens.plans.warehouse import Warehouse, build_warehouse as _build, quality_report
 from ledgerlens.sources.readers import load_sources
 from ledgerlens.sources.sinks import materialize_table, materialize_view
@@ -308,3 +308,43 @@ def approx_txn_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFra
 # -- loading ---------------------------------------------------------------------------
 def load_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return loading.load_raw_sources(spark, source_dir)
+
+
+# -- scores, segments and forecasts ----------------------------------------------------
+def activation_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    result = modeling.activation_propensity(wh.stg_users, wh.stg_events)
+    modeling.store_metrics(spark, "activation_propensity", result.metrics)
+    return result.scores
+
+
+def ltv_90d_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    result = modeling.ltv_90d_prediction(wh.stg_users, wh.stg_events, wh.stg_txns, wh.customer_ltv)
+    modeling.store_metrics(spark, "ltv_90d_prediction", result.metrics)
+    return result.scores
+
+
+def kmeans_user_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return modeling.kmeans_user_segments(warehouse(spark, source_dir).user_value)
+
+
+def churn_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    result = modeling.churn_risk_scores(wh.int_user_activity, wh.stg_users)
+    modeling.store_metrics(spark, "churn_risk_scores", result.metrics)
+    return result.scores
+
+
+def signup_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return modeling.signup_forecast(warehouse(spark, source_dir).stg_users)
+
+
+def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return modeling.revenue_forecast(wh.stg_users, wh.stg_txns)
+
+
+def power_user_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return modeling.power_user_share(wh.stg_users, wh.stg_txns)
