@@ -98,10 +98,16 @@ def user_day_fees(stg_txns: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("txn_count")))
 
 
-def customer_ltv(revenue: DataFrame, stg_txns: DataFrame, horizons: Sequence[int] = (30, 90)) -> DataFrame:
+def customer_ltv(revenue: DataFrame, stg_txns: DataFrame, horizons: Sequence[int] = (30, 90),
+                 signups: DataFrame | None = None) -> DataFrame:
     """Per user, fees on calendar days 0..N after signup for each horizon N (ends included,
-    repeats counted, 0.00 when none) and ``ltv_total`` = lifetime revenue."""
-    signup = revenue.select("user_id", "signup_date").filter(F.col("signup_date").isNotNull())
+    repeats counted, 0.00 when none) and ``ltv_total`` = lifetime revenue.
+
+    ``signups`` (user_id, signup_date as a date) may be given to read signup dates from a
+    narrower table than the revenue summary; it must hold the same dates.
+    """
+    dates = signups if signups is not None else revenue
+    signup = dates.select("user_id", "signup_date").filter(F.col("signup_date").isNotNull())
     offsets = (user_day_fees(stg_txns).join(signup, "user_id")
                .withColumn("offset", calendar_days("signup_date", "txn_date")))
     sums = offsets.groupBy("user_id").agg(

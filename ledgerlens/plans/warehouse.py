@@ -60,6 +60,17 @@ class Warehouse:
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    @cached_property
+    def user_profile(self) -> DataFrame:
+        """Per user: country, channel and signup date (a date), the user columns of the funnel.
+
+        When models are computed rather than stored, models that need only these columns read
+        them here instead of the funnel, so their plans do not scan the event log."""
+        if self.store:
+            return self.user_funnel.select("user_id", "country", "acquisition_channel", "signup_date")
+        return self.stg_users.select("user_id", "country", "acquisition_channel",
+                                     F.col("signup_day").alias("signup_date"))
+
     # staging -------------------------------------------------------------------------
     @cached_property
     def stg_users(self) -> DataFrame:
@@ -124,11 +135,12 @@ class Warehouse:
 
     @cached_property
     def revenue_summary(self) -> DataFrame:
-        return self._keep("revenue_summary", finance.revenue_summary(self.user_funnel, self.int_user_txn_agg))
+        return self._keep("revenue_summary", finance.revenue_summary(self.user_profile, self.int_user_txn_agg))
 
     @cached_property
     def customer_ltv(self) -> DataFrame:
-        return self._keep("customer_ltv", finance.customer_ltv(self.revenue_summary, self.stg_txns))
+        return self._keep("customer_ltv", finance.customer_ltv(
+            self.revenue_summary, self.stg_txns, signups=self.user_profile))
 
     @cached_property
     def revenue_trends(self) -> DataFrame:
@@ -187,17 +199,38 @@ def quality_report(spark: SparkSession, models: Warehouse | dict[str, DataFrame]
     return out.withColumn("passed", F.col("failures") == 0)
 
 
-def build_warehouse(spark: SparkSession, sources: Sources) -> DataFrame:
+# Models grouped by dependency depth: every model depends only on models of earlier groups,
+# so the models of one group can be written at the same time.
+BUILD_LEVELS = (
+    VIEWS,
+    ("int_events_pivot", "int_user_activity", "int_user_txn_agg", "int_marketing_daily"),
+    ("user_funnel", "cohorts"),
+    ("daily_kpis", "marketing_attribution", "user_value", "revenue_summary"),
+    ("customer_ltv", "revenue_trends", "channel_performance"),
+    ("payback_recovery", "profitability_dashboard", "roi_efficiency"),
+)
+
+
+def build_warehouse(spark: SparkSession, sources: Sources, parallel: int = 4) -> DataFrame:
     """Full rebuild: staging views, then the sixteen models as tables in dependency order,
     then the declared tests.
 
-    A failing model raises and stops the build at once.  The result lists every model with
-    its row count; the test results are stored as the ``quality_test_results`` table.
+    The models of one dependency group are submitted as concurrent Spark jobs (up to
+    ``parallel``), which keeps the cluster busy while small models write.  A failing model
+    raises once its group finishes and no later group starts.  The result lists every model
+    with its row count; the test results are stored as the ``quality_test_results`` table.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     wh = Warehouse(spark, sources, store=True)
-    counts = []
-    for name in VIEWS + TABLES:
-        df = wh.model(name)
-        counts.append((name, df.count()))
+    counts: dict[str, int] = {}
+
+    def build(name: str) -> tuple[str, int]:
+        return name, wh.model(name).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for level in BUILD_LEVELS:
+            for name, n in pool.map(build, level):
+                counts[name] = n
     materialize_table(quality_report(spark, wh), "quality_test_results")
-    return spark.createDataFrame(counts, "model string, row_count bigint")
+    return spark.createDataFrame([(m, counts[m]) for m in VIEWS + TABLES], "model string, row_count bigint")
