@@ -119,3 +119,52 @@ def global_rank(df: DataFrame, order: Sequence[Column], out: str, partitions: in
     return (local.join(F.broadcast(offsets.select("__pid", "__offset")), "__pid")
             .withColumn(out, (F.col("__offset") + F.col("__local")).cast("long"))
             .drop("__pid", "__local", "__offset"))
+
+
+def group_percentile(counted: DataFrame, keys: Sequence[str], value: str, weight: str, q: float,
+                     out: str, partitions: int | None = None) -> DataFrame:
+    """Exact percentile ``q`` per group with linear interpolation between the two nearest
+    ranks (as SQL ``percentile``), over (value, weight) rows.
+
+    Identical values should be counted first (``weight``), so a value repeated millions of
+    times is one row.  The rows are range-partitioned on (group, value): each partition ranks
+    its own rows with a running sum of weights, and the weight totals of the partitions before
+    it (one number per partition and group) give the offsets.  No group is ever gathered into
+    one task, however large it is.  NULL group keys form their own group.
+    """
+    n = partitions or int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (counted.select(*keys, value, weight).filter(F.col(value).isNotNull())
+              .repartitionByRange(n, *keys, value)
+              .withColumn("__pid", F.spark_partition_id())
+              .checkpoint())
+    local = ranged.withColumn("__end", F.sum(weight).over(
+        Window.partitionBy("__pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)))
+    per_part = ranged.groupBy("__pid", *keys).agg(F.sum(weight).alias("__n"))
+    offsets = per_part.withColumn("__offset", F.coalesce(F.sum("__n").over(
+        Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    totals = per_part.groupBy(*keys).agg(F.sum("__n").alias("__total"))
+
+    o = offsets.select(*[F.col(k).alias(f"__o_{k}") for k in keys], F.col("__pid").alias("__o_pid"), "__offset")
+    cond = F.col("__pid") == F.col("__o_pid")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__o_{k}"))
+    ranked = (local.join(F.broadcast(o), cond)
+              .withColumn("__hi_rank", F.col("__offset") + F.col("__end"))
+              .withColumn("__lo_rank", F.col("__hi_rank") - F.col(weight) + 1))
+    t = totals.select(*[F.col(k).alias(f"__t_{k}") for k in keys], "__total")
+    tcond = None
+    for k in keys:
+        e = F.col(k).eqNullSafe(F.col(f"__t_{k}"))
+        tcond = e if tcond is None else tcond & e
+    pos = (F.col("__total") - 1) * F.lit(q) + 1
+    with_pos = ranked.join(F.broadcast(t), tcond).withColumn("__pos", pos)
+    lo, hi = F.floor("__pos"), F.ceil("__pos")
+    covers_lo = (F.col("__lo_rank") <= lo) & (lo <= F.col("__hi_rank"))
+    covers_hi = (F.col("__lo_rank") <= hi) & (hi <= F.col("__hi_rank"))
+    picked = (with_pos.filter(covers_lo | covers_hi)
+              .groupBy(*keys)
+              .agg(F.max(F.when(covers_lo, F.col(value))).alias("__lo_v"),
+                   F.max(F.when(covers_hi, F.col(value))).alias("__hi_v"),
+                   F.max("__pos").alias("__p")))
+    frac = F.col("__p") - F.floor("__p")
+    return picked.select(*keys, (F.col("__lo_v") + frac * (F.col("__hi_v") - F.col("__lo_v"))).cast("double").alias(out))

@@ -27,7 +27,7 @@ from ledgerlens.functions import (
     to_day,
     truncate_period,
 )
-from ledgerlens.operators.relational import global_rank
+from ledgerlens.operators.relational import global_rank, group_percentile
 from ledgerlens.plans.finance import user_day_fees
 from ledgerlens.sources.calendar import day_spine
 
@@ -100,9 +100,9 @@ def funnel_conversion_by_channel(funnel: DataFrame) -> DataFrame:
 def funnel_step_durations(funnel: DataFrame) -> DataFrame:
     """Per channel and step: users, median and mean hours from the previous step.
 
-    Durations are exact (microsecond) elapsed times.  The median comes from an exact percentile over
-    (duration, count) pairs: identical durations are counted first, so the per-group state
-    is bounded by the number of distinct durations, not by the number of users.
+    Durations are exact (microsecond) elapsed times.  The median is exact, with linear
+    interpolation, and is computed by a range-partitioned ranking so that a channel holding
+    most users is never gathered into one task.
     """
     pairs = F.explode(F.array(*[
         F.struct(F.lit(step).alias("step"),
@@ -114,13 +114,15 @@ def funnel_step_durations(funnel: DataFrame) -> DataFrame:
                  .filter(F.col("micros").isNotNull()))
     counted = durations.groupBy("acquisition_channel", "step", "micros").agg(F.count(F.lit(1)).alias("k"))
     hour = 3_600_000_000
-    return (counted.groupBy("acquisition_channel", "step")
-            .agg(F.sum("k").alias("users"),
-                 F.percentile(F.col("micros").cast("double"), 0.5, F.col("k")).alias("median_micros"),
-                 F.sum(F.col("micros").cast("decimal(38,0)") * F.col("k")).alias("total_micros"))
-            .select("acquisition_channel", "step", F.col("users").cast("long"),
+    stats = (counted.groupBy("acquisition_channel", "step")
+             .agg(F.sum("k").alias("users"),
+                  F.sum(F.col("micros").cast("decimal(38,0)") * F.col("k")).alias("total_micros")))
+    median = group_percentile(counted, ["acquisition_channel", "step"], "micros", "k", 0.5, "median_micros")
+    j = stats.join(median, stats.acquisition_channel.eqNullSafe(median.acquisition_channel)
+                   & (stats.step == median.step))
+    return j.select(stats.acquisition_channel, stats.step, F.col("users").cast("long"),
                     (F.col("median_micros") / hour).alias("median_hours"),
-                    (F.col("total_micros").cast("double") / F.col("users") / hour).alias("mean_hours")))
+                    (F.col("total_micros").cast("double") / F.col("users") / hour).alias("mean_hours"))
 
 
 def kyc_dropoff_users(funnel: DataFrame, events: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions import round_ratio
 from ledgerlens.operators.dedupe import latest_version
-from ledgerlens.operators.relational import global_rank
+from ledgerlens.operators.relational import global_rank, group_percentile
 from ledgerlens.plans.staging import apply_fees
 from ledgerlens.sources.calendar import day_spine, month_spine
 from ledgerlens.sources.readers import SchemaMismatch, load_csv, read_source
@@ -103,3 +103,22 @@ def test_csv_unparsable_line_fails(spark):
 
 def test_schemas_declare_no_zone():
     assert isinstance(TRANSACTIONS["timestamp"].dataType, T.TimestampNTZType)
+
+
+@pytest.mark.parametrize("q", [0.5, 0.1, 0.9, 1.0])
+def test_group_percentile_matches_brute_force(spark, q):
+    rnd = random.Random(int(q * 10))
+    rows = []
+    for i in range(400):
+        g = rnd.choice(["a", "b", None])
+        v = 7 if (g == "a" and rnd.random() < 0.5) else rnd.randint(-20, 60)
+        rows.append((g, v))
+    df = spark.createDataFrame(rows, "g string, v long")
+    counted = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("k"))
+    got = {r.g: r.p for r in group_percentile(counted, ["g"], "v", "k", q, "p", partitions=5).collect()}
+    for g in {"a", "b", None}:
+        vals = sorted(v for gg, v in rows if gg == g)
+        pos = (len(vals) - 1) * q
+        lo, hi = int(pos // 1), int(-(-pos // 1))
+        expected = vals[lo] + (pos - lo) * (vals[hi] - vals[lo])
+        assert got[g] == pytest.approx(expected)
