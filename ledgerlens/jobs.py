@@ -253,6 +253,10 @@ def mom_revenue_growth_by_channel(spark: SparkSession, source_dir: str) -> DataF
     return analytics.mom_revenue_growth_by_channel(wh.stg_users, wh.stg_txns)
 
 
+def monthly_user_monetization(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.monthly_user_monetization(warehouse(spark, source_dir).stg_txns)
+
+
 def country_monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, source_dir)
     return analytics.country_monthly_kpis(wh.user_funnel, wh.stg_txns)

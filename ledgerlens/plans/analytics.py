@@ -284,6 +284,26 @@ def mom_revenue_growth_by_channel(users: DataFrame, stg_txns: DataFrame) -> Data
         F.col("revenue") - F.col("prev_revenue"), "prev_revenue", 3)))
 
 
+def monthly_user_monetization(stg_txns: DataFrame) -> DataFrame:
+    """Per transaction month: paying users and GMV, fees and transactions per paying user.
+
+    Every row with a user and a time counts (repeats and unknown users included); each user's
+    month is aggregated first, so a busy account adds one row to the monthly roll-up.
+    """
+    per_user_month = (stg_txns.filter(F.col("user_id").isNotNull() & F.col("transaction_timestamp").isNotNull())
+                      .groupBy("user_id", truncate_period("transaction_timestamp", "month").alias("month"))
+                      .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("gmv"), F.sum("fee").alias("fees")))
+    monthly = per_user_month.groupBy("month").agg(
+        F.count(F.lit(1)).alias("paying_users"), F.sum("n").alias("txn_count"),
+        F.coalesce(F.sum("gmv"), F.lit(0)).cast(MONEY).alias("gmv"),
+        F.coalesce(F.sum("fees"), F.lit(0)).cast(MONEY).alias("fees"))
+    return monthly.select(
+        "month", F.col("paying_users").cast("long"), F.col("txn_count").cast("long"), "gmv", "fees",
+        round_ratio("txn_count", "paying_users", 3, 0).alias("txns_per_payer"),
+        round_ratio("gmv", "paying_users", 2).alias("gmv_per_payer"),
+        round_ratio("fees", "paying_users", 2).alias("fees_per_payer"))
+
+
 def country_monthly_kpis(funnel: DataFrame, stg_txns: DataFrame) -> DataFrame:
     """Per user country and month: signups, activations, GMV and fees of known users."""
     people = funnel.select("user_id", "country", "signup_ts", "activation_ts")

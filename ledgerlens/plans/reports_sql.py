@@ -415,3 +415,17 @@ UNION ALL SELECT 'app_events', CAST(count(*) AS BIGINT) FROM app_events
 UNION ALL SELECT 'wallet_txns', CAST(count(*) AS BIGINT) FROM wallet_txns
 UNION ALL SELECT 'marketing_spend', CAST(count(*) AS BIGINT) FROM marketing_spend
 """
+
+MONTHLY_USER_MONETIZATION = _with(*BASE, """
+m AS (SELECT CAST(date_trunc('month', transaction_timestamp) AS DATE) AS month,
+             count(DISTINCT user_id) AS paying_users, count(*) AS txn_count,
+             coalesce(sum(amount), 0) AS gmv, coalesce(sum(fee), 0) AS fees
+      FROM stg_txns WHERE user_id IS NOT NULL AND transaction_timestamp IS NOT NULL GROUP BY 1)
+""") + f"""
+SELECT month, CAST(paying_users AS BIGINT) AS paying_users, CAST(txn_count AS BIGINT) AS txn_count,
+       CAST(gmv AS DECIMAL(18,2)) AS gmv, CAST(fees AS DECIMAL(18,2)) AS fees,
+       {_ratio('txn_count', 'paying_users', 3, 0, 0)} AS txns_per_payer,
+       {_ratio('gmv', 'paying_users', 2, 2, 0)} AS gmv_per_payer,
+       {_ratio('fees', 'paying_users', 2, 2, 0)} AS fees_per_payer
+FROM m
+"""

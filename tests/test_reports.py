@@ -41,6 +41,8 @@ EXACT = {
     "spend_recovery_day": sql.SPEND_RECOVERY_DAY,
     "rfm_segments": sql.RFM_SEGMENTS,
     "top_users_by_gmv": sql.TOP_USERS_BY_GMV,
+    "monthly_user_monetization": sql.MONTHLY_USER_MONETIZATION,
+    "load_raw_sources": sql.LOAD_RAW_SOURCES,
 }
 
 

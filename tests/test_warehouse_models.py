@@ -60,3 +60,13 @@ def test_corrected_variants(spark, source):
 def test_apply_fees(spark, source):
     wh = warehouse(spark, source)
     assert_same(staging.apply_fees(wh.sources.transactions), source, sql.APPLY_FEES)
+
+
+def test_quality_tests_match_sql(spark, source):
+    from ledgerlens.plans.warehouse import quality_report
+    assert_same(quality_report(spark, warehouse(spark, source)), source, sql.RUN_QUALITY_TESTS)
+
+
+def test_build_warehouse_counts_match_sql(spark, source):
+    from ledgerlens.plans.warehouse import build_warehouse
+    assert_same(build_warehouse(spark, warehouse(spark, source).sources), source, sql.BUILD_WAREHOUSE)
