@@ -168,3 +168,21 @@ def group_percentile(counted: DataFrame, keys: Sequence[str], value: str, weight
                    F.max("__pos").alias("__p")))
     frac = F.col("__p") - F.floor("__p")
     return picked.select(*keys, (F.col("__lo_v") + frac * (F.col("__hi_v") - F.col("__lo_v"))).cast("double").alias(out))
+
+
+def lookup_by_user_day(rows: DataFrame, lookup: DataFrame, key: str, day: str,
+                       cols: Sequence[str]) -> DataFrame:
+    """Left-join per-user columns of ``lookup`` (unique on ``key``) onto ``rows``, keyed by
+    the user and the row's ``day``.
+
+    A join keyed by the user alone sends every row of a busy account to one task.  Here the
+    distinct (user, day) pairs of the rows (few per user, found with a partially aggregated
+    distinct) pick up the user's columns first, and the rows then join on (user, day): an
+    account holding a third of all rows is spread over the days it was active.  Rows with a
+    NULL user get NULL columns.
+    """
+    pairs = (rows.select(F.col(key).alias("__k"), F.col(day).alias("__d"))
+             .filter(F.col("__k").isNotNull()).distinct())
+    attrs = pairs.join(lookup.select(F.col(key).alias("__k"), *cols), "__k")
+    cond = (rows[key] == attrs["__k"]) & rows[day].eqNullSafe(attrs["__d"])
+    return rows.join(attrs, cond, "left").drop("__k", "__d")

@@ -4,8 +4,8 @@ jobs that act on them (de-duplication and quarantine).
 
 Scale notes.  Every report is one scan per source with a filter or a partially aggregated
 group-by; no report collects rows to the driver.  Joins against users (orphans, quarantine,
-timeline) stream the large side and rely on adaptive execution to broadcast the users when
-they are small and to split the partition of a hot account when they are not.
+timeline) look users up per (user, day) rather than per user, so the rows of an account that
+holds a large share of the log are spread over the days it was active.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import MONEY, round_to
 from ledgerlens.operators.dedupe import dedupe_exact, latest_version
 from ledgerlens.operators.quality import unaccepted_condition
+from ledgerlens.operators.relational import lookup_by_user_day
 from ledgerlens.sources.readers import Sources
 from ledgerlens.sources.schemas import CHANNELS, PLATFORMS, TXN_TYPES
 
@@ -77,14 +78,23 @@ def find_duplicate_keys(sources: Sources) -> DataFrame:
     return _union(parts)
 
 
+def _with_known_flag(df: DataFrame, users: DataFrame, ts: str) -> DataFrame:
+    """Rows with ``__known`` true when their non-NULL user is a signup, looked up per user and
+    day so that a busy account's rows never meet in one task."""
+    known = (users.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
+             .withColumn("__known", F.lit(True)))
+    return lookup_by_user_day(df.withColumn("__day", F.col(ts).cast("date")), known, "user_id", "__day",
+                              ["__known"]).drop("__day")
+
+
 def find_orphan_references(sources: Sources) -> DataFrame:
     """Events and transactions whose non-NULL user matches no signup (exact text)."""
-    known = sources.users.select(F.col("user_id").alias("known_id")).filter(F.col("known_id").isNotNull())
     parts = []
-    for name, df, row_id in (("app_events", sources.events, "event_id"),
-                             ("wallet_txns", sources.transactions, "transaction_id")):
-        parts.append(df.filter(F.col("user_id").isNotNull())
-                     .join(known, F.col("user_id") == F.col("known_id"), "left_anti")
+    for name, df, row_id, ts in (("app_events", sources.events, "event_id", "event_timestamp"),
+                                 ("wallet_txns", sources.transactions, "transaction_id", "timestamp")):
+        flagged = _with_known_flag(df.filter(F.col("user_id").isNotNull()).select(row_id, "user_id", ts),
+                                   sources.users, ts)
+        parts.append(flagged.filter(F.col("__known").isNull())
                      .select(F.lit(name).alias("table_name"), F.col(row_id).alias("row_id"), "user_id"))
     return _union(parts)
 
@@ -101,12 +111,10 @@ def find_unaccepted_values(sources: Sources) -> DataFrame:
 
 def screen_transactions(sources: Sources) -> DataFrame:
     """Every transaction row with the sorted list of rules it fails and ``is_valid``."""
-    known = (sources.users.select(F.col("user_id").alias("known_id")).filter(F.col("known_id").isNotNull())
-             .distinct().withColumn("is_known", F.lit(True)))
-    t = sources.transactions.join(known, F.col("user_id") == F.col("known_id"), "left")
+    t = _with_known_flag(sources.transactions, sources.users, "timestamp")
     reasons = F.array_sort(F.array_compact(F.array(
         F.when(F.col("user_id").isNull(), F.lit("null_user")),
-        F.when(F.col("user_id").isNotNull() & F.col("is_known").isNull(), F.lit("unknown_user")),
+        F.when(F.col("user_id").isNotNull() & F.col("__known").isNull(), F.lit("unknown_user")),
         F.when(F.col("amount").isNull(), F.lit("null_amount")),
         F.when(F.col("timestamp").isNull(), F.lit("null_timestamp")),
         F.when(F.col("type").isNull() | ~F.col("type").isin(list(TXN_TYPES)), F.lit("bad_type")),
@@ -153,14 +161,15 @@ def spend_gap_days(spark: SparkSession, spend: DataFrame, start: str = "2024-01-
 def timeline_anomalies(sources: Sources, calendar_end: str = "2024-12-31") -> DataFrame:
     """Events and transactions stamped before their user's signup or after the reporting
     calendar, with the reasons.  Rows with a NULL time cannot be placed and are not flagged;
-    unknown users can only be late."""
+    unknown users can only be late.  Signup times are looked up per user and day."""
     end = dt.datetime.combine(dt.date.fromisoformat(calendar_end) + dt.timedelta(days=1), dt.time())
-    users = sources.users.select(F.col("user_id").alias("u_id"), "signup_date")
+    users = sources.users.select("user_id", "signup_date").filter(F.col("user_id").isNotNull())
     parts = []
     for name, df, row_id, ts in (("app_events", sources.events, "event_id", "event_timestamp"),
                                  ("wallet_txns", sources.transactions, "transaction_id", "timestamp")):
-        j = (df.filter(F.col(ts).isNotNull())
-             .join(users, F.col("user_id") == F.col("u_id"), "left"))
+        rows = (df.filter(F.col(ts).isNotNull()).select(row_id, "user_id", ts)
+                .withColumn("__day", F.col(ts).cast("date")))
+        j = lookup_by_user_day(rows, users, "user_id", "__day", ["signup_date"])
         reasons = F.array_compact(F.array(
             F.when(F.col(ts) < F.col("signup_date"), F.lit("before_signup")),
             F.when(F.col(ts) >= F.lit(end).cast("timestamp_ntz"), F.lit("after_calendar"))))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import MONEY, calendar_days, round_ratio, to_day, truncate_period
+from ledgerlens.operators.relational import lookup_by_user_day
 from ledgerlens.plans.finance import user_day_fees
 from ledgerlens.sources.schemas import FUNNEL_STEPS, PLATFORMS
 
@@ -74,9 +75,12 @@ def activation_features(users: DataFrame, events: DataFrame, hours: int = 48,
     """Per dated user: counts of each event and platform in the first ``hours`` after signup
     (re-delivered copies counted once) and the label, an activation within ``label_hours``."""
     u = _dated_users(users)
-    ev = (events.filter(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
-          .dropDuplicates(["event_id"])
-          .join(u.select("user_id", "signup_date"), "user_id"))
+    deduped = (events.filter(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
+               .dropDuplicates(["event_id"])
+               .withColumn("__day", to_day("event_timestamp")))
+    # Signup times are looked up per user and day, so a busy account is spread over its days.
+    ev = (lookup_by_user_day(deduped, u.select("user_id", "signup_date"), "user_id", "__day", ["signup_date"])
+          .filter(F.col("signup_date").isNotNull()))
     since = F.timestamp_diff("SECOND", F.col("signup_date"), F.col("event_timestamp"))
     early = (since >= 0) & (since <= hours * 3600)
     names = list(FUNNEL_STEPS) + list(SESSION_EVENTS)
@@ -125,13 +129,14 @@ def early_value_features(users: DataFrame, events: DataFrame, stg_txns: DataFram
                                   F.sum("txn_count").alias("txns_early"),
                                   F.count(F.lit(1)).alias("txn_days_early"),
                                   F.max("off").alias("last_txn_off")))
-    ev = (events.filter(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
-          .dropDuplicates(["event_id"])
-          .join(u.select("user_id", "signup_day"), "user_id")
-          .withColumn("off", calendar_days("signup_day", "event_timestamp"))
+    per_day = (events.filter(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
+               .dropDuplicates(["event_id"])
+               .groupBy("user_id", to_day("event_timestamp").alias("event_day"))
+               .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("event_name") == "activation").alias("a")))
+    ev = (per_day.join(u.select("user_id", "signup_day"), "user_id")
+          .withColumn("off", calendar_days("signup_day", "event_day"))
           .filter(F.col("off").between(0, days - 1))
-          .groupBy("user_id").agg(F.count(F.lit(1)).alias("events_early"),
-                                  F.count_if(F.col("event_name") == "activation").alias("activated_early")))
+          .groupBy("user_id").agg(F.sum("n").alias("events_early"), F.sum("a").alias("activated_early")))
     j = u.join(tx, "user_id", "left").join(ev, "user_id", "left")
     return j.fillna(0, subset=["fees_early", "gmv_early", "txns_early", "txn_days_early", "events_early",
                                "activated_early"]).fillna(-1, subset=["last_txn_off"])

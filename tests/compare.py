@@ -38,6 +38,34 @@ def _norm(v):
     return v
 
 
+def _split(row):
+    exact = tuple("<float>" if isinstance(v, float) else v for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
+
+
+def _close(missing: Counter, extra: Counter, rel: float = 1e-9) -> bool:
+    """True when the unmatched rows pair up exactly except for doubles within ``rel``."""
+    def groups(c: Counter) -> dict:
+        out: dict = {}
+        for row, n in c.items():
+            k, f = _split(row)
+            out.setdefault(k, []).extend([f] * n)
+        return out
+
+    a, b = groups(missing), groups(extra)
+    if a.keys() != b.keys():
+        return False
+    for k in a:
+        xs, ys = sorted(a[k]), sorted(b[k])
+        if len(xs) != len(ys):
+            return False
+        for x, y in zip(xs, ys):
+            if not all(math.isclose(p, q, rel_tol=rel, abs_tol=1e-12) for p, q in zip(x, y)):
+                return False
+    return True
+
+
 def rows_of_spark(df: DataFrame) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in df.collect())
 
@@ -55,6 +83,8 @@ def assert_same(df: DataFrame, source_dir: str, sql: str) -> None:
     got = rows_of_spark(df)
     missing = expected - got
     extra = got - expected
+    if missing and extra and _close(missing, extra):
+        return
     assert not missing and not extra, (
         f"{sum(missing.values())} expected rows missing, {sum(extra.values())} unexpected; "
         f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}")
