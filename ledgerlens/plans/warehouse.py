@@ -43,19 +43,30 @@ UNIQUE_TESTS = (
 )
 RELATIONSHIP_TESTS = (("stg_events", "user_id"), ("stg_txns", "user_id"))
 
+# Models keyed by user: stored bucketed on user_id so that joins among them and per-user
+# roll-ups of the daily activity read co-located buckets instead of shuffling.
+USER_BUCKETED = ("int_events_pivot", "int_user_activity", "int_user_txn_agg", "user_funnel",
+                 "user_value", "revenue_summary", "customer_ltv")
+
 
 class Warehouse:
     """Every model of the warehouse over one set of sources."""
 
-    def __init__(self, spark: SparkSession, sources: Sources, store: bool = False):
+    def __init__(self, spark: SparkSession, sources: Sources, store: bool = False,
+                 buckets: int | None = None):
         self.spark = spark
         self.sources = sources
         self.store = store
+        self.buckets = buckets
 
     def _keep(self, name: str, df: DataFrame, view: bool = False) -> DataFrame:
         if not self.store:
             return df
-        return materialize_view(df, name) if view else materialize_table(df, name)
+        if view:
+            return materialize_view(df, name)
+        if name in USER_BUCKETED:
+            return materialize_table(df, name, bucket_by="user_id", buckets=self.buckets)
+        return materialize_table(df, name)
 
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)

@@ -8,13 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
+def replace_table(df: DataFrame, name: str, fmt: str = "parquet", bucket_by: str | None = None,
+                  buckets: int | None = None) -> DataFrame:
     """Replace a stored catalog table in full (rows and schema) and return the stored table.
 
     Reading the table back cuts the lineage: later models scan the stored files instead of
-    recomputing the plan that produced them.
+    recomputing the plan that produced them.  With ``bucket_by`` the table is bucketed and
+    sorted on that column, so later joins and aggregations on it between tables with the same
+    bucket count need no shuffle; rows are first hash-partitioned the way buckets are
+    assigned, so each bucket is written as one file.
     """
-    df.write.mode("overwrite").format(fmt).option("overwriteSchema", "true").saveAsTable(name)
+    if bucket_by:
+        n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        (df.repartition(n, bucket_by).write.mode("overwrite").format(fmt)
+         .bucketBy(n, bucket_by).sortBy(bucket_by).saveAsTable(name))
+    else:
+        df.write.mode("overwrite").format(fmt).option("overwriteSchema", "true").saveAsTable(name)
     return df.sparkSession.table(name)
 
 
@@ -29,9 +38,10 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, fmt: str
     return spark.table(name)
 
 
-def materialize_table(df: DataFrame, name: str) -> DataFrame:
+def materialize_table(df: DataFrame, name: str, bucket_by: str | None = None,
+                      buckets: int | None = None) -> DataFrame:
     """Store a model as a table, rebuilt in full on every run."""
-    return replace_table(df, name)
+    return replace_table(df, name, bucket_by=bucket_by, buckets=buckets)
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:

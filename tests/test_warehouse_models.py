@@ -70,3 +70,12 @@ def test_quality_tests_match_sql(spark, source):
 def test_build_warehouse_counts_match_sql(spark, source):
     from ledgerlens.plans.warehouse import build_warehouse
     assert_same(build_warehouse(spark, warehouse(spark, source).sources), source, sql.BUILD_WAREHOUSE)
+
+
+def test_stored_rebuild_equals_computed_models(spark, source):
+    from ledgerlens.plans.warehouse import TABLES, VIEWS, Warehouse
+    from tests.compare import rows_of_spark
+    computed = warehouse(spark, source)
+    stored = Warehouse(spark, computed.sources, store=True, buckets=5)
+    for name in VIEWS + TABLES:
+        assert rows_of_spark(stored.model(name)) == rows_of_spark(computed.model(name)), name
