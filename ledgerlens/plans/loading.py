@@ -89,8 +89,11 @@ def upsert_latest(spark: SparkSession, table: str, batch: DataFrame, key: str,
 
 
 # -- incremental per-user transaction aggregates --------------------------------------
-STATE_COLUMNS = ("n", "amount_sum", "amount_n", "fee_sum", *[f"{t}_txn_count" for t in TXN_TYPES],
-                 "first_transaction_ts", "last_transaction_ts")
+# The state is kept in numbered versions (``<state>_v<n>``) and the batch log records which
+# version each applied batch produced.  Applying a batch writes the next version in full and
+# then appends one log row; the append is the commit.  A run that dies before the append
+# leaves an unreferenced version that the retry simply rewrites, so a batch is counted exactly
+# once even though sums are not idempotent.
 
 
 def _batch_partials(batch: DataFrame) -> DataFrame:
@@ -106,36 +109,51 @@ def _batch_partials(batch: DataFrame) -> DataFrame:
                  F.max("timestamp").alias("last_transaction_ts")))
 
 
+def _version_table(state_table: str, version: int) -> str:
+    return f"{state_table}_v{version}"
+
+
+def current_state_version(spark: SparkSession, log_table: str) -> int:
+    spark.catalog.refreshTable(log_table)
+    return spark.table(log_table).agg(F.max("version")).first()[0]
+
+
+def current_user_txn_state(spark: SparkSession, state_table: str, log_table: str) -> DataFrame:
+    """The committed state: the version produced by the last logged batch."""
+    return spark.table(_version_table(state_table, current_state_version(spark, log_table)))
+
+
 def start_user_txn_state(spark: SparkSession, users: DataFrame, state_table: str,
                          log_table: str) -> DataFrame:
-    """Create the stored aggregate state (every user at zero) and an empty batch log."""
-    zero = users.select("user_id").distinct().select(
+    """Create version 0 of the stored state (every user at zero) and the batch log."""
+    zero = users.select("user_id").filter(F.col("user_id").isNotNull()).distinct().select(
         "user_id", F.lit(0).cast("long").alias("n"), F.lit(None).cast("decimal(28,2)").alias("amount_sum"),
         F.lit(0).cast("long").alias("amount_n"), F.lit(None).cast("decimal(28,2)").alias("fee_sum"),
         *[F.lit(0).cast("long").alias(f"{t}_txn_count") for t in TXN_TYPES],
         F.lit(None).cast("timestamp_ntz").alias("first_transaction_ts"),
         F.lit(None).cast("timestamp_ntz").alias("last_transaction_ts"))
-    create_keyed_table(spark, zero, state_table, "user_id")
-    spark.createDataFrame([], "batch_id string").write.mode("overwrite").format("parquet").saveAsTable(log_table)
-    return spark.table(state_table)
+    replace_table(zero, _version_table(state_table, 0), bucket_by="user_id")
+    (spark.createDataFrame([("", 0)], "batch_id string, version int")
+     .write.mode("overwrite").format("parquet").saveAsTable(log_table))
+    return spark.table(_version_table(state_table, 0))
 
 
 def apply_txn_batch(spark: SparkSession, batch_id: str, batch: DataFrame, state_table: str,
                     log_table: str) -> bool:
-    """Merge one batch into the stored per-user state unless the log says it was applied.
+    """Merge one batch into the per-user state unless the log says it was applied.
 
-    Only buckets holding users of the batch are rewritten; users not in the state (unknown
-    users) are ignored, as in the full rebuild.  Returns whether the batch was applied.
+    Users not in the state (unknown users) are ignored, as in the full rebuild.  The state is
+    bucketed on user_id, so joining the batch's per-user partials to it shuffles only the
+    partials.  Returns whether the batch was applied.
     """
+    spark.catalog.refreshTable(log_table)
     if spark.table(log_table).filter(F.col("batch_id") == batch_id).limit(1).count():
         return False
-    parts = with_bucket(_batch_partials(batch), "user_id")
-    spark.catalog.refreshTable(state_table)
-    state = spark.table(state_table)
-    touched = parts.select(BUCKET).distinct()
-    current = state.join(F.broadcast(touched), BUCKET)
+    version = current_state_version(spark, log_table)
+    state = spark.table(_version_table(state_table, version))
+    parts = _batch_partials(batch)
     p = parts.select([F.col(c).alias(f"b_{c}") for c in parts.columns])
-    j = current.join(p, (current.user_id == p.b_user_id), "left")
+    j = state.join(p, state.user_id == p.b_user_id, "left")
 
     def add(c):
         return F.coalesce(F.col(c) + F.col(f"b_{c}"), F.col(c), F.col(f"b_{c}"))
@@ -147,10 +165,10 @@ def apply_txn_batch(spark: SparkSession, batch_id: str, batch: DataFrame, state_
         *[add(f"{t}_txn_count").cast("long").alias(f"{t}_txn_count") for t in TXN_TYPES],
         F.least("first_transaction_ts", "b_first_transaction_ts").alias("first_transaction_ts"),
         F.greatest("last_transaction_ts", "b_last_transaction_ts").alias("last_transaction_ts"),
-        BUCKET,
-    ).checkpoint()
-    _overwrite_buckets(spark, merged, state_table)
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").insertInto(log_table)
+    )
+    replace_table(merged, _version_table(state_table, version + 1), bucket_by="user_id")
+    spark.createDataFrame([(batch_id, version + 1)], "batch_id string, version int") \
+        .write.mode("append").insertInto(log_table)
     return True
 
 

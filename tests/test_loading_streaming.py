@@ -57,7 +57,7 @@ def test_incremental_equals_rebuild(spark, odd_dir):
     for batch_id, cond in (("h1", half), ("h2", ~half), ("none", F.col("timestamp").isNull())):
         assert loading.apply_txn_batch(spark, batch_id, src.transactions.filter(cond), "inc_state", "inc_log")
     assert not loading.apply_txn_batch(spark, "h1", src.transactions.filter(half), "inc_state", "inc_log")
-    got = loading.user_txn_state_view(spark.table("inc_state"))
+    got = loading.user_txn_state_view(loading.current_user_txn_state(spark, "inc_state", "inc_log"))
     expected = user_transactions(src.users, stage_transactions(src.transactions))
     assert rows_of_spark(got) == rows_of_spark(expected)
 
@@ -73,3 +73,15 @@ def test_event_stream_drops_copies_and_restarts(spark, odd_dir):
     events.limit(50).write.mode("append").parquet(landing)
     again = ingest.ingest_events(spark, landing, "events_stream_t", ckpt)
     assert rows_of_spark(again) == rows_of_spark(dedupe_events(events))
+
+
+def test_incremental_survives_a_run_that_died_before_commit(spark, sf0001):
+    src = load_sources(spark, sf0001)
+    loading.start_user_txn_state(spark, src.users, "crash_state", "crash_log")
+    # A run that wrote the next version but died before logging it leaves this behind.
+    spark.table("crash_state_v0").withColumn("n", F.lit(999).cast("long")) \
+        .write.mode("overwrite").saveAsTable("crash_state_v1")
+    assert loading.apply_txn_batch(spark, "all", src.transactions, "crash_state", "crash_log")
+    got = loading.user_txn_state_view(loading.current_user_txn_state(spark, "crash_state", "crash_log"))
+    expected = user_transactions(src.users, stage_transactions(src.transactions))
+    assert rows_of_spark(got) == rows_of_spark(expected)
