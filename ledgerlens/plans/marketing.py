@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import (
     calendar_parts,
     is_weekend,
-    money,
     round_ratio,
     to_day,
     truncate_period,
@@ -22,14 +21,12 @@ from ledgerlens.functions import (
 from ledgerlens.operators.relational import case_ladder
 
 
-def spend_calendar(spend: DataFrame) -> DataFrame:
-    """Spend rows (repeats included) with exact spend and the calendar attributes of their day:
-    weekend flag, ISO week, month, quarter and calendar year."""
+def spend_calendar(stg_spend: DataFrame) -> DataFrame:
+    """Staged spend rows (repeats included) with the calendar attributes of their day:
+    weekend flag, ISO week, month, quarter and calendar year (NULL for a NULL date)."""
     parts = calendar_parts("date")
-    return spend.select("date", "channel", money("amount_spent").alias("spend")
-                        if "amount_spent" in spend.columns else F.col("spend"),
-                        is_weekend("date").alias("is_weekend"),
-                        *[c.alias(n) for n, c in parts.items()])
+    return stg_spend.select("date", "channel", "spend", is_weekend("date").alias("is_weekend"),
+                            *[c.alias(n) for n, c in parts.items()])
 
 
 def marketing_attribution(spend_cal: DataFrame, funnel: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from ledgerlens.sources.readers import (
     Sources,
     load_csv,
     load_sources,
+    read_jdbc_source,
     read_source,
     validate_schema,
 )
@@ -13,6 +14,7 @@ from ledgerlens.sources.sinks import (
     create_table,
     materialize_table,
     materialize_view,
+    replace_jdbc_table,
     replace_path,
     replace_table,
     run_dir,
@@ -29,7 +31,9 @@ __all__ = [
     "materialize_table",
     "materialize_view",
     "month_spine",
+    "read_jdbc_source",
     "read_source",
+    "replace_jdbc_table",
     "replace_path",
     "replace_table",
     "run_dir",

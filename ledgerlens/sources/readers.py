@@ -55,6 +55,24 @@ def read_source(spark: SparkSession, name: str, location: str, fmt: str = "parqu
     return validate_schema(df, declared, name)
 
 
+def read_jdbc_source(spark: SparkSession, name: str, url: str, table: str | None = None,
+                     properties: dict[str, str] | None = None, partition_column: str | None = None,
+                     lower_bound: int | None = None, upper_bound: int | None = None,
+                     partitions: int | None = None) -> DataFrame:
+    """Read one of the four sources from a database over JDBC and validate it.
+
+    Timestamps without zone are read as such.  Give ``partition_column`` with bounds and a
+    partition count to read in parallel ranges rather than through one connection.
+    """
+    reader = spark.read.option("preferTimestampNTZ", "true")
+    if partition_column:
+        df = reader.jdbc(url, table or name, column=partition_column, lowerBound=lower_bound,
+                         upperBound=upper_bound, numPartitions=partitions, properties=properties or {})
+    else:
+        df = reader.jdbc(url, table or name, properties=properties or {})
+    return validate_schema(df, SOURCES[name], name)
+
+
 @dataclass(frozen=True)
 class Sources:
     """The four raw inputs of the warehouse."""

@@ -27,6 +27,11 @@ def replace_table(df: DataFrame, name: str, fmt: str = "parquet", bucket_by: str
     return df.sparkSession.table(name)
 
 
+def replace_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
+    """Replace a database table in full over JDBC (rows and schema), as a bulk load does."""
+    df.write.mode("overwrite").jdbc(url, table, properties=properties or {})
+
+
 def replace_path(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the files under ``path`` in full."""
     df.write.mode("overwrite").format(fmt).save(path)
