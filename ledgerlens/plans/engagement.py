@@ -10,9 +10,10 @@ calendar day is cut to the calendar before it is joined, so it is small and broa
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import (
@@ -27,8 +28,10 @@ from ledgerlens.functions import (
 from ledgerlens.operators.relational import (
     case_ladder,
     gap_fill_join,
+    partition_min,
     pivot_count,
     pivot_first_time,
+    presence_flags,
     unified_events,
 )
 from ledgerlens.sources.calendar import day_spine
@@ -66,7 +69,8 @@ def daily_activity(users: DataFrame, events: DataFrame) -> DataFrame:
                   F.max("event_timestamp").alias("last_event_ts"),
                   *pivot_count("platform", PLATFORMS, suffix="_events"),
                   *pivot_count("device_type", DEVICES, suffix="_events")))
-    first_day = F.min("event_date").over(Window.partitionBy("user_id"))
+    # The window runs over aggregated rows: at most one per user and day.
+    first_day = partition_min("event_date", "user_id")
     return daily.withColumn("is_first_active_day",
                             F.coalesce(F.col("event_date") == first_day, F.lit(False)))
 
@@ -81,7 +85,7 @@ def user_funnel(users: DataFrame, milestones: DataFrame) -> DataFrame:
     am, ac, su = F.col("add_money_click_ts"), F.col("activation_ts"), F.col("signup_ts")
 
     def gap(later, earlier):
-        return F.when(later.isNotNull() & earlier.isNotNull(), elapsed_days(earlier, later))
+        return F.when(presence_flags([later, earlier]), elapsed_days(earlier, later))
 
     stage = case_ladder([(ac.isNotNull(), "activated"), (am.isNotNull(), "add_money_stage"),
                          (kc.isNotNull(), "kyc_completed"), (ks.isNotNull(), "kyc_started")],
@@ -183,7 +187,6 @@ def daily_kpis(spark: SparkSession, funnel: DataFrame, activity: DataFrame, stg_
     an integer division; ``corrected=True`` counts platform users instead (needs ``events``)
     and uses a true ratio.
     """
-    import datetime as dt
     s, e = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
     spine = day_spine(spark, s, e)
     acts = _activity_day_totals(activity, s, e)
