@@ -148,7 +148,9 @@ def group_percentile(counted: DataFrame, keys: Sequence[str], value: str, weight
     cond = F.col("__pid") == F.col("__o_pid")
     for k in keys:
         cond = cond & F.col(k).eqNullSafe(F.col(f"__o_{k}"))
-    ranked = (local.join(F.broadcast(o), cond)
+    # Offsets and totals hold one row per partition and group; adaptive execution broadcasts
+    # them when their measured size is small and keeps a shuffle join when it is not.
+    ranked = (local.join(o, cond)
               .withColumn("__hi_rank", F.col("__offset") + F.col("__end"))
               .withColumn("__lo_rank", F.col("__hi_rank") - F.col(weight) + 1))
     t = totals.select(*[F.col(k).alias(f"__t_{k}") for k in keys], "__total")
@@ -157,7 +159,7 @@ def group_percentile(counted: DataFrame, keys: Sequence[str], value: str, weight
         e = F.col(k).eqNullSafe(F.col(f"__t_{k}"))
         tcond = e if tcond is None else tcond & e
     pos = (F.col("__total") - 1) * F.lit(q) + 1
-    with_pos = ranked.join(F.broadcast(t), tcond).withColumn("__pos", pos)
+    with_pos = ranked.join(t, tcond).withColumn("__pos", pos)
     lo, hi = F.floor("__pos"), F.ceil("__pos")
     covers_lo = (F.col("__lo_rank") <= lo) & (lo <= F.col("__hi_rank"))
     covers_hi = (F.col("__lo_rank") <= hi) & (hi <= F.col("__hi_rank"))

@@ -126,53 +126,55 @@ def cohort_retention(users: DataFrame, activity: DataFrame) -> DataFrame:
                                 type_="decimal(10,3)").alias("retention_rate")))
 
 
-def _funnel_day_counts(funnel: DataFrame, start, end) -> DataFrame:
-    """New signups, KYC starts and activations per day, in one pass over the funnel."""
+# Per-day measures of the daily KPIs and their types.  Every input contributes rows of
+# (day, measures...) with NULL in the measures it does not feed; one group-by over the union
+# then sums them, so all inputs share a single shuffle.
+_DAY_MEASURES = {
+    "signups": "long", "kyc_starts": "long", "activations": "long", "gmv": "decimal(18,2)",
+    "fees": "decimal(18,2)", "spend": "decimal(18,2)", "activity_rows": "long", "dau": "long",
+    "android": "long", "ios": "long", "web": "long",
+    "android_users": "long", "ios_users": "long", "web_users": "long",
+}
+
+
+def _day_rows(df: DataFrame, day, **measures) -> DataFrame:
+    return df.select(day.alias("day"), *[
+        (measures[m] if m in measures else F.lit(None)).cast(t).alias(m) for m, t in _DAY_MEASURES.items()])
+
+
+def _day_measures(funnel: DataFrame, activity: DataFrame, stg_txns: DataFrame, spend_cal: DataFrame,
+                  events: DataFrame | None, start: dt.date, end: dt.date) -> DataFrame:
+    """All per-day measures of the daily KPIs from one union and one partially aggregated
+    group-by; days outside the calendar are dropped before the shuffle."""
     stacked = funnel.select(F.explode(F.array(
         F.struct(F.lit("signup").alias("kind"), to_day("signup_ts").alias("day")),
         F.struct(F.lit("kyc").alias("kind"), to_day("kyc_start_ts").alias("day")),
         F.struct(F.lit("activation").alias("kind"), to_day("activation_ts").alias("day")),
     )).alias("s")).select("s.kind", "s.day")
-    return (stacked.filter(F.col("day").between(F.lit(start), F.lit(end)))
-            .groupBy("day")
-            .agg(F.count_if(F.col("kind") == "signup").alias("new_signups"),
-                 F.count_if(F.col("kind") == "kyc").alias("new_kyc_starts"),
-                 F.count_if(F.col("kind") == "activation").alias("new_activations")))
-
-
-def _txn_day_totals(stg_txns: DataFrame, start, end) -> DataFrame:
-    return (stg_txns.withColumn("day", to_day("transaction_timestamp"))
-            .filter(F.col("day").between(F.lit(start), F.lit(end)))
-            .groupBy("day")
-            .agg(F.sum("amount").alias("gmv_raw"), F.sum("fee").alias("fees_raw")))
-
-
-def _spend_day_totals(spend_cal: DataFrame, start, end) -> DataFrame:
-    return (spend_cal.filter(F.col("date").between(F.lit(start), F.lit(end)))
-            .groupBy(F.col("date").alias("day"))
-            .agg(F.sum(F.coalesce("spend", F.lit(0))).alias("spend_raw")))
-
-
-def _activity_day_totals(activity: DataFrame, start, end) -> DataFrame:
-    # daily_activity holds one row per (user, day), so counting non-NULL users is the
-    # distinct count without a distinct aggregation.
-    return (activity.filter(F.col("event_date").between(F.lit(start), F.lit(end)))
-            .groupBy(F.col("event_date").alias("day"))
-            .agg(F.count("user_id").alias("dau_raw"),
-                 F.sum("android_events").alias("active_users_android"),
-                 F.sum("ios_events").alias("active_users_ios"),
-                 F.sum("web_events").alias("active_users_web")))
-
-
-def _platform_users_per_day(events: DataFrame, start, end) -> DataFrame:
-    """Distinct users per day with an event on each platform (exact spelling)."""
-    per_user_day = (events.filter(F.col("user_id").isNotNull()
-                                  & F.col("platform").isin(list(PLATFORMS)))
-                    .withColumn("day", to_day("event_timestamp"))
-                    .filter(F.col("day").between(F.lit(start), F.lit(end)))
-                    .select("day", "platform", "user_id").distinct())
-    return per_user_day.groupBy("day").agg(
-        *[F.count_if(F.col("platform") == p).alias(f"active_users_{p}") for p in PLATFORMS])
+    one = F.lit(1)
+    parts = [
+        _day_rows(stacked, F.col("day"), signups=F.when(F.col("kind") == "signup", one),
+                  kyc_starts=F.when(F.col("kind") == "kyc", one),
+                  activations=F.when(F.col("kind") == "activation", one)),
+        # daily_activity holds one row per (user, day): counting non-NULL users is the
+        # distinct count without a distinct aggregation.
+        _day_rows(activity, F.col("event_date"), activity_rows=one,
+                  dau=F.when(F.col("user_id").isNotNull(), one),
+                  android=F.col("android_events"), ios=F.col("ios_events"), web=F.col("web_events")),
+        _day_rows(stg_txns, to_day("transaction_timestamp"), gmv=F.col("amount"), fees=F.col("fee")),
+        _day_rows(spend_cal, F.col("date"), spend=F.coalesce("spend", F.lit(0))),
+    ]
+    if events is not None:
+        pairs = (events.filter(F.col("user_id").isNotNull() & F.col("platform").isin(list(PLATFORMS)))
+                 .select(to_day("event_timestamp").alias("day"), "platform", "user_id")
+                 .filter(F.col("day").between(F.lit(start), F.lit(end))).distinct())
+        parts.append(_day_rows(pairs, F.col("day"), **{
+            f"{p}_users": F.when(F.col("platform") == p, one) for p in PLATFORMS}))
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return (union.filter(F.col("day").between(F.lit(start), F.lit(end)))
+            .groupBy("day").agg(*[F.sum(m).alias(m) for m in _DAY_MEASURES]))
 
 
 def daily_kpis(spark: SparkSession, funnel: DataFrame, activity: DataFrame, stg_txns: DataFrame,
@@ -188,45 +190,35 @@ def daily_kpis(spark: SparkSession, funnel: DataFrame, activity: DataFrame, stg_
     and uses a true ratio.
     """
     s, e = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    if corrected and events is None:
+        raise ValueError("corrected daily KPIs need the event log")
     spine = day_spine(spark, s, e)
-    acts = _activity_day_totals(activity, s, e)
+    measures = _day_measures(funnel, activity, stg_txns, spend_cal, events if corrected else None, s, e)
+    joined = gap_fill_join(spine, "calendar_day", (measures, "day"))
+    signups = F.coalesce("signups", F.lit(0))
+    activations = F.coalesce("activations", F.lit(0))
+    dau = F.coalesce("dau", F.lit(0))
     if corrected:
-        if events is None:
-            raise ValueError("corrected daily KPIs need the event log")
-        acts = acts.drop("active_users_android", "active_users_ios", "active_users_web")
-    joined = gap_fill_join(
-        spine, "calendar_day",
-        (_funnel_day_counts(funnel, s, e), "day"),
-        (acts, "day"),
-        (_txn_day_totals(stg_txns, s, e), "day"),
-        (_spend_day_totals(spend_cal, s, e), "day"),
-        *([(_platform_users_per_day(events, s, e), "day")] if corrected else []),
-    )
-    signups = F.coalesce("new_signups", F.lit(0))
-    activations = F.coalesce("new_activations", F.lit(0))
-    dau = F.coalesce("dau_raw", F.lit(0))
-    if corrected:
-        platform_cols = [F.coalesce(f"active_users_{p}", F.lit(0)).alias(f"active_users_{p}")
-                         for p in PLATFORMS]
+        platform_cols = [F.coalesce(f"{p}_users", F.lit(0)).alias(f"active_users_{p}") for p in PLATFORMS]
         conversion = F.when((signups > 0) & (activations > 0),
                             round_ratio(activations, signups, 2, operand_scale=0))
     else:
-        platform_cols = [F.col(f"active_users_{p}").cast("long").alias(f"active_users_{p}")
+        platform_cols = [F.when(F.col("activity_rows") > 0, F.col(p)).alias(f"active_users_{p}")
                          for p in PLATFORMS]
         conversion = F.when((signups > 0) & (activations > 0),
                             integer_ratio(activations, signups)).cast("decimal(18,2)")
     return joined.select(
         "calendar_day",
         signups.cast("long").alias("new_signups"),
-        F.coalesce("new_kyc_starts", F.lit(0)).cast("long").alias("new_kyc_starts"),
+        F.coalesce("kyc_starts", F.lit(0)).cast("long").alias("new_kyc_starts"),
         activations.cast("long").alias("new_activations"),
-        round_to(F.coalesce("gmv_raw", F.lit(0)), 2, MONEY).alias("gmv"),
-        round_to(F.coalesce("fees_raw", F.lit(0)), 2, MONEY).alias("fees"),
-        round_to(F.coalesce("spend_raw", F.lit(0)), 2, MONEY).alias("marketing_spend"),
+        round_to(F.coalesce("gmv", F.lit(0)), 2, MONEY).alias("gmv"),
+        round_to(F.coalesce("fees", F.lit(0)), 2, MONEY).alias("fees"),
+        round_to(F.coalesce("spend", F.lit(0)), 2, MONEY).alias("marketing_spend"),
         dau.cast("long").alias("dau"),
         *platform_cols,
         conversion.alias("conversion_rate"),
-        F.when(dau > 0, round_ratio("gmv_raw", dau, 2)).alias("gmv_per_active_user"),
+        F.when(dau > 0, round_ratio("gmv", dau, 2)).alias("gmv_per_active_user"),
     )
 
 
