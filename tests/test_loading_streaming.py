@@ -85,3 +85,29 @@ def test_incremental_survives_a_run_that_died_before_commit(spark, sf0001):
     got = loading.user_txn_state_view(loading.current_user_txn_state(spark, "crash_state", "crash_log"))
     expected = user_transactions(src.users, stage_transactions(src.transactions))
     assert rows_of_spark(got) == rows_of_spark(expected)
+
+
+def test_streamed_milestones_totals_and_active_users(spark, odd_dir):
+    from ledgerlens.plans.engagement import event_milestones
+    src = load_sources(spark, odd_dir)
+    events_landing, txns_landing = _scratch("ev-landing"), _scratch("tx-landing")
+    src.events.repartition(3).write.mode("overwrite").parquet(events_landing)
+    src.transactions.repartition(3).write.mode("overwrite").parquet(txns_landing)
+
+    milestones = ingest.maintain_milestones(spark, events_landing, src.users, "milestones_t",
+                                            _scratch("ck1"), replace=True)
+    assert rows_of_spark(milestones) == rows_of_spark(event_milestones(src.users, src.events))
+
+    active = ingest.daily_active_users(spark, events_landing, "pairs_t", _scratch("ck2"), replace=True)
+    expected = (src.events.filter(F.col("user_id").isNotNull())
+                .groupBy(F.col("event_timestamp").cast("date").alias("event_date"), "platform")
+                .agg(F.countDistinct("user_id").alias("active_users")))
+    assert rows_of_spark(active) == rows_of_spark(expected)
+
+    totals = ingest.txn_daily_totals(spark, txns_landing, "txns_t", _scratch("ck3"), replace=True)
+    latest = dedupe_transactions(src.transactions).filter(F.col("timestamp").isNotNull())
+    expected = (latest.groupBy(F.col("timestamp").cast("date").alias("txn_date"), "currency")
+                .agg(F.count(F.lit(1)).alias("txn_count"),
+                     F.coalesce(F.sum(F.col("amount").cast("decimal(18,2)")), F.lit(0)).cast("decimal(18,2)").alias("gmv"),
+                     F.coalesce(F.sum(F.col("fee").cast("decimal(18,2)")), F.lit(0)).cast("decimal(18,2)").alias("fees")))
+    assert rows_of_spark(totals) == rows_of_spark(expected)
