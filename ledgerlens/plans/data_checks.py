@@ -62,16 +62,22 @@ def find_null_required(sources: Sources) -> DataFrame:
 
 def find_duplicate_keys(sources: Sources) -> DataFrame:
     """Key values held by more than one row, with how many distinct versions they carry
-    (1 means pure re-deliveries)."""
+    (1 means pure re-deliveries).
+
+    Keys are counted first (a narrow, partially aggregated shuffle); only the rows of repeated
+    keys then take part in the distinct count of whole rows, so the wide shuffle touches the
+    duplicates alone rather than the whole table.
+    """
     parts = []
     for name, df in sources.as_dict().items():
         key = ROW_IDS[name]
+        keyed = df.filter(F.col(key).isNotNull())
+        repeated = (keyed.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
+                    .filter(F.col("occurrences") > 1))
         whole = F.struct(*[F.col(c) for c in df.columns])
-        parts.append(df.filter(F.col(key).isNotNull())
-                     .groupBy(key)
-                     .agg(F.count(F.lit(1)).alias("occurrences"),
-                          F.count_distinct(whole).alias("versions"))
-                     .filter(F.col("occurrences") > 1)
+        versions = (keyed.join(repeated.select(key), key, "left_semi")
+                    .groupBy(key).agg(F.count_distinct(whole).alias("versions")))
+        parts.append(repeated.join(versions, key)
                      .select(F.lit(name).alias("table_name"),
                              F.col(key).cast("string").alias("key_value"),
                              "occurrences", "versions"))
