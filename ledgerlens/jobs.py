@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import analytics, data_checks, engagement, finance, loading, marketing, modeling, staging
-from ledgerlens.plans.warehouse import Warehouse, build_warehouse as _build, quality_report
+from ledgerlens.plans.warehouse import USER_BUCKETED, Warehouse, build_warehouse as _build, quality_report
 from ledgerlens.sources.readers import load_sources
 from ledgerlens.sources.sinks import materialize_table, materialize_view
 
@@ -21,8 +21,10 @@ def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse(spark, load_sources(spark, source_dir))
 
 
-def _stored(spark: SparkSession, source_dir: str, model: str, table: str | None = None) -> DataFrame:
-    return materialize_table(warehouse(spark, source_dir).model(model), table or model)
+def _stored(spark: SparkSession, source_dir: str, model: str) -> DataFrame:
+    """Compute one model from the sources and store it the way the full rebuild does."""
+    df = warehouse(spark, source_dir).model(model)
+    return materialize_table(df, model, bucket_by="user_id" if model in USER_BUCKETED else None)
 
 
 # -- staging ---------------------------------------------------------------------------

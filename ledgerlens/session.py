@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def configure(builder: SparkSession.Builder, shuffle_partitions: int | None = None) -> SparkSession.Builder:
+def configure(builder: SparkSession.Builder, shuffle_partitions: int | None = None,
+              max_partition_bytes: str | None = None) -> SparkSession.Builder:
     """Settings every job relies on: adaptive execution (coalescing small shuffles, splitting
     skewed partitions, runtime broadcast of small join sides) and Parquet timestamps read
-    without a zone."""
+    without a zone.
+
+    For large inputs give ``shuffle_partitions`` of about input bytes / 200 MB (adaptive
+    execution coalesces the small ones) and ``max_partition_bytes`` such as ``"256m"``.
+    """
     b = (builder
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -17,4 +22,6 @@ def configure(builder: SparkSession.Builder, shuffle_partitions: int | None = No
          .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if max_partition_bytes:
+        b = b.config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
     return b
