@@ -429,3 +429,56 @@ SELECT month, CAST(paying_users AS BIGINT) AS paying_users, CAST(txn_count AS BI
        {_ratio('fees', 'paying_users', 2, 2, 0)} AS fees_per_payer
 FROM m
 """
+
+POWER_USER_SHARE = _with(*BASE, """
+u AS (SELECT user_id, acquisition_channel, CAST(signup_date AS DATE) AS sd,
+             CAST(date_trunc('month', signup_date) AS DATE) AS signup_month
+      FROM stg_users WHERE signup_date IS NOT NULL),
+early AS (SELECT t.user_id, count(*) AS n FROM stg_txns t JOIN u ON u.user_id = t.user_id
+          WHERE t.transaction_timestamp IS NOT NULL
+            AND date_diff('day', u.sd, CAST(t.transaction_timestamp AS DATE)) BETWEEN 0 AND 90
+          GROUP BY 1),
+g AS (SELECT u.acquisition_channel, u.signup_month, count(*) AS users,
+             count(*) FILTER (WHERE coalesce(e.n, 0) >= 20) AS power_users
+      FROM u LEFT JOIN early e ON e.user_id = u.user_id GROUP BY 1, 2)
+""") + f"""
+SELECT acquisition_channel, signup_month, CAST(users AS BIGINT) AS users, CAST(power_users AS BIGINT) AS power_users,
+       {_ratio('power_users', 'users', 3, 0, 0, 'DECIMAL(10,3)')} AS power_user_share
+FROM g
+"""
+
+
+def _lifetime_by_cohort() -> str:
+    from ledgerlens.plans.warehouse_sql import USER_VALUE
+    return f"""
+WITH v AS (SELECT CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month, lifetime_days
+           FROM ({USER_VALUE.strip()}) uv WHERE signup_date IS NOT NULL AND lifetime_days IS NOT NULL),
+g AS (SELECT cohort_month, count(*) AS users, sum(lifetime_days) AS total_days,
+             quantile_cont(lifetime_days, 0.5) AS median_lifetime_days,
+             count(*) FILTER (WHERE lifetime_days >= 30) AS retained
+      FROM v GROUP BY 1)
+SELECT cohort_month, CAST(users AS BIGINT) AS users,
+       {_ratio('total_days', 'users', 3, 0, 0)} AS avg_lifetime_days,
+       CAST(median_lifetime_days AS DOUBLE) AS median_lifetime_days,
+       {_ratio('retained', 'users', 3, 0, 0, 'DECIMAL(10,3)')} AS retained_30d_share
+FROM g
+"""
+
+
+USER_LIFETIME_BY_COHORT = _lifetime_by_cohort()
+
+SIGNUP_FORECAST = """
+WITH d AS (SELECT coalesce(lower(trim(acquisition_channel)), 'unknown') AS channel, CAST(signup_date AS DATE) AS day
+           FROM app_users WHERE signup_date IS NOT NULL),
+lst AS (SELECT max(day) AS last_day FROM d),
+ch AS (SELECT DISTINCT channel FROM d),
+daily AS (SELECT channel, day, count(*) AS n FROM d GROUP BY 1, 2),
+hist AS (SELECT ch.channel, CAST(g.x AS DATE) AS day
+         FROM ch, lst, unnest(generate_series(lst.last_day - 55, lst.last_day, INTERVAL 1 DAY)) AS g(x)),
+means AS (SELECT h.channel, dayofweek(h.day) AS dow, avg(coalesce(dl.n, 0)) AS m
+          FROM hist h LEFT JOIN daily dl ON dl.channel = h.channel AND dl.day = h.day GROUP BY 1, 2),
+fut AS (SELECT ch.channel, CAST(g.x AS DATE) AS forecast_date
+        FROM ch, lst, unnest(generate_series(lst.last_day + 1, lst.last_day + 28, INTERVAL 1 DAY)) AS g(x))
+SELECT f.channel AS acquisition_channel, f.forecast_date, CAST(coalesce(m.m, 0) AS DOUBLE) AS forecast_signups
+FROM fut f LEFT JOIN means m ON m.channel = f.channel AND m.dow = dayofweek(f.forecast_date)
+"""

@@ -43,6 +43,9 @@ EXACT = {
     "top_users_by_gmv": sql.TOP_USERS_BY_GMV,
     "monthly_user_monetization": sql.MONTHLY_USER_MONETIZATION,
     "load_raw_sources": sql.LOAD_RAW_SOURCES,
+    "power_user_share": sql.POWER_USER_SHARE,
+    "user_lifetime_by_cohort": sql.USER_LIFETIME_BY_COHORT,
+    "signup_forecast": sql.SIGNUP_FORECAST,
 }
 
 
