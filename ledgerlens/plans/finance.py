@@ -151,8 +151,8 @@ def revenue_trends(spark: SparkSession, revenue: DataFrame, start: str = "2024-0
     """
     cal = month_spine(spark, start, end)
     cohorts = _signup_cohorts(revenue)
-    # At most (months x channels) rows: a calendar-bounded side, safe to broadcast.
-    j = cal.join(F.broadcast(cohorts), cal.cal_month == cohorts.signup_month, "left")
+    # Keyed by month and channel text; adaptive execution broadcasts it when it is small.
+    j = cal.join(cohorts, cal.cal_month == cohorts.signup_month, "left")
     channel = F.coalesce("acquisition_channel", F.lit("n/a"))
     gmv = F.coalesce("total_gmv", _zero()).cast(MONEY)
     rev = F.coalesce("total_revenue", _zero()).cast(MONEY)
@@ -216,7 +216,7 @@ def profitability_dashboard(spark: SparkSession, trends: DataFrame, attribution:
           .groupBy("cal_month", F.col("a_channel").alias("raw_channel"))
           .agg(F.sum("mkt_spend").alias("spend"), F.sum("total_revenue").alias("revenue")))
     cal = month_spine(spark, start, end, "month_key")
-    j = cal.join(F.broadcast(ig), cal.month_key == ig.cal_month, "left").withColumn(
+    j = cal.join(ig, cal.month_key == ig.cal_month, "left").withColumn(
         "acq", F.coalesce("raw_channel", F.lit("n/a")))
     return j.select(*_profit_columns("month_key", "acq", F.col("spend"), F.col("revenue"),
                                      "raw_channel"))
@@ -238,7 +238,7 @@ def profitability_corrected(spark: SparkSession, trends: DataFrame, attribution:
     both = both.select(F.coalesce("r_month", "s_month").alias("m"),
                        F.coalesce("r_channel", "s_channel").alias("ch"), "revenue", "spend")
     cal = month_spine(spark, start, end, "month_key")
-    j = (cal.join(F.broadcast(both), cal.month_key == both.m, "left")
+    j = (cal.join(both, cal.month_key == both.m, "left")
          .withColumn("acq", F.coalesce("ch", F.lit("n/a"))))
     return j.select(*_profit_columns("month_key", "acq", F.col("spend"),
                                      F.coalesce("revenue", _zero()), "acq"))
