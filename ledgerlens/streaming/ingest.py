@@ -7,8 +7,9 @@ checkpoint) finds its rows already stored and changes nothing.  The stored table
 the de-duplication state, so no streaming state grows with the number of distinct keys, and
 the checkpoint in the shared folder makes every job restartable without loss.
 
-Stored tables are bucketed on a hash of their key; a micro-batch rewrites only the buckets
-it touches.
+Event tables are partitioned by event day, which copies of an event share, so a batch is
+compared only with the days it holds; keyed tables are bucketed on a hash of their key and a
+micro-batch rewrites only the buckets it touches.
 """
 
 from __future__ import annotations
@@ -58,21 +59,38 @@ def _source(spark: SparkSession, landing: str, schema, files_per_batch: int | No
     return reader.parquet(landing)
 
 
+DAY = "event_day"
+
+
+def _create_day_table(spark: SparkSession, empty: DataFrame, table: str) -> None:
+    """An empty table partitioned by event day (NULL times go to their own partition)."""
+    empty.write.mode("overwrite").format("parquet").partitionBy(DAY).saveAsTable(table)
+
+
 def ingest_events(spark: SparkSession, landing: str, table: str, checkpoint: str,
                   files_per_batch: int | None = 1, replace: bool = False) -> DataFrame:
     """Append newly arrived events to ``table``, dropping re-delivered copies (same event id)
-    whether they arrive in the same batch or long after the first copy."""
+    whether they arrive in the same batch or long after the first copy.
+
+    Copies of an event are equal in every column, so they share its day: the stored table is
+    partitioned by event day and each batch is checked only against the days it holds, not
+    against the whole history.
+    """
     if replace or not _table_exists(spark, table):
-        create_keyed_table(spark, spark.createDataFrame([], EVENTS), table, "event_id")
+        _create_day_table(spark, spark.createDataFrame([], EVENTS).withColumn(DAY, F.lit(None).cast("date")), table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = with_bucket(batch.dropDuplicates(["event_id"]), "event_id")
-        stored = _stored(spark, table).select("event_id", BUCKET)
-        new = fresh.join(stored, ["event_id", BUCKET], "left_anti")
-        new.select(*EVENTS.fieldNames(), BUCKET).write.mode("append").insertInto(table)
+        fresh = batch.dropDuplicates(["event_id"]).withColumn(DAY, to_day("event_timestamp"))
+        days = fresh.select(DAY).distinct()
+        stored = _stored(spark, table).select(F.col("event_id").alias("s_id"), F.col(DAY).alias("s_day"))
+        # The batch's days are few (bounded by how late events arrive), so the stored side is
+        # pruned to those partitions before the anti-join.
+        stored = stored.join(days, stored.s_day.eqNullSafe(days[DAY]), "left_semi")
+        new = fresh.join(stored, (fresh.event_id == stored.s_id) & fresh[DAY].eqNullSafe(stored.s_day), "left_anti")
+        new.select(*EVENTS.fieldNames(), DAY).write.mode("append").insertInto(table)
 
     _run(_source(spark, landing, EVENTS, files_per_batch), handle, checkpoint)
-    return _stored(spark, table).drop(BUCKET)
+    return _stored(spark, table).drop(DAY)
 
 
 def maintain_milestones(spark: SparkSession, landing: str, users: DataFrame, table: str,
@@ -109,24 +127,26 @@ def daily_active_users(spark: SparkSession, landing: str, table: str, checkpoint
                        files_per_batch: int | None = 1, replace: bool = False) -> DataFrame:
     """Distinct active users per event day and platform as events stream in.
 
-    The stored table keeps each (day, platform, user) once; counts are a group-by over it.
+    The stored table keeps each (day, platform, user) once, partitioned by day, and each batch
+    is checked only against the days it holds; counts are a group-by over the table.
     """
     if replace or not _table_exists(spark, table):
-        empty = spark.createDataFrame([], "pair_key string, event_date date, platform string, user_id string")
-        create_keyed_table(spark, empty, table, "pair_key")
+        empty = spark.createDataFrame([], "platform string, user_id string").withColumn(DAY, F.lit(None).cast("date"))
+        _create_day_table(spark, empty, table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         pairs = (batch.filter(F.col("user_id").isNotNull())
-                 .select(to_day("event_timestamp").alias("event_date"), "platform", "user_id").distinct()
-                 .withColumn("pair_key", F.concat_ws("|", F.coalesce(F.col("event_date").cast("string"), F.lit("")),
-                                                     F.coalesce("platform", F.lit("\u0000")), "user_id")))
-        fresh = with_bucket(pairs, "pair_key")
-        stored = _stored(spark, table).select("pair_key", BUCKET)
-        new = fresh.join(stored, ["pair_key", BUCKET], "left_anti")
-        new.select("pair_key", "event_date", "platform", "user_id", BUCKET).write.mode("append").insertInto(table)
+                 .select(to_day("event_timestamp").alias(DAY), "platform", "user_id").distinct())
+        days = pairs.select(DAY).distinct()
+        stored = _stored(spark, table).select(F.col(DAY).alias("s_day"), F.col("platform").alias("s_platform"),
+                                              F.col("user_id").alias("s_user"))
+        stored = stored.join(days, stored.s_day.eqNullSafe(days[DAY]), "left_semi")
+        same = (pairs[DAY].eqNullSafe(stored.s_day) & pairs.platform.eqNullSafe(stored.s_platform)
+                & (pairs.user_id == stored.s_user))
+        pairs.join(stored, same, "left_anti").select("platform", "user_id", DAY).write.mode("append").insertInto(table)
 
     _run(_source(spark, landing, EVENTS, files_per_batch), handle, checkpoint)
-    return (_stored(spark, table).groupBy("event_date", "platform")
+    return (_stored(spark, table).groupBy(F.col(DAY).alias("event_date"), "platform")
             .agg(F.count(F.lit(1)).alias("active_users")))
 
 
