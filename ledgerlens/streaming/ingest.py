@@ -62,6 +62,18 @@ def _source(spark: SparkSession, landing: str, schema, files_per_batch: int | No
 DAY = "event_day"
 
 
+def _days_filter(batch_days: DataFrame, col: str) -> F.Column:
+    """A static filter on the stored table's day partitions for the days a batch holds.
+
+    A micro-batch spans few days (bounded by how late events arrive, at most the calendar),
+    so the list is small; as a literal filter it prunes partitions at planning time.
+    """
+    days = [r[0] for r in batch_days.collect()]
+    dated = [d for d in days if d is not None]
+    cond = F.col(col).isin(dated) if dated else F.lit(False)
+    return cond | F.col(col).isNull() if any(d is None for d in days) else cond
+
+
 def _create_day_table(spark: SparkSession, empty: DataFrame, table: str) -> None:
     """An empty table partitioned by event day (NULL times go to their own partition)."""
     empty.write.mode("overwrite").format("parquet").partitionBy(DAY).saveAsTable(table)
@@ -82,10 +94,8 @@ def ingest_events(spark: SparkSession, landing: str, table: str, checkpoint: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["event_id"]).withColumn(DAY, to_day("event_timestamp"))
         days = fresh.select(DAY).distinct()
-        stored = _stored(spark, table).select(F.col("event_id").alias("s_id"), F.col(DAY).alias("s_day"))
-        # The batch's days are few (bounded by how late events arrive), so the stored side is
-        # pruned to those partitions before the anti-join.
-        stored = stored.join(days, stored.s_day.eqNullSafe(days[DAY]), "left_semi")
+        stored = (_stored(spark, table).filter(_days_filter(days, DAY))
+                  .select(F.col("event_id").alias("s_id"), F.col(DAY).alias("s_day")))
         new = fresh.join(stored, (fresh.event_id == stored.s_id) & fresh[DAY].eqNullSafe(stored.s_day), "left_anti")
         new.select(*EVENTS.fieldNames(), DAY).write.mode("append").insertInto(table)
 
@@ -138,9 +148,9 @@ def daily_active_users(spark: SparkSession, landing: str, table: str, checkpoint
         pairs = (batch.filter(F.col("user_id").isNotNull())
                  .select(to_day("event_timestamp").alias(DAY), "platform", "user_id").distinct())
         days = pairs.select(DAY).distinct()
-        stored = _stored(spark, table).select(F.col(DAY).alias("s_day"), F.col("platform").alias("s_platform"),
-                                              F.col("user_id").alias("s_user"))
-        stored = stored.join(days, stored.s_day.eqNullSafe(days[DAY]), "left_semi")
+        stored = (_stored(spark, table).filter(_days_filter(days, DAY))
+                  .select(F.col(DAY).alias("s_day"), F.col("platform").alias("s_platform"),
+                          F.col("user_id").alias("s_user")))
         same = (pairs[DAY].eqNullSafe(stored.s_day) & pairs.platform.eqNullSafe(stored.s_platform)
                 & (pairs.user_id == stored.s_user))
         pairs.join(stored, same, "left_anti").select("platform", "user_id", DAY).write.mode("append").insertInto(table)
