@@ -47,3 +47,30 @@ def test_segments_forecasts_and_shares(spark, sf001, wh):
     assert share.filter("power_users > users").count() == 0
     churn = jobs.churn_risk_scores(spark, sf001)
     assert churn.filter("churn_risk < 0 OR churn_risk > 1").count() == 0
+
+
+def test_revenue_forecast_matches_least_squares(spark, sf001, wh):
+    import datetime as dt
+
+    import numpy as np
+
+    users = {r.user_id: "unknown" if r.acquisition_channel is None else r.acquisition_channel.strip(" ").lower()
+             for r in wh.stg_users.select("user_id", "acquisition_channel").collect()}
+    monthly: dict = {}
+    for r in wh.stg_txns.select("user_id", "transaction_timestamp", "fee").collect():
+        if r.user_id is None or r.transaction_timestamp is None or r.user_id not in users or r.fee is None:
+            continue
+        m = dt.date(r.transaction_timestamp.year, r.transaction_timestamp.month, 1)
+        if m > dt.date(2024, 12, 1):
+            continue
+        key = (users[r.user_id], m)
+        monthly[key] = monthly.get(key, 0.0) + float(r.fee)
+    got = {(r.acquisition_channel, r.month): float(r.forecast_revenue)
+           for r in jobs.revenue_forecast(spark, sf001).collect()}
+    for channel in {c for c, _ in monthly}:
+        pts = [((m.year - 2024) * 12 + m.month - 12, y) for (c, m), y in monthly.items()
+               if c == channel and m > dt.date(2024, 6, 1)]
+        xs, ys = np.array([p[0] for p in pts], float), np.array([p[1] for p in pts], float)
+        slope, intercept = np.polyfit(xs, ys, 1) if len(set(xs)) > 1 else (0.0, ys.mean())
+        for h, month in ((1, dt.date(2025, 1, 1)), (2, dt.date(2025, 2, 1)), (3, dt.date(2025, 3, 1))):
+            assert got[(channel, month)] == pytest.approx(max(intercept + slope * h, 0.0), abs=0.011)
