@@ -290,6 +290,11 @@ def monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.monthly_kpis(wh.daily_kpis, wh.int_user_activity)
 
 
+def weekly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return analytics.weekly_kpis(wh.daily_kpis, wh.int_user_activity)
+
+
 def spend_weekday_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, source_dir)
     return analytics.spend_weekday_efficiency(wh.int_marketing_daily, wh.stg_users)

@@ -425,26 +425,44 @@ def active_users_wau_mau(spark: SparkSession, activity: DataFrame, start: str =
                       F.when(F.col("mau") > 0, round_ratio("dau", "mau", 3, 0, "decimal(10,3)")).alias("stickiness"))
 
 
-def monthly_kpis(daily: DataFrame, activity: DataFrame, start: str = "2024-01-01",
-                 end: str = "2024-12-31") -> DataFrame:
-    """Monthly roll-up of the daily KPIs with monthly active users and true conversion."""
+def period_kpis(daily: DataFrame, activity: DataFrame, unit: str = "month", start: str = "2024-01-01",
+                end: str = "2024-12-31") -> DataFrame:
+    """Roll-up of the daily KPIs by month or Monday week, with the period's distinct active
+    users (activity inside the calendar) and a true conversion ratio.
+
+    Keyed by period, the active-user side has one row per week or month of the calendar.
+    """
     s, e = _d(start), _d(end)
-    sums = (daily.groupBy(truncate_period("calendar_day", "month").alias("month"))
+    key = "month" if unit == "month" else "week_start"
+    active = "mau" if unit == "month" else "wau"
+    sums = (daily.groupBy(truncate_period("calendar_day", unit).alias(key))
             .agg(*[F.sum(c).alias(c) for c in ("new_signups", "new_kyc_starts", "new_activations",
                                                "gmv", "fees", "marketing_spend")]))
-    mau = (activity.filter(F.col("user_id").isNotNull() & F.col("event_date").between(F.lit(s), F.lit(e)))
-           .groupBy(truncate_period("event_date", "month").alias("month"))
-           .agg(F.count_distinct("user_id").alias("mau")))
-    j = sums.join(F.broadcast(mau), "month", "left")
-    m = F.coalesce("mau", F.lit(0))
-    return j.select("month", F.col("new_signups").cast("long"), F.col("new_kyc_starts").cast("long"),
+    users = (activity.filter(F.col("user_id").isNotNull() & F.col("event_date").between(F.lit(s), F.lit(e)))
+             .groupBy(truncate_period("event_date", unit).alias(key))
+             .agg(F.count_distinct("user_id").alias(active)))
+    j = sums.join(F.broadcast(users), key, "left")
+    m = F.coalesce(active, F.lit(0))
+    return j.select(key, F.col("new_signups").cast("long"), F.col("new_kyc_starts").cast("long"),
                     F.col("new_activations").cast("long"), F.col("gmv").cast(MONEY),
                     F.col("fees").cast(MONEY), F.col("marketing_spend").cast(MONEY),
-                    m.cast("long").alias("mau"),
+                    m.cast("long").alias(active),
                     round_ratio("new_activations", "new_signups", 3, 0, "decimal(10,3)").alias("conversion_rate"),
                     F.when(m > 0, round_ratio("gmv", m, 2)).alias("gmv_per_active_user"))
 
 
+def monthly_kpis(daily: DataFrame, activity: DataFrame, start: str = "2024-01-01",
+                 end: str = "2024-12-31") -> DataFrame:
+    """Monthly roll-up of the daily KPIs with monthly active users and true conversion."""
+    return period_kpis(daily, activity, "month", start, end)
+
+
+def weekly_kpis(daily: DataFrame, activity: DataFrame, start: str = "2024-01-01",
+                end: str = "2024-12-31") -> DataFrame:
+    """Weekly (Monday) roll-up of the daily KPIs with weekly active users and true conversion."""
+    return period_kpis(daily, activity, "week", start, end)
+
+
 def spend_weekday_efficiency(spend_cal: DataFrame, users: DataFrame) -> DataFrame:
     """Per channel and weekday/weekend: spend, signups and cost per signup."""
     sp = (spend_cal.filter(F.col("date").isNotNull())

@@ -383,31 +383,36 @@ def _rolling() -> str:
     return ROLLING_7DAY_KPIS_FROM.format(avg=avg, daily=DAILY_KPIS.strip())
 
 
-def _monthly_kpis() -> str:
+def _period_kpis(unit: str, key: str, active: str) -> str:
     from ledgerlens.plans.warehouse_sql import DAILY_ACTIVITY, DAILY_KPIS
     return f"""
 WITH s AS (
-  SELECT CAST(date_trunc('month', calendar_day) AS DATE) AS month, sum(new_signups) AS new_signups,
+  SELECT CAST(date_trunc('{unit}', calendar_day) AS DATE) AS {key}, sum(new_signups) AS new_signups,
          sum(new_kyc_starts) AS new_kyc_starts, sum(new_activations) AS new_activations, sum(gmv) AS gmv,
          sum(fees) AS fees, sum(marketing_spend) AS marketing_spend
   FROM {_from_model(DAILY_KPIS)} k GROUP BY 1),
 m AS (
-  SELECT CAST(date_trunc('month', event_date) AS DATE) AS month, count(DISTINCT user_id) AS mau
+  SELECT CAST(date_trunc('{unit}', event_date) AS DATE) AS {key}, count(DISTINCT user_id) AS n
   FROM {_from_model(DAILY_ACTIVITY)} a
   WHERE user_id IS NOT NULL AND event_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' GROUP BY 1)
-SELECT s.month, CAST(new_signups AS BIGINT) AS new_signups, CAST(new_kyc_starts AS BIGINT) AS new_kyc_starts,
+SELECT s.{key}, CAST(new_signups AS BIGINT) AS new_signups, CAST(new_kyc_starts AS BIGINT) AS new_kyc_starts,
        CAST(new_activations AS BIGINT) AS new_activations, CAST(gmv AS DECIMAL(18,2)) AS gmv,
        CAST(fees AS DECIMAL(18,2)) AS fees, CAST(marketing_spend AS DECIMAL(18,2)) AS marketing_spend,
-       CAST(coalesce(m.mau, 0) AS BIGINT) AS mau,
+       CAST(coalesce(m.n, 0) AS BIGINT) AS {active},
        {_ratio('new_activations', 'new_signups', 3, 0, 0, 'DECIMAL(10,3)')} AS conversion_rate,
-       CASE WHEN coalesce(m.mau, 0) > 0 THEN {_ratio('gmv', 'm.mau', 2, 2, 0)} END AS gmv_per_active_user
-FROM s LEFT JOIN m ON m.month = s.month
+       CASE WHEN coalesce(m.n, 0) > 0 THEN {_ratio('gmv', 'm.n', 2, 2, 0)} END AS gmv_per_active_user
+FROM s LEFT JOIN m ON m.{key} = s.{key}
 """
 
 
+def _monthly_kpis() -> str:
+    return _period_kpis("month", "month", "mau")
+
+
 HIGH_ROI_CHANNEL_MONTHS = _high_roi()
 ROLLING_7DAY_KPIS = _rolling()
 MONTHLY_KPIS = _monthly_kpis()
+WEEKLY_KPIS = _period_kpis("week", "week_start", "wau")
 
 LOAD_RAW_SOURCES = """
 SELECT 'app_users' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM app_users

@@ -46,6 +46,7 @@ EXACT = {
     "power_user_share": sql.POWER_USER_SHARE,
     "user_lifetime_by_cohort": sql.USER_LIFETIME_BY_COHORT,
     "signup_forecast": sql.SIGNUP_FORECAST,
+    "weekly_kpis": sql.WEEKLY_KPIS,
 }
 
 
