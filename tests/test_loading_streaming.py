@@ -111,3 +111,29 @@ def test_streamed_milestones_totals_and_active_users(spark, odd_dir):
                      F.coalesce(F.sum(F.col("amount").cast("decimal(18,2)")), F.lit(0)).cast("decimal(18,2)").alias("gmv"),
                      F.coalesce(F.sum(F.col("fee").cast("decimal(18,2)")), F.lit(0)).cast("decimal(18,2)").alias("fees")))
     assert rows_of_spark(totals) == rows_of_spark(expected)
+
+
+def test_upsert_rewrites_only_touched_buckets(spark):
+    import glob
+
+    from ledgerlens.sources.schemas import TRANSACTIONS
+    rows = [(f"t{i}", "u1", dt.datetime(2024, 1, 1), float(i), "NGN", "deposit", 0.0) for i in range(200)]
+    base = spark.createDataFrame(rows, TRANSACTIONS)
+    table = loading.create_keyed_table(spark, base, "bucket_t", "transaction_id")
+    location = spark.sql("DESCRIBE FORMATTED bucket_t").filter("col_name = 'Location'").first().data_type
+    root = location.replace("file:", "")
+
+    def files():
+        return {p: os.path.getmtime(p) for p in glob.glob(f"{root}/{loading.BUCKET}=*/*.parquet")}
+
+    before = files()
+    # One changed version of one transaction touches exactly one bucket.
+    batch = spark.createDataFrame([("t7", "u1", dt.datetime(2024, 1, 2), 7.0, "NGN", "deposit", 0.0)], TRANSACTIONS)
+    out = loading.upsert_latest(spark, "bucket_t", batch, "transaction_id", TXN_VERSION_ORDER)
+    after = files()
+    kept = [p for p in before if p in after and after[p] == before[p]]
+    folders_before = {os.path.dirname(p) for p in before}
+    folders_kept = {os.path.dirname(p) for p in kept}
+    assert len(folders_before - folders_kept) == 1
+    assert out.count() == table.count() == 200
+    assert out.filter("transaction_id = 't7'").first().timestamp == dt.datetime(2024, 1, 2)
