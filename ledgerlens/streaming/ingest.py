@@ -10,6 +10,9 @@ the checkpoint in the shared folder makes every job restartable without loss.
 Event tables are partitioned by event day, which copies of an event share, so a batch is
 compared only with the days it holds; keyed tables are bucketed on a hash of their key and a
 micro-batch rewrites only the buckets it touches.
+
+``replace=True`` starts a job's stored table afresh (an empty table, or every user with no
+milestone); by default a job continues the table it finds, as a restarted stream must.
 """
 
 from __future__ import annotations
@@ -33,10 +36,6 @@ def _table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
-# ``replace=True`` starts the stored table afresh (an empty table, or every user with no
-# milestone); by default a job continues the table it finds, as a restarted stream must.
-
-
 def _stored(spark: SparkSession, table: str) -> DataFrame:
     """The table as it is now: the file listing is refreshed because micro-batches may have
     added partitions through another session."""
