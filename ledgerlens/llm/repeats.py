@@ -118,7 +118,10 @@ class Symbols:
 
 
 def symbols(docs: DataFrame) -> DataFrame:
-    """``name``, ``row``, ``low`` and ``high`` of the symbols to look up; places are in words of the document."""
+    """``name``, ``row`` and ``reach`` of the symbols to look up.
+
+    A reach is its first word's place in the document times 64, plus its length.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for b in batches:
@@ -131,16 +134,17 @@ def symbols(docs: DataFrame) -> DataFrame:
                 s.keep((s.high - s.low <= WINDOW) & (mix(s.names + ODD) % np.uint64(ONE_IN) == 0))
                 start = (np.cumsum(sizes) - sizes)[s.doc]
                 yield pd.DataFrame({"name": s.names.view(np.int64), "row": part["row"].to_numpy()[s.doc],
-                                    "low": (s.low - start).astype(np.int32), "high": (s.high - start).astype(np.int32)})
+                                    "reach": (s.low - start) * 64 + s.high - s.low})
 
-    return docs.select("row", "text").mapInPandas(run, "name long, row long, low int, high int")
+    return docs.select("row", "text").mapInPandas(run, "name long, row long, reach long")
 
 
-def open_windows(n_words: int, low: np.ndarray | None, high: np.ndarray | None) -> np.ndarray:
+def open_windows(n_words: int, reaches: np.ndarray | None) -> np.ndarray:
     """For each window of a document, whether no unique symbol's reach lies in it."""
     n = max(0, n_words - WINDOW + 1)
-    if low is None or not n:
+    if reaches is None or not n:
         return np.ones(n, bool)
+    low, high = reaches // 64, reaches // 64 + reaches % 64
     held = np.zeros(n + 1, np.int64)
     np.add.at(held, np.minimum(np.maximum(high - WINDOW, 0), n), 1)
     np.add.at(held, np.minimum(low + 1, n), -1)
@@ -157,8 +161,7 @@ def windows(docs: DataFrame) -> DataFrame:
                 if len(names) >= len(powers):
                     size = 2 * len(names)
                     powers, inverses = (np.cumprod(np.append(np.uint64(1), np.full(size, x, np.uint64))) for x in (BASE, INVERSE))
-                found = [np.flatnonzero(open_windows(n, low, high))
-                         for n, low, high in zip(sizes, part["low"], part["high"], strict=True)]
+                found = [np.flatnonzero(open_windows(n, reaches)) for n, reaches in zip(sizes, part["reaches"], strict=True)]
                 at = np.concatenate(found)
                 own = np.repeat(np.arange(len(part)), [len(x) for x in found])
                 start = at + (np.cumsum(sizes) - sizes)[own]
@@ -166,7 +169,8 @@ def windows(docs: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"window": mix((sums[start + WINDOW] - sums[start]) * powers[start]).view(np.int64),
                                     "row": part["row"].to_numpy()[own], "at": at.astype(np.int32)})
 
-    return docs.select("row", "text", "low", "high").mapInPandas(run, "window long, row long, at int")
+    # The id is not needed here, but with it these columns are those of the last pass.
+    return docs.select("doc_id", "text", "row", "reaches").mapInPandas(run, "window long, row long, at int")
 
 
 def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
@@ -175,9 +179,8 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     texts = docs.select("doc_id", "text", F.xxhash64(F.col("doc_id").cast("string"), "text").alias("row"))
 
     once = (symbols(texts).groupBy("name")
-            .agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in ("row", "low", "high")]).where("n = 1"))
-    unique = once.groupBy("row").agg(F.collect_list(F.struct("low", "high")).alias("reaches")).select(
-        "row", "reaches.low", "reaches.high").checkpoint()
+            .agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in ("row", "reach")]).where("n = 1"))
+    unique = once.groupBy("row").agg(F.collect_list("reach").alias("reaches")).checkpoint()
     # Both uses below share one shuffle of the texts.
     beside = texts.repartition(parts, "row").join(unique.hint("shuffle_hash"), "row", "left")
 
@@ -188,9 +191,9 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
-            for text, low, high, alone in zip(b["text"], b["low"], b["high"], b["single"], strict=True):
+            for text, reaches, alone in zip(b["text"], b["reaches"], b["single"], strict=True):
                 words = text.encode().split() if text else []
-                repeated = open_windows(len(words), low, high)
+                repeated = open_windows(len(words), reaches)
                 if alone is not None:
                     repeated[alone] = False
                 edges = np.zeros(len(words) + 1, np.int64)
@@ -204,7 +207,7 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
                 pd.DataFrame(out, index=b.index, columns=["n_words", "n_removed", "kept_sha256", *["text"] * keep_text]))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (beside.join(single.hint("shuffle_hash"), "row", "left").select("doc_id", "text", "low", "high", "single")
+    return (beside.join(single.hint("shuffle_hash"), "row", "left")
             .mapInPandas(run, f"doc_id {kind}, n_words long, n_removed long, kept_sha256 string" + ", text string" * keep_text))
 
 

@@ -9,7 +9,8 @@ Within a group, blocks of documents are joined by signature trees.  A node holds
 documents' shingle bitmaps and their range of sizes; two trees are walked together, and a pair of
 nodes is left as soon as its sizes, or the bits that both have, allow no link below.  The pairs of
 documents that remain are compared in full, unless known links already connect them.  Large groups
-are cut into blocks, each pair of which is a task of its own; copies count as one document.
+are cut into blocks of like size, each pair of which is a task of its own; copies count as one
+document.
 
 ASCII letters are lower-cased; words are runs of anything but ASCII white space.  A document with
 fewer words than a shingle has its whole sequence as the only shingle.  Null and empty texts have
@@ -19,6 +20,7 @@ none and link with nothing.  Shingles and sets of them are told apart by 64-bit
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -32,7 +34,7 @@ from ledgerlens.llm.repeats import ODD, WordHashes, groups, mix, tokens
 #: Documents of a block, and children of a tree's node.
 BLOCK_ROWS, FANOUT = 128, 8
 #: Most ids that are sent to every task to pick documents; more are shuffled.
-MOST_SENT = 2_000_000
+MOST_SENT = 1_000_000
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
@@ -195,26 +197,41 @@ def links(block: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame([(names[i], names[r]) for i, r in ends if i != r], columns=["a", "b"]).astype("int64")
 
 
+def block_pairs(near: DataFrame, percent: int) -> DataFrame:
+    """Each set's tasks: ``component``, ``low`` and ``high`` (blocks), ``own`` block and whether they differ.
+
+    A group that exceeds a block is dealt by size, in steps so wide that links span at most two, and
+    each step into blocks; a task joins two blocks of the same or of neighbouring steps.
+    """
+    total = near.groupBy("component").agg(F.count("*").alias("total")).where(F.col("total") > BLOCK_ROWS).checkpoint()
+    step = F.floor(F.log("n") / (log(100 / percent) * 1.000001)).cast("int")
+    dealt = (near.join(small_or_shuffled(total), "component", "left")
+             .withColumn("step", F.when(F.col("total").isNull(), 0).otherwise(step)))
+    cells = dealt.groupBy("component", "step").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")).checkpoint()
+    beside = cells.select("component", F.col("step").alias("other_step"), F.col("blocks").alias("other_blocks"),
+                          F.explode(F.array(F.col("step") - 1, F.col("step"), F.col("step") + 1)).alias("step"))
+    own = F.concat_ws(":", "step", F.pmod(F.xxhash64("set"), F.col("blocks")))
+    return (dealt.join(small_or_shuffled(cells), ["component", "step"]).join(small_or_shuffled(beside), ["component", "step"])
+            .select("set", "n", "component", own.alias("own"), "other_step",
+                    F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)).alias("other_block"))
+            .withColumn("other", F.concat_ws(":", "other_step", "other_block"))
+            .select("set", "n", "component", "own", F.least("own", "other").alias("low"),
+                    F.greatest("own", "other").alias("high"), (F.col("own") != F.col("other")).alias("pair")))
+
+
 def join_groups(docs: DataFrame, partners: DataFrame, grouped: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between sets (``a``, ``b``), from the texts of one document for each set."""
     near = partners.join(grouped.withColumnRenamed("node", "set"), "set").checkpoint()
-    sizes = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for b in batches:
-            shingles = [s.view(np.int64) for s in shingle_sets(b, width, hashes)]
-            yield b[["set", "component", "n", "blocks"]].assign(shingles=shingles)
+            yield pd.DataFrame({"set": b["set"], "shingles": [s.view(np.int64) for s in shingle_sets(b, width, hashes)]})
 
-    texts = docs.select("doc_id", "text").join(small_or_shuffled(near.join(sizes, "component")), "doc_id")
-    own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    tasks = (texts.select("text", "set", "component", "n", "blocks")
-             .mapInPandas(run, "set long, component long, n long, blocks long, shingles array<long>")
-             .withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)))
-             .select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                     (F.col("own") != F.col("other")).alias("pair"), "own", "set", "n", "shingles"))
-    return tasks.groupBy("component", "low", "high").applyInPandas(lambda b: links(b, percent), "a long, b long")
+    sets = (docs.select("doc_id", "text").join(small_or_shuffled(near.select("doc_id", "set")), "doc_id")
+            .select("set", "text").mapInPandas(run, "set long, shingles array<long>"))
+    return (sets.join(block_pairs(near, percent), "set").groupBy("component", "low", "high")
+            .applyInPandas(lambda b: links(b, percent), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -226,7 +243,7 @@ def near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
     ids = sketches.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("least"))
     merged = ids.join(linked.withColumnRenamed("node", "set"), "set").select("set", "component", "least").checkpoint()
     least = merged.groupBy("component").agg(F.min("least").alias("joined"))
-    named = (ids.join(merged.join(least, "component").select("set", "joined"), "set", "left")
+    named = (ids.join(merged.join(small_or_shuffled(least), "component").select("set", "joined"), "set", "left")
              .select("set", F.coalesce("joined", "least").alias("least")).checkpoint())
     return sketches.join(named, "set", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
