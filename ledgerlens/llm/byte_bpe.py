@@ -21,7 +21,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm.corpus import read_table
+from ledgerlens.llm.corpus import in_slices, read_table
 
 #: How texts are split into pieces for this vocabulary.
 PATTERN = regex.compile(
@@ -165,8 +165,8 @@ def encode(docs: DataFrame, ranks: bytes, keep_ids: bool = True) -> DataFrame:
                 rows, index=b.index, columns=["n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * keep_ids]))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * keep_ids)
+    return docs.select("doc_id", "text").transform(
+        in_slices, run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * keep_ids)
 
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,8 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+#: Bytes of rows that Python functions get at once.
+SLICE_BYTES = 2 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +37,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, max_rows: i
     share = min(1.0, max_rows / max(1, known.count()))
     drawn = known.where(F.pmod("turn", F.lit(1_000_000)) < int(share * 1_000_000))
     return docs.select("doc_id", "text").join(drawn, "doc_id")
+
+
+def in_slices(rows: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """Like ``mapInPandas``, but in frames of a few megabytes, so that long texts fit in a task's memory."""
+    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            step = max(1, b.num_rows * SLICE_BYTES // max(1, b.nbytes))
+            for at in range(0, b.num_rows, step):
+                yield b.slice(at, step).to_pandas()
+
+    kinds = to_arrow_schema(StructType.fromDDL(schema))
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for frame in run(frames(batches)):
+            yield pa.RecordBatch.from_pandas(frame, schema=kinds, preserve_index=False)
+
+    return rows.mapInArrow(convert, schema)

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.corpus import held_out, labelled_sample, read_table
+from ledgerlens.llm.corpus import held_out, in_slices, labelled_sample, read_table
 
 #: Most labelled documents that one fit learns from, and how often it goes through them.
 MAX_TRAINING_ROWS, PASSES = 8_000, 4
@@ -120,7 +120,7 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 pd.DataFrame(rows, index=b.index, columns=["score", "n_lines", "n_bad_lines"]))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, score double, n_lines long, n_bad_lines long")
+    return docs.select("doc_id", "text").transform(in_slices, run, f"doc_id {kind}, score double, n_lines long, n_bad_lines long")
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

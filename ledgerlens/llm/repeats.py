@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.corpus import read_table
+from ledgerlens.llm.corpus import in_slices, read_table
 
 WINDOW = 35
 #: Rounds of naming, and the share of the last round's symbols that is looked up (one in so many).
@@ -136,7 +136,7 @@ def symbols(docs: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"name": s.names.view(np.int64), "row": part["row"].to_numpy()[s.doc],
                                     "reach": (s.low - start) * 64 + s.high - s.low})
 
-    return docs.select("row", "text").mapInPandas(run, "name long, row long, reach long")
+    return docs.select("row", "text").transform(in_slices, run, "name long, row long, reach long")
 
 
 def open_windows(n_words: int, reaches: np.ndarray | None) -> np.ndarray:
@@ -170,7 +170,7 @@ def windows(docs: DataFrame) -> DataFrame:
                                     "row": part["row"].to_numpy()[own], "at": at.astype(np.int32)})
 
     # The id is not needed here, but with it these columns are those of the last pass.
-    return docs.select("doc_id", "text", "row", "reaches").mapInPandas(run, "window long, row long, at int")
+    return docs.select("doc_id", "text", "row", "reaches").transform(in_slices, run, "window long, row long, at int")
 
 
 def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
@@ -208,7 +208,7 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (beside.join(single.hint("shuffle_hash"), "row", "left")
-            .mapInPandas(run, f"doc_id {kind}, n_words long, n_removed long, kept_sha256 string" + ", text string" * keep_text))
+            .transform(in_slices, run, f"doc_id {kind}, n_words long, n_removed long, kept_sha256 string" + ", text string" * keep_text))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

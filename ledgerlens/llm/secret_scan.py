@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.corpus import read_table
+from ledgerlens.llm.corpus import in_slices, read_table
 
 #: Documents at most whose strings train the models.
 MAX_TRAINING_DOCS = 20_000
@@ -66,7 +66,7 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
                 labels += [1] * len(secrets) + [0] * len(plain)
             yield pd.DataFrame({"value": values, "random": np.array(labels, np.int32)})
 
-    return docs.select("text").mapInPandas(run, "value string, random int")
+    return docs.select("text").transform(in_slices, run, "value string, random int")
 
 
 def fit(samples: DataFrame) -> np.ndarray:
@@ -127,8 +127,8 @@ def scan(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
                                       "spans": [listed(x) for x in spans]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        run, f"doc_id {kind}, n_assign long, n_access long, n_hex long, n_random long, base_sha256 string, spans string")
+    return docs.select("doc_id", "text").transform(
+        in_slices, run, f"doc_id {kind}, n_assign long, n_access long, n_hex long, n_random long, base_sha256 string, spans string")
 
 
 def redact(docs: DataFrame, ratio: np.ndarray, mark: str = "[SECRET]") -> DataFrame:

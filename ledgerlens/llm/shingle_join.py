@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
-from ledgerlens.llm.corpus import read_table
+from ledgerlens.llm.corpus import in_slices, read_table
 from ledgerlens.llm.repeats import ODD, WordHashes, groups, mix, tokens
 
 #: Documents of a block, and children of a tree's node.
@@ -79,7 +79,7 @@ def sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
             yield pd.DataFrame({"doc_id": b["doc_id"]}).join(sets.astype({"set": "Int64"}))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, n_shingles long, set long, first array<long>")
+    return docs.select("doc_id", "text").transform(in_slices, run, f"doc_id {kind}, n_shingles long, set long, first array<long>")
 
 
 def possible_partners(sketches: DataFrame, percent: int) -> DataFrame:
@@ -229,7 +229,7 @@ def join_groups(docs: DataFrame, partners: DataFrame, grouped: DataFrame, width:
             yield pd.DataFrame({"set": b["set"], "shingles": [s.view(np.int64) for s in shingle_sets(b, width, hashes)]})
 
     sets = (docs.select("doc_id", "text").join(small_or_shuffled(near.select("doc_id", "set")), "doc_id")
-            .select("set", "text").mapInPandas(run, "set long, shingles array<long>"))
+            .select("set", "text").transform(in_slices, run, "set long, shingles array<long>"))
     return (sets.join(block_pairs(near, percent), "set").groupBy("component", "low", "high")
             .applyInPandas(lambda b: links(b, percent), "a long, b long"))
 

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.corpus import held_out, labelled_sample, read_table
+from ledgerlens.llm.corpus import held_out, in_slices, labelled_sample, read_table
 
 BITS = 20
 #: Most labelled documents that one fit learns from.
@@ -101,7 +101,7 @@ def fit(sample: DataFrame) -> dict[int, float]:
         yield pd.DataFrame({"coordinate": kept, "weight": w[kept]})
 
     extracted = (sample.select(F.col("doc_id").cast("string").alias("doc_id"), "text", "label", "turn")
-                 .mapInPandas(extract, "turn long, doc_id string, label int, at binary"))
+                 .transform(in_slices, extract, "turn long, doc_id string, label int, at binary"))
     rows = (extracted.repartition(1).sortWithinPartitions("turn", "doc_id")
             .mapInPandas(learn, "coordinate long, weight double").collect())
     return {r.coordinate: r.weight for r in rows}
@@ -131,7 +131,7 @@ def score(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
             yield pd.DataFrame({"doc_id": b["doc_id"], "score": rate(b["text"])})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, score double")
+    return docs.select("doc_id", "text").transform(in_slices, run, f"doc_id {kind}, score double")
 
 
 def without_toxic(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
