@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.plans import analytics, data_checks, engagement, finance, loading, marketing, modeling, staging
 from ledgerlens.plans.warehouse import USER_BUCKETED, Warehouse, build_warehouse as _build, quality_report
 from ledgerlens.sources.readers import load_sources
+from ledgerlens.functions import to_day
+from ledgerlens.operators.relational import unified_events
 from ledgerlens.sources.sinks import materialize_table, materialize_view
 
 
@@ -269,8 +271,7 @@ def high_roi_channel_months(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_users_by_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = warehouse(spark, source_dir)
-    return analytics.top_users_by_gmv(wh.int_user_txn_agg, wh.user_funnel)
+    return analytics.top_users_by_gmv(warehouse(spark, source_dir).int_user_txn_agg)
 
 
 def user_lifetime_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -304,12 +305,31 @@ def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.rfm_segments(warehouse(spark, source_dir).int_user_txn_agg)
 
 
+def device_mix_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return analytics.device_mix_by_channel(wh.stg_users, wh.stg_events)
+
+
+def reversal_rate_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.reversal_rate_by_currency(warehouse(spark, source_dir).stg_txns)
+
+
+def monthly_growth_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.monthly_growth_accounting(_event_days(spark, source_dir))
+
+
+def _event_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """User and day of every event and signup, not yet grouped."""
+    wh = warehouse(spark, source_dir)
+    return unified_events(wh.stg_users, wh.stg_events).select("user_id", to_day("event_timestamp").alias("event_date"))
+
+
 def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.approx_daily_active_users(warehouse(spark, source_dir).int_user_activity)
+    return analytics.approx_daily_active_users(_event_days(spark, source_dir))
 
 
 def approx_monthly_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.approx_monthly_active_users(warehouse(spark, source_dir).int_user_activity)
+    return analytics.approx_monthly_active_users(_event_days(spark, source_dir))
 
 
 def approx_txn_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

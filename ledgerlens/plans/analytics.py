@@ -24,6 +24,7 @@ from ledgerlens.functions import (
     is_weekend,
     months_between_periods,
     round_ratio,
+    safe_ratio,
     to_day,
     truncate_period,
 )
@@ -250,13 +251,13 @@ def cohort_revenue_matrix(users: DataFrame, stg_txns: DataFrame) -> DataFrame:
 
 
 def take_rate_by_flow(stg_txns: DataFrame) -> DataFrame:
-    """GMV, fees and take rate (fees / GMV, 4 places) per transaction type and currency as
-    stored, every row counted."""
-    return (stg_txns.groupBy("txn_type", "currency")
+    """GMV, fees and take rate (fees / GMV) per transaction type and currency as stored, every
+    row counted."""
+    return (stg_txns.groupBy(F.col("txn_type").alias("type"), "currency")
             .agg(F.count(F.lit(1)).alias("txn_count"),
                  F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("gmv"),
                  F.coalesce(F.sum("fee"), F.lit(0)).cast(MONEY).alias("fees"))
-            .withColumn("take_rate", round_ratio("fees", "gmv", 4, type_="decimal(10,4)")))
+            .withColumn("take_rate", safe_ratio("fees", "gmv")))
 
 
 def monthly_gmv_by_currency(stg_txns: DataFrame) -> DataFrame:
@@ -336,22 +337,20 @@ def high_roi_channel_months(performance: DataFrame, threshold: float = 1.5) -> D
             .select("channel", "month", "mkt_spend", "total_revenue", "roi"))
 
 
-def top_users_by_gmv(user_txns: DataFrame, funnel: DataFrame, k: int = 100) -> DataFrame:
+def top_users_by_gmv(user_txns: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` users with the highest GMV, ranked 1..k (ties broken by user id).
 
     Spark keeps a per-partition top ``k`` and merges them, so only k rows per partition move.
     """
-    top = (user_txns.filter(F.col("total_txn_count") > 0)
-           .orderBy(F.desc("gmv"), F.asc("user_id")).limit(k))
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("gmv"), F.asc("user_id"))))
-    return (ranked.join(funnel.select("user_id", "country", "acquisition_channel"), "user_id", "left")
-            .select(F.col("rank").cast("int"), "user_id", "country", "acquisition_channel", "gmv",
-                    "total_txn_count", "total_fees"))
+    order = [F.desc("gmv"), F.asc("user_id")]
+    return (user_txns.orderBy(*order).limit(k)
+            .withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+            .select(F.col("rank").cast("int"), "user_id", "gmv", "total_txn_count", "total_fees"))
 
 
 def user_lifetime_by_cohort(value: DataFrame) -> DataFrame:
-    """Per signup month: users, mean and median lifetime (whole days from signup to the last
-    event) and the share still active 30 or more days after signup."""
+    """Per signup month: users, their mean, median and longest lifetime (whole days from signup to
+    the last event), and how many were still active 30 or more days after signup."""
     life = (value.filter(F.col("signup_date").isNotNull() & F.col("lifetime_days").isNotNull())
             .select(truncate_period("signup_date", "month").alias("cohort_month"), "lifetime_days"))
     counted = life.groupBy("cohort_month", "lifetime_days").agg(F.count(F.lit(1)).alias("k"))
@@ -359,11 +358,64 @@ def user_lifetime_by_cohort(value: DataFrame) -> DataFrame:
             .agg(F.sum("k").cast("long").alias("users"),
                  F.sum(F.col("lifetime_days") * F.col("k")).alias("total_days"),
                  F.percentile(F.col("lifetime_days").cast("double"), 0.5, F.col("k")).alias("median_lifetime_days"),
-                 F.sum(F.when(F.col("lifetime_days") >= 30, F.col("k")).otherwise(0)).alias("retained"))
+                 F.sum(F.when(F.col("lifetime_days") >= 30, F.col("k")).otherwise(0)).cast("long").alias("retained_30d"),
+                 F.max("lifetime_days").cast("long").alias("max_lifetime_days"))
             .select("cohort_month", "users",
                     round_ratio("total_days", "users", 3, 0).alias("avg_lifetime_days"),
-                    "median_lifetime_days",
-                    round_ratio("retained", "users", 3, 0, "decimal(10,3)").alias("retained_30d_share")))
+                    "median_lifetime_days", "retained_30d", "max_lifetime_days"))
+
+
+def device_mix_by_channel(users: DataFrame, stg_events: DataFrame) -> DataFrame:
+    """Per month and acquisition channel: active users, and those on mobile and on desktop.
+
+    A user's month is one row before channels are looked up, so busy accounts don't weigh more.
+    """
+    on = {d: F.max((F.coalesce("device_type", F.lit("")) == d).cast("int")).alias(d) for d in ("mobile", "desktop")}
+    per_user = (stg_events.filter(F.col("event_timestamp").isNotNull() & F.col("user_id").isNotNull())
+                .groupBy("user_id", truncate_period("event_timestamp", "month").alias("month")).agg(*on.values()))
+    counted = (per_user.join(users.select("user_id", "acquisition_channel"), "user_id")
+               .groupBy("month", "acquisition_channel")
+               .agg(F.count(F.lit(1)).alias("active_users"), *[F.sum(d).cast("long").alias(f"{d}_users") for d in on]))
+    return counted.select("*", *[round_ratio(f"{d}_users", "active_users", 3, 0, "decimal(10,3)").alias(f"{d}_share") for d in on])
+
+
+def reversal_rate_by_currency(stg_txns: DataFrame) -> DataFrame:
+    """Per month and currency as stored: the share of transactions, and of their absolute value,
+    that are reversals (a negative amount, or the type ``reversal``)."""
+    reversal = F.coalesce(F.col("amount") < 0, F.lit(False)) | F.coalesce(F.col("txn_type") == "reversal", F.lit(False))
+    value = F.abs("amount")
+    return (stg_txns.filter(F.col("transaction_timestamp").isNotNull())
+            .groupBy(truncate_period("transaction_timestamp", "month").alias("month"), "currency")
+            .agg(F.count(F.lit(1)).alias("txn_count"), F.count_if(reversal).alias("reversal_count"),
+                 F.coalesce(F.sum(value), F.lit(0)).cast(MONEY).alias("total_value"),
+                 F.coalesce(F.sum(F.when(reversal, value)), F.lit(0)).cast(MONEY).alias("reversed_value"))
+            .select("*", safe_ratio("reversal_count", "txn_count").alias("reversal_txn_share"),
+                    safe_ratio("reversed_value", "total_value").alias("reversal_value_share")))
+
+
+def monthly_growth_accounting(activity: DataFrame, year: int = 2024) -> DataFrame:
+    """Per month of ``year``: active users split into new, retained and resurrected ones, and how many
+    of the month before's were lost.
+
+    Each active month of a user is compared with the user's previous and next one, so a month's
+    counts come from one sum over user-months; idle months are filled in from the calendar.
+    """
+    months = (activity.filter(F.col("user_id").isNotNull() & F.col("event_date").isNotNull())
+              .select("user_id", truncate_period("event_date", "month").alias("month")).distinct())
+    own = Window.partitionBy("user_id").orderBy("month")
+    near = months.select("month", F.lag("month").over(own).alias("before"), F.lead("month").over(own).alias("after"))
+    following = F.add_months("month", 1)
+    kept = F.coalesce(F.col("before") == F.add_months("month", -1), F.lit(False))
+    here = near.select("month", F.lit(1).alias("active_users"), F.col("before").isNull().cast("int").alias("new_users"),
+                       kept.cast("int").alias("retained_users"),
+                       (F.col("before").isNotNull() & ~kept).cast("int").alias("resurrected_users"), F.lit(0).alias("churned_users"))
+    lost = near.filter(F.coalesce(F.col("after") != following, F.lit(True))).select(
+        following.alias("month"), *[F.lit(0).alias(c) for c in here.columns[1:-1]], F.lit(1).alias("churned_users"))
+    calendar = activity.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(_d(f"{year}-01-01")), F.lit(_d(f"{year}-12-01")), F.expr("interval 1 month"))).alias("month"),
+        *[F.lit(0).alias(c) for c in here.columns[1:]])
+    return (here.unionByName(lost).unionByName(calendar).filter(F.year("month") == year)
+            .groupBy("month").agg(*[F.sum(c).cast("long").alias(c) for c in here.columns[1:]]))
 
 
 # -- rolling and sliding activity -----------------------------------------------------
@@ -508,7 +560,9 @@ def rfm_segments(user_txns: DataFrame, as_of: str = "2024-12-31") -> DataFrame:
 
 # -- approximate counts ---------------------------------------------------------------
 def approx_daily_active_users(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct active users per day (relative error ``rsd``)."""
+    """HyperLogLog estimate of distinct active users per day (relative error ``rsd``).
+
+    ``activity`` may hold a user's day many times: tasks send sketches, not users."""
     return (activity.filter(F.col("user_id").isNotNull() & F.col("event_date").isNotNull())
             .groupBy("event_date").agg(F.approx_count_distinct("user_id", rsd).alias("approx_dau")))
 

@@ -166,7 +166,7 @@ def spend_gap_days(spark: SparkSession, spend: DataFrame, start: str = "2024-01-
 
 def timeline_anomalies(sources: Sources, calendar_end: str = "2024-12-31") -> DataFrame:
     """Events and transactions stamped before their user's signup or after the reporting
-    calendar, with the reasons.  Rows with a NULL time cannot be placed and are not flagged;
+    calendar, one row for each reason.  Rows with a NULL time cannot be placed and are not flagged;
     unknown users can only be late.  Signup times are looked up per user and day."""
     end = dt.datetime.combine(dt.date.fromisoformat(calendar_end) + dt.timedelta(days=1), dt.time())
     users = sources.users.select("user_id", "signup_date").filter(F.col("user_id").isNotNull())
@@ -180,7 +180,5 @@ def timeline_anomalies(sources: Sources, calendar_end: str = "2024-12-31") -> Da
             F.when(F.col(ts) < F.col("signup_date"), F.lit("before_signup")),
             F.when(F.col(ts) >= F.lit(end).cast("timestamp_ntz"), F.lit("after_calendar"))))
         parts.append(j.select(F.lit(name).alias("table_name"), F.col(row_id).alias("row_id"),
-                              "user_id", F.col(ts).alias("stamped_at"), "signup_date",
-                              reasons.alias("reasons"))
-                     .filter(F.size("reasons") > 0))
+                              "user_id", F.explode(reasons).alias("reason"), F.col(ts).alias("row_ts")))
     return _union(parts)

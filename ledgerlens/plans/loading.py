@@ -20,7 +20,7 @@ from ledgerlens.functions import MONEY, round_ratio, round_to
 from ledgerlens.operators.dedupe import latest_version
 from ledgerlens.sources.readers import load_csv, read_source
 from ledgerlens.sources.schemas import SOURCES, SPEND_CSV, TXN_TYPES
-from ledgerlens.sources.sinks import replace_table
+from ledgerlens.sources.sinks import has_state, replace_table, start_state
 
 BUCKETS = 64
 BUCKET = "key_bucket"
@@ -64,9 +64,7 @@ def _overwrite_buckets(spark: SparkSession, df: DataFrame, table: str) -> None:
 
 def create_keyed_table(spark: SparkSession, df: DataFrame, table: str, key: str) -> DataFrame:
     """Store ``df`` as a table bucketed on ``key`` (replacing any table of that name)."""
-    (with_bucket(df, key).write.mode("overwrite").format("parquet")
-     .partitionBy(BUCKET).saveAsTable(table))
-    return spark.table(table)
+    return start_state(with_bucket(df, key).repartition(BUCKET), table, BUCKET)
 
 
 def upsert_latest(spark: SparkSession, table: str, batch: DataFrame, key: str,
@@ -74,6 +72,7 @@ def upsert_latest(spark: SparkSession, table: str, batch: DataFrame, key: str,
     """Merge ``batch`` into a keyed table: a new key is inserted, a stored key is replaced
     when the incoming row wins under ``order`` (then the remaining columns), and copies
     inside the batch resolve the same way.  Merging the same batch again changes nothing."""
+    has_state(spark, table)
     spark.catalog.refreshTable(table)
     stored = spark.table(table)
     cols = [c for c in stored.columns if c != BUCKET]
@@ -82,7 +81,7 @@ def upsert_latest(spark: SparkSession, table: str, batch: DataFrame, key: str,
     touched = incoming.select(BUCKET).distinct()
     current = stored.join(F.broadcast(touched), BUCKET)
     merged = latest_version(current.unionByName(incoming).drop(BUCKET), key, list(order))
-    merged = with_bucket(merged, key).select(*cols, BUCKET).checkpoint()
+    merged = with_bucket(merged, key).select(*cols, BUCKET).repartition(BUCKET).checkpoint()
     _overwrite_buckets(spark, merged, table)
     spark.catalog.refreshTable(table)
     return spark.table(table).drop(BUCKET)
@@ -114,13 +113,16 @@ def _version_table(state_table: str, version: int) -> str:
 
 
 def current_state_version(spark: SparkSession, log_table: str) -> int:
+    has_state(spark, log_table)
     spark.catalog.refreshTable(log_table)
     return spark.table(log_table).agg(F.max("version")).first()[0]
 
 
 def current_user_txn_state(spark: SparkSession, state_table: str, log_table: str) -> DataFrame:
     """The committed state: the version produced by the last logged batch."""
-    return spark.table(_version_table(state_table, current_state_version(spark, log_table)))
+    table = _version_table(state_table, current_state_version(spark, log_table))
+    has_state(spark, table)
+    return spark.table(table)
 
 
 def start_user_txn_state(spark: SparkSession, users: DataFrame, state_table: str,
@@ -132,9 +134,8 @@ def start_user_txn_state(spark: SparkSession, users: DataFrame, state_table: str
         *[F.lit(0).cast("long").alias(f"{t}_txn_count") for t in TXN_TYPES],
         F.lit(None).cast("timestamp_ntz").alias("first_transaction_ts"),
         F.lit(None).cast("timestamp_ntz").alias("last_transaction_ts"))
-    replace_table(zero, _version_table(state_table, 0), bucket_by="user_id")
-    (spark.createDataFrame([("", 0)], "batch_id string, version int")
-     .write.mode("overwrite").format("parquet").saveAsTable(log_table))
+    start_state(zero, _version_table(state_table, 0))
+    start_state(spark.createDataFrame([("", 0)], "batch_id string, version int"), log_table)
     return spark.table(_version_table(state_table, 0))
 
 
@@ -142,15 +143,15 @@ def apply_txn_batch(spark: SparkSession, batch_id: str, batch: DataFrame, state_
                     log_table: str) -> bool:
     """Merge one batch into the per-user state unless the log says it was applied.
 
-    Users not in the state (unknown users) are ignored, as in the full rebuild.  The state is
-    bucketed on user_id, so joining the batch's per-user partials to it shuffles only the
-    partials.  Returns whether the batch was applied.
+    Users not in the state (unknown users) are ignored, as in the full rebuild.  Returns whether
+    the batch was applied.
     """
+    has_state(spark, log_table)
     spark.catalog.refreshTable(log_table)
     if spark.table(log_table).filter(F.col("batch_id") == batch_id).limit(1).count():
         return False
     version = current_state_version(spark, log_table)
-    state = spark.table(_version_table(state_table, version))
+    state = current_user_txn_state(spark, state_table, log_table)
     parts = _batch_partials(batch)
     p = parts.select([F.col(c).alias(f"b_{c}") for c in parts.columns])
     j = state.join(p, state.user_id == p.b_user_id, "left")
@@ -166,7 +167,7 @@ def apply_txn_batch(spark: SparkSession, batch_id: str, batch: DataFrame, state_
         F.least("first_transaction_ts", "b_first_transaction_ts").alias("first_transaction_ts"),
         F.greatest("last_transaction_ts", "b_last_transaction_ts").alias("last_transaction_ts"),
     )
-    replace_table(merged, _version_table(state_table, version + 1), bucket_by="user_id")
+    start_state(merged, _version_table(state_table, version + 1))
     spark.createDataFrame([(batch_id, version + 1)], "batch_id string, version int") \
         .write.mode("append").insertInto(log_table)
     return True

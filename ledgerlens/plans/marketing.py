@@ -98,24 +98,35 @@ def _payback_core(ltv: DataFrame, attribution: DataFrame) -> DataFrame:
     return lm.join(ma, (lm.acquisition_channel == ma.m_channel) & (lm.signup_month == ma.m_month))
 
 
+def _cents(money: str) -> F.Column:
+    return (F.col(money) * 100).cast("decimal(38,0)")
+
+
+def _payback_terms(ltv_sum: str) -> tuple[F.Column, F.Column]:
+    """Mean LTV over CAC as one fraction of whole numbers: (LTV sum x signups) / (users x spend)."""
+    whole = "decimal(18,0)"
+    return (_cents(ltv_sum) * F.col("signups").cast(whole),
+            F.when(F.col("signups") > 0, F.nullif(F.col("users").cast(whole) * _cents("spend"), F.lit(0))))
+
+
 def _payback_ratio(ltv_sum: str) -> F.Column:
-    """mean LTV / CAC = (LTV sum x signups) / (users x spend), computed once and exactly."""
-    num = F.col(ltv_sum).cast("decimal(20,2)") * F.col("signups").cast("decimal(18,0)")
-    den = F.col("users").cast("decimal(18,0)") * F.col("spend").cast("decimal(20,2)")
-    return F.when(F.col("signups") > 0, F.try_divide(num.cast("decimal(20,2)"), den.cast("decimal(20,2)")))
+    """The fraction to three places, half away from zero; sums of any size stay exact."""
+    num, den = _payback_terms(ltv_sum)
+    size = F.call_function("div", F.abs(num) * 2000 + den, den * 2).cast("decimal(18,0)")
+    return (F.when(num < 0, -size).otherwise(size) / 1000).cast("decimal(18,3)")
 
 
 def _payback_columns(with_total: bool, achieved: str, not_achieved: str, corrected: bool) -> list:
     cac = round_ratio("spend", F.nullif("signups", F.lit(0)), 2)
-    r30, r90, rt = _payback_ratio("ltv30"), _payback_ratio("ltv90"), _payback_ratio("ltvt")
-    # mean 90-day LTV >= CAC, compared without rounding: ltv90 * signups >= users * spend.
-    reached = (F.col("signups") > 0) & (
-        F.col("ltv90").cast("decimal(20,2)") * F.col("signups")
-        >= F.col("users") * F.col("spend").cast("decimal(20,2)"))
+    # Thresholds hold for the exact fractions: mean 90-day LTV >= CAC is ltv90 * signups >= users * spend.
+    num90, num = _payback_terms("ltv90")[0], _payback_terms("ltvt")[0]
+    den = _payback_terms("ltvt")[1]
+    reached = (F.col("signups") > 0) & (num90 >= F.col("users").cast("decimal(18,0)") * _cents("spend"))
+    high, above_low = num * 2 >= den * 3, num * 5 > den * 4
     if corrected:
-        tier = case_ladder([(rt >= 1.5, "High ROI"), (rt > 0.8, "Near Breakeven")], "Underperforming")
+        tier = case_ladder([(high, "High ROI"), (above_low, "Near Breakeven")], "Underperforming")
     else:
-        tier = case_ladder([(rt >= 1.5, "High ROI"), (rt <= 0.8, "Near Breakeven")], "Underperforming")
+        tier = case_ladder([(high, "High ROI"), (~above_low, "Near Breakeven")], "Underperforming")
     cols = [
         "acquisition_channel", "signup_month",
         round_ratio("ltv30", "users", 2).alias("avg_ltv_30d"),
@@ -125,9 +136,9 @@ def _payback_columns(with_total: bool, achieved: str, not_achieved: str, correct
         cols.append(round_ratio("ltvt", "users", 2).alias("avg_ltv_total"))
     cols += [
         cac.alias("cac"),
-        F.round(r30, 3).cast("decimal(18,3)").alias("payback_ratio_30d"),
-        F.round(r90, 3).cast("decimal(18,3)").alias("payback_ratio_90d"),
-        F.round(rt, 3).cast("decimal(18,3)").alias("payback_ratio"),
+        _payback_ratio("ltv30").alias("payback_ratio_30d"),
+        _payback_ratio("ltv90").alias("payback_ratio_90d"),
+        _payback_ratio("ltvt").alias("payback_ratio"),
         F.when(F.coalesce(reached, F.lit(False)), F.lit(achieved))
         .otherwise(F.lit(not_achieved)).alias("payback_status_90d"),
         tier.alias("roi_tier"),

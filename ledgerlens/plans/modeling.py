@@ -27,6 +27,7 @@ from ledgerlens.functions import MONEY, calendar_days, round_ratio, to_day, trun
 from ledgerlens.operators.relational import lookup_by_user_day
 from ledgerlens.plans.finance import user_day_fees
 from ledgerlens.sources.schemas import FUNNEL_STEPS, PLATFORMS
+from ledgerlens.sources.sinks import append_rows
 
 log = logging.getLogger(__name__)
 
@@ -43,9 +44,10 @@ class Scored:
 
 def store_metrics(spark: SparkSession, model: str, metrics: dict[str, float],
                   table: str = "model_metrics") -> None:
+    """Add a run's held-out figures to the stored ones, with the time of the run."""
     rows = [(model, k, float(v)) for k, v in metrics.items()]
-    spark.createDataFrame(rows, "model string, metric string, value double").write.mode(
-        "append").format("parquet").saveAsTable(table)
+    append_rows(spark.createDataFrame(rows, "model string, metric string, value double")
+                .withColumn("run_at", F.current_timestamp()), table)
 
 
 def _clean_label(c: str) -> F.Column:

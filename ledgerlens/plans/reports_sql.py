@@ -237,9 +237,9 @@ WHERE t.transaction_timestamp IS NOT NULL GROUP BY 1, 2
 TAKE_RATE_BY_FLOW = _with(*BASE, """
 f AS (SELECT txn_type, currency, count(*) AS txn_count, coalesce(sum(amount), 0) AS gmv,
              coalesce(sum(fee), 0) AS fees FROM stg_txns GROUP BY 1, 2)
-""") + f"""
-SELECT txn_type, currency, CAST(txn_count AS BIGINT) AS txn_count, CAST(gmv AS DECIMAL(18,2)) AS gmv,
-       CAST(fees AS DECIMAL(18,2)) AS fees, {_ratio('fees', 'gmv', 4, 2, 2, 'DECIMAL(10,4)')} AS take_rate
+""") + """
+SELECT txn_type AS type, currency, CAST(txn_count AS BIGINT) AS txn_count, CAST(gmv AS DECIMAL(18,2)) AS gmv,
+       CAST(fees AS DECIMAL(18,2)) AS fees, CAST(fees AS DOUBLE) / nullif(CAST(gmv AS DOUBLE), 0) AS take_rate
 FROM f
 """
 
@@ -359,10 +359,9 @@ FROM r, n
 """
 
 TOP_USERS_BY_GMV = _with(*BASE) + """
-SELECT CAST(row_number() OVER (ORDER BY t.gmv DESC, t.user_id) AS INTEGER) AS rank, t.user_id, f.country,
-       f.acquisition_channel, t.gmv, t.total_txn_count, t.total_fees
-FROM int_user_txn_agg t LEFT JOIN user_funnel f ON f.user_id = t.user_id
-WHERE t.total_txn_count > 0
+SELECT CAST(row_number() OVER (ORDER BY t.gmv DESC, t.user_id) AS INTEGER) AS rank, t.user_id, t.gmv,
+       t.total_txn_count, t.total_fees
+FROM int_user_txn_agg t
 ORDER BY t.gmv DESC, t.user_id LIMIT 100
 """
 
@@ -460,12 +459,12 @@ WITH v AS (SELECT CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month
            FROM ({USER_VALUE.strip()}) uv WHERE signup_date IS NOT NULL AND lifetime_days IS NOT NULL),
 g AS (SELECT cohort_month, count(*) AS users, sum(lifetime_days) AS total_days,
              quantile_cont(lifetime_days, 0.5) AS median_lifetime_days,
-             count(*) FILTER (WHERE lifetime_days >= 30) AS retained
+             count(*) FILTER (WHERE lifetime_days >= 30) AS retained, max(lifetime_days) AS longest
       FROM v GROUP BY 1)
 SELECT cohort_month, CAST(users AS BIGINT) AS users,
        {_ratio('total_days', 'users', 3, 0, 0)} AS avg_lifetime_days,
        CAST(median_lifetime_days AS DOUBLE) AS median_lifetime_days,
-       {_ratio('retained', 'users', 3, 0, 0, 'DECIMAL(10,3)')} AS retained_30d_share
+       CAST(retained AS BIGINT) AS retained_30d, CAST(longest AS BIGINT) AS max_lifetime_days
 FROM g
 """
 
@@ -487,3 +486,44 @@ fut AS (SELECT ch.channel, CAST(g.x AS DATE) AS forecast_date
 SELECT f.channel AS acquisition_channel, f.forecast_date, CAST(coalesce(m.m, 0) AS DOUBLE) AS forecast_signups
 FROM fut f LEFT JOIN means m ON m.channel = f.channel AND m.dow = dayofweek(f.forecast_date)
 """
+
+DEVICE_MIX_BY_CHANNEL = f"""
+WITH g AS (SELECT CAST(date_trunc('month', e.event_timestamp) AS DATE) AS month, u.acquisition_channel,
+                  count(DISTINCT e.user_id) AS active_users,
+                  count(DISTINCT e.user_id) FILTER (WHERE e.device_type = 'mobile') AS mobile_users,
+                  count(DISTINCT e.user_id) FILTER (WHERE e.device_type = 'desktop') AS desktop_users
+           FROM app_events e JOIN app_users u ON u.user_id = e.user_id
+           WHERE e.event_timestamp IS NOT NULL GROUP BY 1, 2)
+SELECT month, acquisition_channel, active_users, mobile_users, desktop_users,
+       {_ratio('mobile_users', 'active_users', 3, 0, 0, 'DECIMAL(10,3)')} AS mobile_share,
+       {_ratio('desktop_users', 'active_users', 3, 0, 0, 'DECIMAL(10,3)')} AS desktop_share
+FROM g
+"""
+
+REVERSAL_RATE_BY_CURRENCY = """
+WITH t AS (SELECT CAST(date_trunc('month', "timestamp") AS DATE) AS month, currency,
+                  abs(CAST(amount AS DECIMAL(18,2))) AS value,
+                  coalesce(CAST(amount AS DECIMAL(18,2)) < 0, false) OR coalesce(type = 'reversal', false) AS reversal
+           FROM wallet_txns WHERE "timestamp" IS NOT NULL),
+g AS (SELECT month, currency, count(*) AS txn_count, count(*) FILTER (WHERE reversal) AS reversal_count,
+             CAST(coalesce(sum(value), 0) AS DECIMAL(18,2)) AS total_value,
+             CAST(coalesce(sum(value) FILTER (WHERE reversal), 0) AS DECIMAL(18,2)) AS reversed_value
+      FROM t GROUP BY 1, 2)
+SELECT *, reversal_count / txn_count AS reversal_txn_share,
+       CAST(reversed_value AS DOUBLE) / nullif(CAST(total_value AS DOUBLE), 0) AS reversal_value_share
+FROM g
+"""
+
+MONTHLY_GROWTH_ACCOUNTING = """
+WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('month', t) AS DATE) AS month
+           FROM (SELECT user_id, event_timestamp AS t FROM app_events UNION ALL SELECT user_id, signup_date FROM app_users)
+           WHERE user_id IS NOT NULL AND t IS NOT NULL),
+f AS (SELECT user_id, min(month) AS first FROM a GROUP BY 1),
+c AS (SELECT CAST(m AS DATE) AS month FROM generate_series(DATE '2024-01-01', DATE '2024-12-01', INTERVAL 1 MONTH) g(m)),
+here AS (SELECT a.month, count(*) AS n, count(*) FILTER (WHERE f.first = a.month) AS fresh, count(p.user_id) AS kept
+         FROM a JOIN f USING (user_id) LEFT JOIN a p ON p.user_id = a.user_id AND p.month = a.month - INTERVAL 1 MONTH
+         GROUP BY 1)
+SELECT c.month, coalesce(h.n, 0) AS active_users, coalesce(h.fresh, 0) AS new_users, coalesce(h.kept, 0) AS retained_users,
+       coalesce(h.n - h.fresh - h.kept, 0) AS resurrected_users, coalesce(b.n, 0) - coalesce(h.kept, 0) AS churned_users
+FROM c LEFT JOIN here h ON h.month = c.month LEFT JOIN here b ON b.month = c.month - INTERVAL 1 MONTH
+"""

@@ -11,11 +11,9 @@ from ledgerlens.sources.readers import (
     validate_schema,
 )
 from ledgerlens.sources.sinks import (
-    create_table,
     materialize_table,
     materialize_view,
     replace_jdbc_table,
-    replace_path,
     replace_table,
     run_dir,
     shared_dir,
@@ -24,7 +22,6 @@ from ledgerlens.sources.sinks import (
 __all__ = [
     "SchemaMismatch",
     "Sources",
-    "create_table",
     "day_spine",
     "load_csv",
     "load_sources",
@@ -34,7 +31,6 @@ __all__ = [
     "read_jdbc_source",
     "read_source",
     "replace_jdbc_table",
-    "replace_path",
     "replace_table",
     "run_dir",
     "shared_dir",

@@ -30,10 +30,7 @@ from ledgerlens.plans.loading import (
 )
 from ledgerlens.functions import MONEY, to_day
 from ledgerlens.sources.schemas import EVENTS, FUNNEL_STEPS, TRANSACTIONS
-
-
-def _table_exists(spark: SparkSession, table: str) -> bool:
-    return spark.catalog.tableExists(table)
+from ledgerlens.sources.sinks import has_state, start_state
 
 
 def _stored(spark: SparkSession, table: str) -> DataFrame:
@@ -75,11 +72,11 @@ def _days_filter(batch_days: DataFrame, col: str) -> F.Column:
 
 def _create_day_table(spark: SparkSession, empty: DataFrame, table: str) -> None:
     """An empty table partitioned by event day (NULL times go to their own partition)."""
-    empty.write.mode("overwrite").format("parquet").partitionBy(DAY).saveAsTable(table)
+    start_state(empty, table, DAY)
 
 
 def ingest_events(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                  files_per_batch: int | None = 1, replace: bool = False) -> DataFrame:
+                  files_per_batch: int | None = None, replace: bool = False) -> DataFrame:
     """Append newly arrived events to ``table``, dropping re-delivered copies (same event id)
     whether they arrive in the same batch or long after the first copy.
 
@@ -87,7 +84,7 @@ def ingest_events(spark: SparkSession, landing: str, table: str, checkpoint: str
     partitioned by event day and each batch is checked only against the days it holds, not
     against the whole history.
     """
-    if replace or not _table_exists(spark, table):
+    if replace or not has_state(spark, table):
         _create_day_table(spark, spark.createDataFrame([], EVENTS).withColumn(DAY, F.lit(None).cast("date")), table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -96,21 +93,21 @@ def ingest_events(spark: SparkSession, landing: str, table: str, checkpoint: str
         stored = (_stored(spark, table).filter(_days_filter(days, DAY))
                   .select(F.col("event_id").alias("s_id"), F.col(DAY).alias("s_day")))
         new = fresh.join(stored, (fresh.event_id == stored.s_id) & fresh[DAY].eqNullSafe(stored.s_day), "left_anti")
-        new.select(*EVENTS.fieldNames(), DAY).write.mode("append").insertInto(table)
+        new.select(*EVENTS.fieldNames(), DAY).hint("rebalance", DAY).write.mode("append").insertInto(table)
 
     _run(_source(spark, landing, EVENTS, files_per_batch), handle, checkpoint)
     return _stored(spark, table).drop(DAY)
 
 
 def maintain_milestones(spark: SparkSession, landing: str, users: DataFrame, table: str,
-                        checkpoint: str, files_per_batch: int | None = 1, replace: bool = False) -> DataFrame:
+                        checkpoint: str, files_per_batch: int | None = None, replace: bool = False) -> DataFrame:
     """Keep each known user's first time of every funnel event up to date.
 
     A batch's per-user minimums are merged with the stored ones by taking the smaller time,
     an operation that gives the same table however often a batch is replayed.
     """
     cols = [f"{s}_ts" for s in FUNNEL_STEPS]
-    if replace or not _table_exists(spark, table):
+    if replace or not has_state(spark, table):
         start = users.select("user_id", F.col("signup_date").alias("signup_ts"),
                              *[F.lit(None).cast("timestamp_ntz").alias(c) for c in cols])
         create_keyed_table(spark, start, table, "user_id")
@@ -133,18 +130,24 @@ def maintain_milestones(spark: SparkSession, landing: str, users: DataFrame, tab
 
 
 def daily_active_users(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                       files_per_batch: int | None = 1, replace: bool = False) -> DataFrame:
+                       files_per_batch: int | None = None, replace: bool = False) -> DataFrame:
     """Distinct active users per event day and platform as events stream in.
 
     The stored table keeps each (day, platform, user) once, partitioned by day, and each batch
-    is checked only against the days it holds; counts are a group-by over the table.
+    is checked only against the days it holds.  The counts of those days are then written anew to
+    ``<table>_counts``, so a batch that runs twice gives the same counts.  Events without a user
+    or a time are skipped.
     """
-    if replace or not _table_exists(spark, table):
+    counted = f"{table}_counts"
+    if replace or not has_state(spark, table):
         empty = spark.createDataFrame([], "platform string, user_id string").withColumn(DAY, F.lit(None).cast("date"))
         _create_day_table(spark, empty, table)
+    if replace or not has_state(spark, counted):
+        _create_day_table(spark, spark.createDataFrame([], "platform string, active_users bigint")
+                          .withColumn(DAY, F.lit(None).cast("date")), counted)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pairs = (batch.filter(F.col("user_id").isNotNull())
+        pairs = (batch.filter(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
                  .select(to_day("event_timestamp").alias(DAY), "platform", "user_id").distinct())
         days = pairs.select(DAY).distinct()
         stored = (_stored(spark, table).filter(_days_filter(days, DAY))
@@ -152,27 +155,36 @@ def daily_active_users(spark: SparkSession, landing: str, table: str, checkpoint
                           F.col("user_id").alias("s_user")))
         same = (pairs[DAY].eqNullSafe(stored.s_day) & pairs.platform.eqNullSafe(stored.s_platform)
                 & (pairs.user_id == stored.s_user))
-        pairs.join(stored, same, "left_anti").select("platform", "user_id", DAY).write.mode("append").insertInto(table)
+        pairs.join(stored, same, "left_anti").select("platform", "user_id", DAY).hint("rebalance", DAY).write.mode("append").insertInto(table)
+        counts = (_stored(spark, table).filter(_days_filter(days, DAY)).groupBy("platform", DAY)
+                  .agg(F.count(F.lit(1)).alias("active_users")).select("platform", "active_users", DAY))
+        _overwrite_buckets(spark, counts.coalesce(1).checkpoint(), counted)
 
     _run(_source(spark, landing, EVENTS, files_per_batch), handle, checkpoint)
-    return (_stored(spark, table).groupBy(F.col(DAY).alias("event_date"), "platform")
-            .agg(F.count(F.lit(1)).alias("active_users")))
+    return _stored(spark, counted).select(F.col(DAY).alias("event_date"), "platform", "active_users")
 
 
 def txn_daily_totals(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                     files_per_batch: int | None = 1, replace: bool = False) -> DataFrame:
+                     files_per_batch: int | None = None, replace: bool = False) -> DataFrame:
     """Daily transaction totals per currency, each transaction counted once in its latest
-    version: batches are upserted into a keyed transaction table and the totals are a
-    group-by over it."""
-    if replace or not _table_exists(spark, table):
+    version: batches are upserted into a keyed transaction table, from which each batch renews
+    the stored table ``<table>_totals``."""
+    if replace or not has_state(spark, table):
         create_keyed_table(spark, spark.createDataFrame([], TRANSACTIONS), table, "transaction_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, table, batch, "transaction_id", TXN_VERSION_ORDER)
+        latest = upsert_latest(spark, table, batch, "transaction_id", TXN_VERSION_ORDER)
+        start_state(_totals(latest).coalesce(1), f"{table}_totals")
 
     _run(_source(spark, landing, TRANSACTIONS, files_per_batch), handle, checkpoint)
-    return (_stored(spark, table).filter(F.col("timestamp").isNotNull())
-            .groupBy(to_day("timestamp").alias("txn_date"), "currency")
+    if not has_state(spark, f"{table}_totals"):  # nothing has landed yet
+        start_state(_totals(_stored(spark, table)), f"{table}_totals")
+    return _stored(spark, f"{table}_totals")
+
+
+def _totals(transactions: DataFrame) -> DataFrame:
+    return (transactions.filter(F.col("timestamp").isNotNull())
+            .groupBy(to_day("timestamp").alias("posting_date"), "currency")
             .agg(F.count(F.lit(1)).alias("txn_count"),
                  F.coalesce(F.sum(F.col("amount").cast(MONEY)), F.lit(0)).cast(MONEY).alias("gmv"),
                  F.coalesce(F.sum(F.col("fee").cast(MONEY)), F.lit(0)).cast(MONEY).alias("fees")))

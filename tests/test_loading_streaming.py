@@ -106,7 +106,7 @@ def test_streamed_milestones_totals_and_active_users(spark, odd_dir):
 
     totals = ingest.txn_daily_totals(spark, txns_landing, "txns_t", _scratch("ck3"), replace=True)
     latest = dedupe_transactions(src.transactions).filter(F.col("timestamp").isNotNull())
-    expected = (latest.groupBy(F.col("timestamp").cast("date").alias("txn_date"), "currency")
+    expected = (latest.groupBy(F.col("timestamp").cast("date").alias("posting_date"), "currency")
                 .agg(F.count(F.lit(1)).alias("txn_count"),
                      F.coalesce(F.sum(F.col("amount").cast("decimal(18,2)")), F.lit(0)).cast("decimal(18,2)").alias("gmv"),
                      F.coalesce(F.sum(F.col("fee").cast("decimal(18,2)")), F.lit(0)).cast("decimal(18,2)").alias("fees")))

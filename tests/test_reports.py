@@ -106,10 +106,10 @@ def test_approx_quantiles_rank_bound(spark, source):
 
 def test_user_lifetime_by_cohort_laws(spark, source):
     df = jobs.user_lifetime_by_cohort(spark, source)
-    bad = df.filter((F.col("retained_30d_share") < 0) | (F.col("retained_30d_share") > 1) | (F.col("users") <= 0))
+    bad = df.filter((F.col("retained_30d") < 0) | (F.col("retained_30d") > F.col("users")) | (F.col("users") <= 0))
     assert bad.count() == 0
 
 
 def test_timeline_anomalies_reasons(spark, source):
     df = jobs.timeline_anomalies(spark, source)
-    assert df.filter(F.size("reasons") == 0).count() == 0
+    assert df.filter("reason is null or reason not in ('before_signup', 'after_calendar')").count() == 0
