@@ -27,6 +27,9 @@ MAX_TRAINING_DOCS = 20_000
 #: A reported string scores at least this much in all, and for each of its characters (nats).
 MIN_TOTAL, MIN_EACH = 12.0, 0.6
 
+#: Transitions that the overall frequencies weigh as much as.
+PRIOR = 5.0
+
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: The code of each character; 0 stands for the start of a string and for all others.
 CODE = {c: i + 1 for i, c in enumerate(ALPHABET)}
@@ -84,12 +87,15 @@ def fit(samples: DataFrame) -> np.ndarray:
         at = np.nonzero(seen)
         yield pd.DataFrame({"random": at[0], "before": at[1], "after": at[2], "n": seen[at]})
 
-    counts = np.full((2, SIZE, SIZE), 0.5)
+    counts = np.zeros((2, SIZE, SIZE))
     usable = samples.where("value is not null and random in (0, 1)")
     for r in (usable.mapInPandas(count, "random int, before int, after int, n long")
               .groupBy("random", "before", "after").agg(F.sum("n").alias("n")).collect()):
         counts[r.random, r.before, r.after] += r.n
-    likely = np.log(counts / counts.sum(axis=2, keepdims=True))
+    # After a character that was hardly seen, each one is as likely as it is overall.
+    overall = counts.sum(axis=1, keepdims=True) + 0.5
+    overall /= overall.sum(axis=2, keepdims=True)
+    likely = np.log((counts + PRIOR * overall) / (counts.sum(axis=2, keepdims=True) + PRIOR))
     return likely[1] - likely[0]
 
 
