@@ -32,7 +32,7 @@ from ledgerlens.llm.corpus import in_slices, read_table
 from ledgerlens.llm.repeats import ODD, WordHashes, groups, mix, tokens
 
 #: Documents of a block, and children of a tree's node.
-BLOCK_ROWS, FANOUT = 128, 8
+BLOCK_ROWS, FANOUT = 384, 8
 #: Most ids that are sent to every task to pick documents; more are shuffled.
 MOST_SENT = 1_000_000
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
