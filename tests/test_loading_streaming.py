@@ -99,7 +99,7 @@ def test_streamed_milestones_totals_and_active_users(spark, odd_dir):
     assert rows_of_spark(milestones) == rows_of_spark(event_milestones(src.users, src.events))
 
     active = ingest.daily_active_users(spark, events_landing, "pairs_t", _scratch("ck2"), replace=True)
-    expected = (src.events.filter(F.col("user_id").isNotNull())
+    expected = (src.events.filter(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
                 .groupBy(F.col("event_timestamp").cast("date").alias("event_date"), "platform")
                 .agg(F.countDistinct("user_id").alias("active_users")))
     assert rows_of_spark(active) == rows_of_spark(expected)
@@ -137,3 +137,17 @@ def test_upsert_rewrites_only_touched_buckets(spark):
     assert len(folders_before - folders_kept) == 1
     assert out.count() == table.count() == 200
     assert out.filter("transaction_id = 't7'").first().timestamp == dt.datetime(2024, 1, 2)
+
+
+def test_tables_survive_a_new_catalog(spark):
+    """Dropping a table's entry keeps its files, as a session with another catalog would find them."""
+    from ledgerlens.sources import sinks
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, part string")
+    sinks.replace_table(rows, "rebuilt_model", bucket_by="k", buckets=2)
+    sinks.start_state(rows, "kept_state", "part")
+    sinks.append_rows(rows.where("k = 1"), "kept_state")
+    for table in ("rebuilt_model", "kept_state"):
+        spark.sql(f"DROP TABLE {table}")
+    assert sinks.replace_table(rows, "rebuilt_model", bucket_by="k", buckets=2).count() == 2
+    assert sinks.has_state(spark, "kept_state")
+    assert sorted(r.k for r in spark.table("kept_state").collect()) == [1, 1, 2]

@@ -113,3 +113,18 @@ def test_user_lifetime_by_cohort_laws(spark, source):
 def test_timeline_anomalies_reasons(spark, source):
     df = jobs.timeline_anomalies(spark, source)
     assert df.filter("reason is null or reason not in ('before_signup', 'after_calendar')").count() == 0
+
+
+def test_payback_of_large_cohorts_is_exact(spark, monkeypatch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from ledgerlens.plans import marketing
+    month = dt.date(2024, 1, 1)
+    ltv = spark.createDataFrame([("organic", month, *[Decimal(10**12)] * 3)], (
+        "acquisition_channel string, signup_date date, ltv_30d decimal(18,2), ltv_90d decimal(18,2), ltv_total decimal(18,2)"))
+    spend = spark.createDataFrame([("organic", month, 10**7, 10**7, Decimal(3 * 10**12))], (
+        "channel string, month date, signups long, activations long, spend decimal(28,2)"))
+    monkeypatch.setattr(marketing, "_monthly_acquisition", lambda attribution: attribution)
+    row = marketing.payback_recovery(ltv, spend).first()
+    assert row.payback_ratio == Decimal("3333333.333") and row.roi_tier == "High ROI"
