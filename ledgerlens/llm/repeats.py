@@ -34,6 +34,8 @@ ROUNDS, ONE_IN = 3, 3
 #: Characters of text worked on at once.
 GROUP_CHARS = 600_000
 MOST_CACHED_WORDS = 400_000
+#: More than any place in a document.
+ONCE = 1 << 32
 #: A reach that no window holds.
 BEYOND = 1 << 40
 
@@ -184,9 +186,10 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     # Both uses below share one shuffle of the texts.
     beside = texts.repartition(parts, "row").join(unique.hint("shuffle_hash"), "row", "left")
 
-    single = (windows(beside).groupBy("window")
-              .agg(F.count("*").alias("n"), F.min("row").alias("row"), F.min("at").alias("at")).where("n = 1")
-              .groupBy("row").agg(F.collect_list("at").alias("single")))
+    # One number holds the count and, for a window that occurs once, its place; null means very many.
+    place = F.try_sum(F.col("at") + F.lit(ONCE)).alias("place")
+    single = (windows(beside).groupBy("window").agg(F.min("row").alias("row"), place).where(F.col("place") < 2 * ONCE)
+              .groupBy("row").agg(F.collect_list((F.col("place") - ONCE).cast("int")).alias("single")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
