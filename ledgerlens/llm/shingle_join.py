@@ -99,12 +99,21 @@ def small_or_shuffled(ids: DataFrame) -> DataFrame:
 
 
 def group_sets(sketches: DataFrame, partners: DataFrame, percent: int) -> DataFrame:
-    """``node`` (a set) and ``component`` (its group) of sets that share one of the first shingles."""
-    must_share = F.size("first") - F.floor(F.col("n") / 10)  # of so many, partners share at least one
+    """``node`` (a set) and ``component`` (its group) of sets that share one of their telling shingles.
+
+    Of the first shingles, partners share so many that all but that number less one suffice, in
+    whatever order.  The rarest are taken, so that passages which many texts hold join few groups.
+    """
     first = (sketches.join(small_or_shuffled(partners), ["set", "doc_id"])
-             .select("set", F.explode(F.slice("first", F.lit(1), must_share.cast("int"))).alias("shingle"))).checkpoint()
-    centres = first.groupBy("shingle").agg(F.min("set").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
-    return components(first.join(centres, "shingle").select(F.col("set").alias("a"), F.col("centre").alias("b")))
+             .select("set", (F.size("first") - F.floor(least_overlap(F.col("n"), percent) / 10)).cast("int").alias("enough"),
+                     F.size("first").alias("n_first"), F.explode("first").alias("shingle"))).checkpoint()
+    shared = first.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    ranked = (first.join(shared, "shingle").groupBy("set", "enough", "n_first")
+              .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common")))
+    left = F.col("enough") - (F.col("n_first") - F.size("common"))  # those that occur once come first
+    telling = ranked.select("set", F.explode(F.slice("common", F.lit(1), F.greatest(left, F.lit(0)))["shingle"]).alias("shingle")).checkpoint()
+    centres = telling.groupBy("shingle").agg(F.min("set").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
+    return components(telling.join(centres, "shingle").select(F.col("set").alias("a"), F.col("centre").alias("b")))
 
 
 class Tree:
