@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import analytics, data_checks, engagement, finance, loading, marketing, modeling, staging
+from ledgerlens.plans import analytics, conforming, data_checks, engagement, finance, fraud, loading, marketing, modeling, staging
 from ledgerlens.plans.warehouse import USER_BUCKETED, Warehouse, build_warehouse as _build, quality_report
-from ledgerlens.sources.readers import load_sources
+from ledgerlens.sources.readers import load_sources, read_rates
 from ledgerlens.functions import to_day
 from ledgerlens.operators.relational import unified_events
 from ledgerlens.sources.sinks import materialize_table, materialize_view
@@ -142,7 +142,8 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality_report(spark, warehouse(spark, source_dir))
+    """Store the models that the tests look at, then test the stored tables."""
+    return quality_report(spark, Warehouse(spark, load_sources(spark, source_dir), store=True))
 
 
 # -- source checks and clean-up --------------------------------------------------------
@@ -379,3 +380,23 @@ def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def power_user_share(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, source_dir)
     return modeling.power_user_share(wh.stg_users, wh.stg_txns)
+
+
+# -- conformed sources -----------------------------------------------------------------
+def conform_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the four sources with repaired spellings (``conformed_<source>``); returns the changes."""
+    sources = load_sources(spark, source_dir)
+    for name, df in conforming.conform_sources(sources).as_dict().items():
+        materialize_table(df, f"conformed_{name}")
+    return conforming.spelling_changes(sources)
+
+
+def convert_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    txns = load_sources(spark, source_dir).transactions
+    return materialize_table(conforming.convert_transactions(txns, read_rates(spark, source_dir)), "transactions_ngn")
+
+
+def fraud_modeling_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    latest = data_checks.dedupe_transactions(src.transactions).drop("copies")
+    return materialize_table(fraud.fraud_modeling_dataset(src.users, src.events, latest), "fraud_modeling_dataset")

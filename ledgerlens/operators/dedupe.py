@@ -1,7 +1,6 @@
 """Removing re-delivered rows.
 
-Both operators run as one hash aggregation keyed by the row id: map-side partial
-aggregation collapses copies inside each input partition before the shuffle, so a key
+Both operators combine copies inside each input partition before the shuffle, so a key
 repeated millions of times costs one shuffled row per partition, not millions.
 """
 
@@ -11,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def dedupe_exact(df: DataFrame, key: str) -> DataFrame:
-    """One row per distinct ``key`` when copies are equal in every column."""
-    return df.dropDuplicates([key])
+def dedupe_exact(df: DataFrame) -> DataFrame:
+    """One row of each group of copies, which are equal in every column (a hash aggregation)."""
+    return df.distinct()
 
 
 def latest_version(df: DataFrame, key: str, order: list[str], count_as: str | None = None) -> DataFrame:

@@ -52,8 +52,11 @@ def count_duplicate_keys(df: DataFrame, col: str) -> DataFrame:
 
 
 def count_orphans(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
-    """One row, ``failures``: child rows whose non-NULL key has no parent."""
-    return check_relationship(child, col, parent, key).agg(F.count(F.lit(1)).alias("failures"))
+    """One row, ``failures``: child rows whose non-NULL key has no parent.
+
+    Rows are counted per key before the join, so a busy key is one row there."""
+    per_key = child.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
+    return check_relationship(per_key, col, parent, key).agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("failures"))
 
 
 def count_nulls(df: DataFrame, cols: Sequence[str]) -> DataFrame:

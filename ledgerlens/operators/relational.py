@@ -99,26 +99,39 @@ def gap_fill_join(spine: DataFrame, key: str, *aggs: tuple[DataFrame, str]) -> D
     return out
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], out: str, partitions: int | None = None) -> DataFrame:
-    """SQL ``rank()`` over the whole frame (ties share the smallest rank), without moving
-    every row into one task.
-
-    Rows are range-partitioned on the ordering, so equal keys always share a partition and
-    partitions follow each other in order.  Each partition ranks its own rows; the row counts
-    of the partitions before it (one small number per partition) give its offset.  The
-    partitioned frame is checkpointed first so both uses see the same partitioning.
+def value_ranks(df: DataFrame, value: str, partitions: int | None = None) -> DataFrame:
+    """Each distinct ``value`` with its number of rows ``n`` and its SQL ``rank()`` over the whole
+    frame in ascending order (ties share the smallest rank, NULL comes first).
+
+    Rows are counted per value first, so a value that most rows share is one row here.  The
+    distinct values are range-partitioned; each partition adds up its own counts, and the totals
+    of the partitions before it (one small number per partition) give its offset.  The counts
+    are checkpointed so that both uses see the same partitioning.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [c for c in order]
-    ranged = (df.repartitionByRange(n, *keys).withColumn("__pid", F.spark_partition_id())
-              .checkpoint())
-    local = ranged.withColumn("__local", F.rank().over(Window.partitionBy("__pid").orderBy(*keys)))
-    offsets = (ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-               .withColumn("__offset", F.coalesce(F.sum("__n").over(
-                   Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    return (local.join(F.broadcast(offsets.select("__pid", "__offset")), "__pid")
-            .withColumn(out, (F.col("__offset") + F.col("__local")).cast("long"))
-            .drop("__pid", "__local", "__offset"))
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = (df.groupBy(value).agg(F.count(F.lit(1)).alias("n"))
+               .repartitionByRange(parts, F.asc(value)).withColumn("__pid", F.spark_partition_id()).checkpoint())
+    before = Window.partitionBy("__pid").orderBy(F.asc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (counted.groupBy("__pid").agg(F.sum("n").alias("__n"))
+               .select("__pid", F.coalesce(F.sum("__n").over(
+                   Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset")))
+    return (counted.withColumn("__before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+            .join(F.broadcast(offsets), "__pid")
+            .select(value, "n", (F.col("__offset") + F.col("__before") + 1).alias("rank")))
+
+
+def rank_score(df: DataFrame, value: str, levels: int, total: int) -> Column:
+    """Score from 1 to ``levels`` of a row by its value's rank r: 1 + levels (r - 1) div ``total``.
+
+    A score depends on the value alone and never falls as the value rises, so the least value of
+    each score, ``levels`` numbers at most, is all that scoring the rows needs.
+    """
+    score = F.expr(f"1 + ({levels} * (rank - 1)) div {max(total, 1)}").alias("score")
+    bounds = value_ranks(df, value).select(value, score).groupBy("score").agg(F.min(value).alias("least")).collect()
+    out = F.lit(1)
+    for r in sorted(bounds, key=lambda r: r.score):
+        out = F.when(F.col(value) >= F.lit(r.least), F.lit(int(r.score))).otherwise(out)
+    return out.cast("int")
 
 
 def group_percentile(counted: DataFrame, keys: Sequence[str], value: str, weight: str, q: float,

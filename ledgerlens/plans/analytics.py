@@ -28,7 +28,7 @@ from ledgerlens.functions import (
     to_day,
     truncate_period,
 )
-from ledgerlens.operators.relational import global_rank, group_percentile
+from ledgerlens.operators.relational import group_percentile, rank_score
 from ledgerlens.plans.finance import user_day_fees
 from ledgerlens.sources.calendar import day_spine
 
@@ -536,26 +536,19 @@ def rfm_segments(user_txns: DataFrame, as_of: str = "2024-12-31") -> DataFrame:
     """Recency, frequency and monetary scores (1-5) of every paying user.
 
     A score is 1 + floor(5 (r - 1) / n), r being the user's rank from the worst value (ties
-    share the smallest rank).  Ranks are computed over the whole population with a
-    range-partitioned ranking, so no single task holds all users.
+    share the smallest rank).  Only distinct values are ranked, so users who share one are never
+    gathered, and every user is scored in place.
     """
     paying = (user_txns.filter((F.col("total_txn_count") > 0) & F.col("last_transaction_ts").isNotNull())
               .select("user_id",
                       F.datediff(F.lit(_d(as_of)), to_day("last_transaction_ts")).alias("recency_days"),
-                      F.col("total_txn_count").alias("frequency"), F.col("gmv").alias("monetary")))
-    ranked = global_rank(paying, [F.desc("recency_days")], "r_rank")
-    ranked = global_rank(ranked, [F.asc("frequency")], "f_rank")
-    ranked = global_rank(ranked, [F.asc("monetary")], "m_rank")
+                      F.col("total_txn_count").cast("long").alias("frequency"), F.col("gmv").cast(MONEY).alias("monetary"))
+              .withColumn("freshness", -F.col("recency_days")).checkpoint())
     n = paying.count()
-
-    def score(c):
-        # Integer arithmetic: 5 (r - 1) div n, exact for any population size.
-        return (F.lit(1) + F.expr(f"(5 * ({c} - 1)) div {max(n, 1)}")).cast("int")
-
-    return ranked.select("user_id", F.col("recency_days").cast("int"), F.col("frequency").cast("long"),
-                    F.col("monetary").cast(MONEY), score("r_rank").alias("r_score"),
-                    score("f_rank").alias("f_score"), score("m_rank").alias("m_score")
-                    ).withColumn("rfm_code", F.concat_ws("", "r_score", "f_score", "m_score"))
+    scores = {out: rank_score(paying, value, 5, n)
+              for out, value in (("r_score", "freshness"), ("f_score", "frequency"), ("m_score", "monetary"))}
+    return (paying.withColumns(scores).drop("freshness")
+            .withColumn("rfm_code", F.concat_ws("", "r_score", "f_score", "m_score")))
 
 
 # -- approximate counts ---------------------------------------------------------------

@@ -64,23 +64,17 @@ def find_duplicate_keys(sources: Sources) -> DataFrame:
     """Key values held by more than one row, with how many distinct versions they carry
     (1 means pure re-deliveries).
 
-    Keys are counted first (a narrow, partially aggregated shuffle); only the rows of repeated
-    keys then take part in the distinct count of whole rows, so the wide shuffle touches the
-    duplicates alone rather than the whole table.
+    Equal rows are counted first, then the versions of each key: one scan per table, in which
+    tasks combine copies before they shuffle.
     """
     parts = []
     for name, df in sources.as_dict().items():
         key = ROW_IDS[name]
-        keyed = df.filter(F.col(key).isNotNull())
-        repeated = (keyed.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
-                    .filter(F.col("occurrences") > 1))
-        whole = F.struct(*[F.col(c) for c in df.columns])
-        versions = (keyed.join(repeated.select(key), key, "left_semi")
-                    .groupBy(key).agg(F.count_distinct(whole).alias("versions")))
-        parts.append(repeated.join(versions, key)
-                     .select(F.lit(name).alias("table_name"),
-                             F.col(key).cast("string").alias("key_value"),
-                             "occurrences", "versions"))
+        versions = df.filter(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+        parts.append(versions.groupBy(F.col(key).cast("string").alias("key_value"))
+                     .agg(F.sum("__n").alias("occurrences"), F.count(F.lit(1)).alias("versions"))
+                     .filter(F.col("occurrences") > 1)
+                     .select(F.lit(name).alias("table_name"), "key_value", "occurrences", "versions"))
     return _union(parts)
 
 
@@ -131,7 +125,7 @@ def screen_transactions(sources: Sources) -> DataFrame:
 
 def dedupe_events(events: DataFrame) -> DataFrame:
     """One row per event id; copies are equal in every column so any copy will do."""
-    return dedupe_exact(events, "event_id")
+    return dedupe_exact(events)
 
 
 def dedupe_transactions(txns: DataFrame) -> DataFrame:

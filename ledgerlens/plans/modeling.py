@@ -107,7 +107,7 @@ def activation_features(users: DataFrame, events: DataFrame, hours: int = 48,
 def activation_propensity(users: DataFrame, events: DataFrame, train_before: str = "2024-10-01",
                           holdout_end: str = "2024-12-16") -> Scored:
     """Chance that a new user activates within 14 days, from their first 48 hours."""
-    feats = activation_features(users, events)
+    feats = activation_features(users, events).checkpoint()  # for the fit, the check and the scores
     numeric = [c for c in feats.columns if c.startswith(("n_", "p_"))] + [
         "hours_to_kyc", "hours_to_kyc_done", "signup_hour", "signup_dow"]
     # Behaviour in the first hours carries the signal; country and channel one-hots only
@@ -156,7 +156,7 @@ def ltv_90d_prediction(users: DataFrame, events: DataFrame, stg_txns: DataFrame,
     """Predicted 90-day fee LTV from the first 30 days, with held-out mean absolute error
     beside the per-channel mean baseline."""
     feats = early_value_features(users, events, stg_txns).join(
-        ltv.select("user_id", F.col("ltv_90d").cast("double").alias("target")), "user_id", "left")
+        ltv.select("user_id", F.col("ltv_90d").cast("double").alias("target")), "user_id", "left").checkpoint()
     numeric = ["fees_early", "gmv_early", "txns_early", "txn_days_early", "last_txn_off",
                "events_early", "activated_early"]
     cat_stages, cat_cols = _categorical_stages(["channel_c"])
@@ -229,8 +229,9 @@ def churn_risk_scores(activity: DataFrame, users: DataFrame, as_of: str = "2024-
     after it.  The model learns from the snapshot one window earlier, whose outcome is
     known, and is checked against the outcome observed after ``as_of``."""
     day = dt.date.fromisoformat(as_of)
-    train = _snapshot(activity, users, day - dt.timedelta(days=window), window)
-    now = _snapshot(activity, users, day, window)
+    activity = activity.checkpoint()  # both snapshots read it
+    train = _snapshot(activity, users, day - dt.timedelta(days=window), window).checkpoint()
+    now = _snapshot(activity, users, day, window).checkpoint()
     cols = ["active_days_30", "active_days_7", "events_30", "days_since_active", "tenure_days"]
     pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"),
                             LogisticRegression(featuresCol="features", labelCol="label", maxIter=100)])

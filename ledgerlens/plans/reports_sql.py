@@ -527,3 +527,59 @@ SELECT c.month, coalesce(h.n, 0) AS active_users, coalesce(h.fresh, 0) AS new_us
        coalesce(h.n - h.fresh - h.kept, 0) AS resurrected_users, coalesce(b.n, 0) - coalesce(h.kept, 0) AS churned_users
 FROM c LEFT JOIN here h ON h.month = c.month LEFT JOIN here b ON b.month = c.month - INTERVAL 1 MONTH
 """
+
+CONFORM_SOURCES = """
+WITH accepted(kind, value) AS (VALUES
+  ('country', 'NG'), ('country', 'GH'), ('country', 'KE'), ('country', 'ZA'), ('country', 'UK'), ('country', 'PT'),
+  ('country', 'PL'), ('channel', 'organic'), ('channel', 'referral'), ('channel', 'google_ads'),
+  ('channel', 'instagram_ads'), ('channel', 'partnerships'), ('channel', 'tiktok_ads'), ('platform', 'android'),
+  ('platform', 'ios'), ('platform', 'web'), ('device_type', 'mobile'), ('device_type', 'desktop'), ('type', 'deposit'),
+  ('type', 'withdrawal'), ('type', 'transfer'), ('type', 'merchant_payment'), ('currency', 'NGN'), ('currency', 'USD'),
+  ('currency', 'GBP'), ('currency', 'EUR')),
+stored AS (
+  SELECT 'app_users' AS table_name, 'country' AS column_name, 'country' AS kind, country AS old_value FROM app_users
+  UNION ALL SELECT 'app_users', 'acquisition_channel', 'channel', acquisition_channel FROM app_users
+  UNION ALL SELECT 'app_events', 'platform', 'platform', platform FROM app_events
+  UNION ALL SELECT 'app_events', 'device_type', 'device_type', device_type FROM app_events
+  UNION ALL SELECT 'wallet_txns', 'type', 'type', type FROM wallet_txns
+  UNION ALL SELECT 'wallet_txns', 'currency', 'currency', currency FROM wallet_txns
+  UNION ALL SELECT 'marketing_spend', 'channel', 'channel', channel FROM marketing_spend)
+SELECT table_name, column_name, old_value, value AS new_value, CAST(count(*) AS BIGINT) AS row_count
+FROM stored JOIN accepted ON stored.kind = accepted.kind AND lower(trim(old_value, ' ')) = lower(value)
+WHERE old_value <> value GROUP BY ALL
+"""
+
+CONVERT_TRANSACTIONS = """
+WITH issued AS (
+  SELECT upper(trim(currency, ' ')) AS currency, rate_date, CAST(ngn_per_unit AS DECIMAL(18,4)) AS rate
+  FROM fx_rates QUALIFY row_number() OVER (PARTITION BY upper(trim(currency, ' ')), rate_date ORDER BY rate_id DESC) = 1)
+SELECT t.transaction_id, t.user_id, t."timestamp", t.type, t.currency, r.rate_date, r.rate,
+       CAST(round(CAST(t.amount AS DECIMAL(18,2)) * r.rate, 2) AS DECIMAL(18,2)) AS amount_ngn,
+       CAST(round(CAST(t.fee AS DECIMAL(18,2)) * r.rate, 2) AS DECIMAL(18,2)) AS fee_ngn
+FROM wallet_txns t ASOF LEFT JOIN issued r
+  ON upper(trim(t.currency, ' ')) = r.currency AND CAST(t."timestamp" AS DATE) >= r.rate_date
+"""
+
+FRAUD_MODELING_DATASET = f"""
+WITH latest AS ({DEDUPE_TRANSACTIONS}),
+t AS (SELECT transaction_id, user_id, "timestamp", CAST(amount AS DECIMAL(18,2)) AS amount, currency, type
+      FROM latest WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL),
+e AS (SELECT DISTINCT event_id, user_id, event_timestamp FROM app_events),
+w AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY user_id ORDER BY "timestamp"
+              RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS previous,
+         count(*) OVER (PARTITION BY user_id ORDER BY "timestamp"
+              RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS txn_count_24h,
+         count(*) OVER same AS same_currency_count, sum(abs(amount)) OVER same AS total, count(amount) OVER same AS n
+  FROM t WINDOW same AS (PARTITION BY user_id, currency ORDER BY "timestamp"
+              RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)),
+near AS (SELECT t.transaction_id, count(DISTINCT e.event_id) AS n FROM t JOIN e ON t.user_id = e.user_id
+           AND e.event_timestamp < t."timestamp" AND e.event_timestamp >= t."timestamp" - INTERVAL 24 HOURS GROUP BY 1)
+SELECT w.transaction_id, w.user_id, w."timestamp", w.amount, w.currency, w.type,
+       CAST((epoch_us(w."timestamp") - epoch_us(u.signup_date)) // 1000000 AS BIGINT) AS secs_since_signup,
+       CAST((epoch_us(w."timestamp") - epoch_us(previous)) // 1000000 AS BIGINT) AS secs_since_previous,
+       CAST(txn_count_24h AS BIGINT) AS txn_count_24h, CAST(same_currency_count AS BIGINT) AS same_currency_count,
+       CASE WHEN total > 0 THEN CAST(abs(w.amount) AS DOUBLE) / (CAST(total AS DOUBLE) / w.n) END AS amount_ratio,
+       CAST(coalesce(near.n, 0) AS BIGINT) AS app_events_24h
+FROM w LEFT JOIN app_users u ON w.user_id = u.user_id LEFT JOIN near ON w.transaction_id = near.transaction_id
+"""

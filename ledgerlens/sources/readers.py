@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ledgerlens.sources.schemas import SOURCES, SPEND_CSV
+from ledgerlens.sources.schemas import FX_RATES, SOURCES, SPEND_CSV
 
 
 class SchemaMismatch(ValueError):
@@ -45,14 +45,21 @@ def read_source(spark: SparkSession, name: str, location: str, fmt: str = "parqu
     """Scan one of the four named sources from ``location`` and validate it.
 
     ``location`` is a folder holding ``<name>.parquet``, or a catalog database when
-    ``fmt`` is ``"table"``.
+    ``fmt`` is ``"table"``.  Spend may also carry exact amounts, as the load of its CSV export
+    stores them.
     """
-    declared = SOURCES[name]
     if fmt == "table":
         df = spark.table(f"{location}.{name}" if location else name)
     else:
         df = spark.read.format(fmt).load(source_path(location, name, fmt))
-    return validate_schema(df, declared, name)
+    exact_spend = name == "marketing_spend" and SPEND_CSV["amount_spent"].dataType in [
+        f.dataType for f in df.schema if f.name == "amount_spent"]
+    return validate_schema(df, SPEND_CSV if exact_spend else SOURCES[name], name)
+
+
+def read_rates(spark: SparkSession, location: str) -> DataFrame:
+    """Exchange rates into the reporting currency from a folder holding ``fx_rates.parquet``."""
+    return validate_schema(spark.read.parquet(source_path(location, "fx_rates")), FX_RATES, "fx_rates")
 
 
 def read_jdbc_source(spark: SparkSession, name: str, url: str, table: str | None = None,

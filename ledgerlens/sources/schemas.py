@@ -57,7 +57,17 @@ SPEND_CSV = T.StructType([
     T.StructField("amount_spent", T.DecimalType(18, 2)),
 ])
 
+# Units of the reporting currency for one unit of another, per day on which a rate was issued.
+FX_RATES = T.StructType([
+    T.StructField("rate_id", T.LongType()),
+    T.StructField("rate_date", T.DateType()),
+    T.StructField("currency", T.StringType()),
+    T.StructField("ngn_per_unit", T.DoubleType()),
+])
+
 # Accepted values of the enumerated columns.
+COUNTRIES = ("NG", "GH", "KE", "ZA", "UK", "PT", "PL")
+CURRENCIES = ("NGN", "USD", "GBP", "EUR")
 CHANNELS = ("organic", "referral", "google_ads", "instagram_ads", "partnerships", "tiktok_ads")
 PLATFORMS = ("android", "ios", "web")
 DEVICES = ("mobile", "desktop")

@@ -11,14 +11,15 @@ from decimal import Decimal
 import duckdb
 from pyspark.sql import DataFrame
 
-SOURCE_TABLES = ("app_users", "app_events", "wallet_txns", "marketing_spend")
+SOURCE_TABLES = ("app_users", "app_events", "wallet_txns", "marketing_spend", "fx_rates")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in SOURCE_TABLES:
         path = os.path.join(source_dir, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

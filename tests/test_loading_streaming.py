@@ -151,3 +151,12 @@ def test_tables_survive_a_new_catalog(spark):
     assert sinks.replace_table(rows, "rebuilt_model", bucket_by="k", buckets=2).count() == 2
     assert sinks.has_state(spark, "kept_state")
     assert sorted(r.k for r in spark.table("kept_state").collect()) == [1, 1, 2]
+
+
+def test_catalog_read_after_spend_load(spark, odd_dir):
+    """The loaded table holds exact amounts, which the warehouse reads like the raw ones."""
+    path = os.path.join(_scratch("csv"), "spend")
+    load_sources(spark, odd_dir).spend.write.option("header", True).csv(path)
+    loading.load_raw_sources(spark, odd_dir)
+    stored = loading.load_spend_export(spark, path)
+    assert load_sources(spark, "", "table").spend.count() == stored.count() > 0

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions import round_ratio
 from ledgerlens.operators.dedupe import latest_version
-from ledgerlens.operators.relational import global_rank, group_percentile
+from ledgerlens.operators.relational import group_percentile, value_ranks
 from ledgerlens.plans.staging import apply_fees
 from ledgerlens.sources.calendar import day_spine, month_spine
 from ledgerlens.sources.readers import SchemaMismatch, load_csv, read_source
@@ -29,11 +29,12 @@ def test_round_ratio_ties_are_exact(spark):
     assert got2[:3] == [D("0.13"), D("-0.13"), D("0.04")]
 
 
-def test_global_rank_matches_brute_force(spark):
+def test_value_ranks_match_brute_force(spark):
     rnd = random.Random(3)
     values = [(f"k{i}", rnd.randint(0, 40) if i % 17 else None) for i in range(500)]
     df = spark.createDataFrame(values, "k string, v int")
-    got = {r.k: r.r for r in global_rank(df, [F.asc("v")], "r", partitions=7).collect()}
+    ranks = {r.v: r["rank"] for r in value_ranks(df, "v", partitions=7).collect()}
+    got = {k: ranks[v] for k, v in values}
     ordered = sorted(values, key=lambda kv: (kv[1] is not None, kv[1] if kv[1] is not None else 0))
     for k, v in values:
         expected = 1 + sum(1 for _, w in ordered if (w is None and v is not None) or
@@ -122,3 +123,13 @@ def test_group_percentile_matches_brute_force(spark, q):
         lo, hi = int(pos // 1), int(-(-pos // 1))
         expected = vals[lo] + (pos - lo) * (vals[hi] - vals[lo])
         assert got[g] == pytest.approx(expected)
+
+
+def test_repaired_sources_need_no_repair(spark, odd_dir):
+    from ledgerlens.plans.conforming import conform_sources, spelling_changes
+    from ledgerlens.sources.readers import load_sources
+    sources = load_sources(spark, odd_dir)
+    repaired = conform_sources(sources)
+    assert spelling_changes(sources).count() > 0
+    assert spelling_changes(repaired).count() == 0
+    assert repaired.transactions.count() == sources.transactions.count()

@@ -47,6 +47,9 @@ EXACT = {
     "user_lifetime_by_cohort": sql.USER_LIFETIME_BY_COHORT,
     "signup_forecast": sql.SIGNUP_FORECAST,
     "weekly_kpis": sql.WEEKLY_KPIS,
+    "conform_sources": sql.CONFORM_SOURCES,
+    "convert_transactions": sql.CONVERT_TRANSACTIONS,
+    "fraud_modeling_dataset": sql.FRAUD_MODELING_DATASET,
 }
 
 

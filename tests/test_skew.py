@@ -55,6 +55,7 @@ def skewed_dir(spark):
     ("timeline_anomalies", None), ("dedupe_transactions", reports_sql.DEDUPE_TRANSACTIONS),
     ("find_duplicate_keys", reports_sql.FIND_DUPLICATE_KEYS), ("active_users_wau_mau", reports_sql.ACTIVE_USERS_WAU_MAU),
     ("funnel_step_durations", reports_sql.FUNNEL_STEP_DURATIONS), ("rfm_segments", reports_sql.RFM_SEGMENTS),
+    ("fraud_modeling_dataset", reports_sql.FRAUD_MODELING_DATASET),
 ])
 def test_hot_account(spark, skewed_dir, name, sql):
     df = getattr(jobs, name)(spark, skewed_dir)
