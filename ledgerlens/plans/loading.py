@@ -11,6 +11,7 @@ lineage and lets the overwrite read stable files.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from ledgerlens.functions import MONEY, round_ratio, round_to
 from ledgerlens.operators.dedupe import latest_version
 from ledgerlens.sources.readers import load_csv, read_source
 from ledgerlens.sources.schemas import SOURCES, SPEND_CSV, TXN_TYPES
-from ledgerlens.sources.sinks import has_state, replace_table, start_state
+from ledgerlens.sources.sinks import append_rows, has_state, replace_table, start_state
 
 BUCKETS = 64
 BUCKET = "key_bucket"
@@ -88,91 +89,92 @@ def upsert_latest(spark: SparkSession, table: str, batch: DataFrame, key: str,
 
 
 # -- incremental per-user transaction aggregates --------------------------------------
-# The state is kept in numbered versions (``<state>_v<n>``) and the batch log records which
-# version each applied batch produced.  Applying a batch writes the next version in full and
-# then appends one log row; the append is the commit.  A run that dies before the append
-# leaves an unreferenced version that the retry simply rewrites, so a batch is counted exactly
-# once even though sums are not idempotent.
+# The state table only grows: each batch appends its per-user partial aggregates under a part name
+# of its own, and one row in the batch log then commits that part.  A run that dies before leaves
+# rows that no log row names and nobody reads, so a batch is counted exactly once.  Reading adds up
+# the committed parts; folding them into a single part now and then keeps that cheap.
+STATE_COUNTS = ["n", "amount_n", *[f"{t}_txn_count" for t in TXN_TYPES]]
+STATE_SUMS = ["amount_sum", "fee_sum"]
+STATE_COLUMNS = ["user_id", *STATE_COUNTS, *STATE_SUMS, "first_transaction_ts", "last_transaction_ts"]
 
 
 def _batch_partials(batch: DataFrame) -> DataFrame:
     """Mergeable per-user partial aggregates of one batch of raw transactions."""
     return (batch.filter(F.col("user_id").isNotNull())
             .groupBy("user_id")
-            .agg(F.count(F.lit(1)).alias("n"),
+            .agg(F.count(F.lit(1)).alias("n"), F.count("amount").alias("amount_n"),
+                 *[F.count_if(F.col("type") == t).alias(f"{t}_txn_count") for t in TXN_TYPES],
                  F.sum(F.col("amount").cast(MONEY)).alias("amount_sum"),
-                 F.count("amount").alias("amount_n"),
                  F.sum(F.col("fee").cast(MONEY)).alias("fee_sum"),
-                 *[F.count_if(F.col("type") == t).alias(f"{t}_txn_count") for t in TXN_TYPES],
                  F.min("timestamp").alias("first_transaction_ts"),
                  F.max("timestamp").alias("last_transaction_ts")))
 
 
-def _version_table(state_table: str, version: int) -> str:
-    return f"{state_table}_v{version}"
+def _as_part(rows: DataFrame, part: str, known: bool) -> DataFrame:
+    """Rows in the layout of the state table; ``known`` marks rows that come from the user list."""
+    return rows.select(*STATE_COLUMNS, F.lit(known).alias("known"), F.lit(part).alias("part"))
 
 
-def current_state_version(spark: SparkSession, log_table: str) -> int:
-    has_state(spark, log_table)
-    spark.catalog.refreshTable(log_table)
-    return spark.table(log_table).agg(F.max("version")).first()[0]
+def _log_row(spark: SparkSession, batch_id: str | None, part: str, step: int, whole: bool) -> DataFrame:
+    """``whole``: the part replaces all parts of earlier steps."""
+    return spark.createDataFrame([(batch_id, part, step, whole)], "batch_id string, part string, step int, whole boolean")
 
 
-def current_user_txn_state(spark: SparkSession, state_table: str, log_table: str) -> DataFrame:
-    """The committed state: the version produced by the last logged batch."""
-    table = _version_table(state_table, current_state_version(spark, log_table))
+def _read_state(spark: SparkSession, table: str) -> DataFrame:
     has_state(spark, table)
+    spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
-def start_user_txn_state(spark: SparkSession, users: DataFrame, state_table: str,
-                         log_table: str) -> DataFrame:
-    """Create version 0 of the stored state (every user at zero) and the batch log."""
-    zero = users.select("user_id").filter(F.col("user_id").isNotNull()).distinct().select(
-        "user_id", F.lit(0).cast("long").alias("n"), F.lit(None).cast("decimal(28,2)").alias("amount_sum"),
-        F.lit(0).cast("long").alias("amount_n"), F.lit(None).cast("decimal(28,2)").alias("fee_sum"),
-        *[F.lit(0).cast("long").alias(f"{t}_txn_count") for t in TXN_TYPES],
-        F.lit(None).cast("timestamp_ntz").alias("first_transaction_ts"),
-        F.lit(None).cast("timestamp_ntz").alias("last_transaction_ts"))
-    start_state(zero, _version_table(state_table, 0))
-    start_state(spark.createDataFrame([("", 0)], "batch_id string, version int"), log_table)
-    return spark.table(_version_table(state_table, 0))
+def start_user_txn_state(spark: SparkSession, users: DataFrame, state_table: str, log_table: str) -> None:
+    """Create the stored state, every user at zero, and the batch log."""
+    zero = (users.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
+            .withColumns({c: F.lit(0).cast("long") for c in STATE_COUNTS})
+            .withColumns({c: F.lit(None).cast("decimal(28,2)") for c in STATE_SUMS})
+            .withColumns({c: F.lit(None).cast("timestamp_ntz") for c in ("first_transaction_ts", "last_transaction_ts")}))
+    start_state(_as_part(zero, "start", known=True), state_table)
+    start_state(_log_row(spark, None, "start", 0, whole=True), log_table)
+
+
+def current_user_txn_state(spark: SparkSession, state_table: str, log_table: str) -> DataFrame:
+    """The committed parts added up, one row for each known user."""
+    log = _read_state(spark, log_table)
+    since = log.filter("whole").agg(F.max("step")).first()[0]
+    parts = log.filter(F.col("step") >= since).select("part")
+    return (_read_state(spark, state_table).join(parts, "part").groupBy("user_id")
+            .agg(*[F.sum(c).alias(c) for c in STATE_COUNTS],
+                 *[F.sum(c).cast("decimal(28,2)").alias(c) for c in STATE_SUMS],
+                 F.min("first_transaction_ts").alias("first_transaction_ts"),
+                 F.max("last_transaction_ts").alias("last_transaction_ts"), F.max("known").alias("known"))
+            .filter("known").drop("known"))
+
+
+def _commit(spark: SparkSession, rows: DataFrame, batch_id: str | None, state_table: str, log_table: str, whole: bool) -> None:
+    part = uuid.uuid4().hex
+    append_rows(_as_part(rows, part, known=whole), state_table)
+    step = _read_state(spark, log_table).agg(F.max("step")).first()[0] + 1
+    append_rows(_log_row(spark, batch_id, part, step, whole), log_table)
 
 
 def apply_txn_batch(spark: SparkSession, batch_id: str, batch: DataFrame, state_table: str,
                     log_table: str) -> bool:
-    """Merge one batch into the per-user state unless the log says it was applied.
+    """Add one batch to the per-user state unless the log says it was applied; batches come one
+    at a time.
 
     Users not in the state (unknown users) are ignored, as in the full rebuild.  Returns whether
     the batch was applied.
     """
-    has_state(spark, log_table)
-    spark.catalog.refreshTable(log_table)
-    if spark.table(log_table).filter(F.col("batch_id") == batch_id).limit(1).count():
+    if not _read_state(spark, log_table).filter(F.col("batch_id") == batch_id).isEmpty():
         return False
-    version = current_state_version(spark, log_table)
-    state = current_user_txn_state(spark, state_table, log_table)
-    parts = _batch_partials(batch)
-    p = parts.select([F.col(c).alias(f"b_{c}") for c in parts.columns])
-    j = state.join(p, state.user_id == p.b_user_id, "left")
-
-    def add(c):
-        return F.coalesce(F.col(c) + F.col(f"b_{c}"), F.col(c), F.col(f"b_{c}"))
-
-    merged = j.select(
-        "user_id",
-        add("n").cast("long").alias("n"), add("amount_sum").cast("decimal(28,2)").alias("amount_sum"),
-        add("amount_n").cast("long").alias("amount_n"), add("fee_sum").cast("decimal(28,2)").alias("fee_sum"),
-        *[add(f"{t}_txn_count").cast("long").alias(f"{t}_txn_count") for t in TXN_TYPES],
-        F.least("first_transaction_ts", "b_first_transaction_ts").alias("first_transaction_ts"),
-        F.greatest("last_transaction_ts", "b_last_transaction_ts").alias("last_transaction_ts"),
-    )
-    start_state(merged, _version_table(state_table, version + 1))
-    spark.createDataFrame([(batch_id, version + 1)], "batch_id string, version int") \
-        .write.mode("append").insertInto(log_table)
+    _commit(spark, _batch_partials(batch), batch_id, state_table, log_table, whole=False)
     return True
 
 
+def fold_user_txn_state(spark: SparkSession, state_table: str, log_table: str) -> None:
+    """Store the state's parts as one, so that reading it adds up fewer rows."""
+    _commit(spark, current_user_txn_state(spark, state_table, log_table), None, state_table, log_table, whole=True)
+
+
 def user_txn_state_view(state: DataFrame) -> DataFrame:
     """The stored state in the columns and rules of the per-user transaction model."""
     return state.select(

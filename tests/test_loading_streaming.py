@@ -61,6 +61,14 @@ def test_incremental_equals_rebuild(spark, odd_dir):
     expected = user_transactions(src.users, stage_transactions(src.transactions))
     assert rows_of_spark(got) == rows_of_spark(expected)
 
+    # Batches and folding only add files, and neither folding nor a repeated batch changes the state.
+    before = set(spark.table("inc_state").inputFiles())
+    loading.fold_user_txn_state(spark, "inc_state", "inc_log")
+    assert not loading.apply_txn_batch(spark, "h2", src.transactions.filter(~half), "inc_state", "inc_log")
+    assert before < set(spark.table("inc_state").inputFiles())
+    got = loading.user_txn_state_view(loading.current_user_txn_state(spark, "inc_state", "inc_log"))
+    assert rows_of_spark(got) == rows_of_spark(expected)
+
 
 def test_event_stream_drops_copies_and_restarts(spark, odd_dir):
     events = load_sources(spark, odd_dir).events
@@ -78,9 +86,9 @@ def test_event_stream_drops_copies_and_restarts(spark, odd_dir):
 def test_incremental_survives_a_run_that_died_before_commit(spark, sf0001):
     src = load_sources(spark, sf0001)
     loading.start_user_txn_state(spark, src.users, "crash_state", "crash_log")
-    # A run that wrote the next version but died before logging it leaves this behind.
-    spark.table("crash_state_v0").withColumn("n", F.lit(999).cast("long")) \
-        .write.mode("overwrite").saveAsTable("crash_state_v1")
+    # A run that stored its rows but died before logging them leaves this behind.
+    spark.table("crash_state").withColumns({"n": F.lit(999).cast("long"), "part": F.lit("lost")}) \
+        .write.mode("append").insertInto("crash_state")
     assert loading.apply_txn_batch(spark, "all", src.transactions, "crash_state", "crash_log")
     got = loading.user_txn_state_view(loading.current_user_txn_state(spark, "crash_state", "crash_log"))
     expected = user_transactions(src.users, stage_transactions(src.transactions))
