@@ -27,9 +27,9 @@ from ledgerlens.llm.corpus import in_slices, read_table
 PATTERN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
-MOST_CACHED_PIECES = 200_000
+MOST_CACHED_PIECES = 100_000
 #: Characters of text, and bytes of trees, worked on at once.
-GROUP_CHARS, GROUP_BYTES = 1_000_000, 1 << 18
+GROUP_CHARS, GROUP_BYTES = 500_000, 1 << 18
 #: More than any token id; also the factor that makes one number of a pair.
 NO_RANK = 1 << 30
 

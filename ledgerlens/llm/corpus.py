@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-#: Bytes of rows that Python functions get at once.
-SLICE_BYTES = 2 * 1024 * 1024
+#: Bytes of rows that Python functions get at once, and most rows that Spark sends them at once.
+SLICE_BYTES, BATCH_ROWS = 2 * 1024 * 1024, 500
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,6 +39,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, max_rows: i
     return docs.select("doc_id", "text").join(drawn, "doc_id")
 
 
+def send_few_rows(spark: SparkSession) -> None:
+    """Let Spark pass texts to Python functions in small batches, as both sides hold a batch in memory.
+
+    This lowers a setting of the session and leaves it so, because plans read it only when they run.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, str(BATCH_ROWS))
+
+
 def in_slices(rows: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
     """Like ``mapInPandas``, but in frames of a few megabytes, so that long texts fit in a task's memory."""
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
@@ -53,4 +63,5 @@ def in_slices(rows: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[
         for frame in run(frames(batches)):
             yield pa.RecordBatch.from_pandas(frame, schema=kinds, preserve_index=False)
 
+    send_few_rows(rows.sparkSession)
     return rows.mapInArrow(convert, schema)

@@ -33,7 +33,7 @@ WINDOW = 35
 ROUNDS, ONE_IN = 3, 3
 #: Characters of text worked on at once.
 GROUP_CHARS = 600_000
-MOST_CACHED_WORDS = 400_000
+MOST_CACHED_WORDS = 150_000
 #: More than any place in a document.
 ONCE = 1 << 32
 #: A reach that no window holds.

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.corpus import in_slices, read_table
+from ledgerlens.llm.corpus import in_slices, read_table, send_few_rows
 
 #: Documents at most whose strings train the models.
 MAX_TRAINING_DOCS = 20_000
@@ -153,6 +153,7 @@ def redact(docs: DataFrame, ratio: np.ndarray, mark: str = "[SECRET]") -> DataFr
         for t in texts:
             yield t.map(clean, na_action="ignore")
 
+    send_few_rows(docs.sparkSession)
     return docs.withColumn("text", F.pandas_udf(run, "string")("text"))
 
 

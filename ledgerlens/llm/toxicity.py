@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.corpus import held_out, in_slices, labelled_sample, read_table
+from ledgerlens.llm.corpus import held_out, in_slices, labelled_sample, read_table, send_few_rows
 
 BITS = 20
 #: Most labelled documents that one fit learns from.
@@ -32,7 +32,7 @@ THRESHOLD = 0.3
 WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of the stems that longer words are also known by.
 STEMS = (5, 7)
-MOST_CACHED_WORDS = 300_000
+MOST_CACHED_WORDS = 100_000
 
 
 class WordHashes(dict):
@@ -143,6 +143,7 @@ def without_toxic(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
         for t in texts:
             yield pd.Series(rate(t) >= THRESHOLD)
 
+    send_few_rows(docs.sparkSession)
     return docs.where(~F.pandas_udf(run, "boolean")("text"))
 
 
