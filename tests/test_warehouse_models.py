@@ -8,6 +8,8 @@ import pytest
 from ledgerlens.jobs import warehouse
 from ledgerlens.plans import engagement, finance, marketing, staging
 from ledgerlens.plans import warehouse_sql as sql
+from ledgerlens.plans.warehouse import BUILD_LEVELS, Warehouse, build_warehouse
+from ledgerlens.sources.readers import load_sources
 from tests.compare import assert_same
 
 MODELS = {
@@ -79,3 +81,20 @@ def test_stored_rebuild_equals_computed_models(spark, source):
     stored = Warehouse(spark, computed.sources, store=True, buckets=5)
     for name in VIEWS + TABLES:
         assert rows_of_spark(stored.model(name)) == rows_of_spark(computed.model(name)), name
+
+
+def test_rebuild_stops_at_a_failing_model(spark, sf0001, monkeypatch):
+    """Models of later groups must not start once one has failed."""
+    started = []
+
+    def model(self, name):
+        started.append(name)
+        if name == "cohorts":
+            raise RuntimeError("failure made up for this test")
+        return spark.range(1)
+
+    monkeypatch.setattr(Warehouse, "model", model)
+    with pytest.raises(RuntimeError, match="made up"):
+        build_warehouse(spark, load_sources(spark, sf0001))
+    assert "cohorts" in started
+    assert set(started) <= {name for group in BUILD_LEVELS[:3] for name in group}
