@@ -2,8 +2,9 @@
 
 A seed looks at ten words in a row but hashes only the seven that its mask marks, so two passages
 share a seed although a word that the mask skips differs; three masks skip different words.  Where
-a document and a benchmark item share a seed, they are laid side by side, and the words around it
-are compared one by one.  They overlap if at least four fifths of those words are equal.
+a document and a benchmark item share a seed, they are laid side by side and compared word by word.
+They overlap if any stretch of ten words or more has at least four fifths of its words equal, however
+little of the item that is and whatever stands before, between or after.
 
 Words are runs of letters and digits, compared in lower case.  Null and empty texts have none.
 Benchmark items of fewer than ten words are too short to tell a copy from chance and match
@@ -20,9 +21,8 @@ from ledgerlens.llm.corpus import read_table
 
 MASKS = ("1110110101", "1101011011", "1011101110")
 SPAN = 10
-#: Words compared on each side of the seeds that two texts share.
-MARGIN = 3
-MIN_EQUAL = 0.8
+#: At least so many of so many words of an overlap are equal.
+EQUAL, OF = 4, 5
 #: Most bytes of benchmark text whose seeds are sent to every task, and most pairs of texts that
 #: share seeds; more are shuffled.
 MOST_SENT_BYTES, MOST_SENT_PAIRS = 8 * 1024 * 1024, 200_000
@@ -41,10 +41,36 @@ def seeds(texts: DataFrame, key: str) -> DataFrame:
     return placed.select(key, "at", F.explode(F.array(*hashes)).alias("seed"))
 
 
+def longest_stretch(same: Column) -> Column:
+    """``n_equal``, ``less_words`` and ``less_start`` (both negative) of the overlap with most equal words.
+
+    ``same`` has the places of equal words in order; an overlap starts and ends with one.  That from
+    the a-th to the b-th has enough of them if OF * a - EQUAL * place of a is at most that of b, plus
+    OF - EQUAL.  So all are sorted by it, once as first and once as last words, and the longest
+    overlap up to a last word starts at the earliest of the first words before it.
+    """
+    def ends(last: int) -> Column:
+        return F.transform(same, lambda place, k: F.struct(
+            (OF * k - EQUAL * place + last * (OF - EQUAL)).alias("order"), F.lit(last).alias("last"), k.alias("k"), place.alias("place")))
+
+    def step(found: Column, end: Column) -> Column:
+        start = F.get(same, found["first"])
+        n_words = end["place"] - start + 1
+        stretch = F.when(n_words >= SPAN, F.struct((end["k"] - found["first"] + 1).alias("n_equal"),
+                                                   (-n_words).alias("less_words"), (-start).alias("less_start")))
+        is_last = end["last"] == 1
+        return F.struct(F.when(is_last, found["first"]).otherwise(F.least(found["first"], end["k"])).alias("first"),
+                        F.when(is_last, F.greatest(found["best"], stretch)).otherwise(found["best"]).alias("best"))
+
+    none = F.lit(None).cast("struct<n_equal: int, less_words: int, less_start: int>")
+    return F.aggregate(F.array_sort(F.concat(ends(0), ends(1))), F.struct(F.size(same).alias("first"), none.alias("best")),
+                       step, lambda found: found["best"])
+
+
 def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``start`` and ``n_words`` (in words of the document) and ``n_equal``.
 
-    One row for each pair of a document and an item: the alignment with most equal words.
+    One row for each pair of a document and an item: the overlap with most equal words.
     """
     size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     sent = F.broadcast if size <= MOST_SENT_BYTES else (lambda x: x)
@@ -52,20 +78,16 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", words(F.col("text")).alias("words")).distinct()
 
     shared = (seeds(texts, "doc_id").join(sent(seeds(items, "item_id").withColumnRenamed("at", "item_at")), "seed")
-              .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-              .agg(F.min("item_at").alias("first"), F.max("item_at").alias("last")).checkpoint())
+              .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct().checkpoint())
     few = F.broadcast(shared) if shared.count() <= MOST_SENT_PAIRS else shared
     beside = (docs.select("doc_id", "text").join(few, "doc_id").withColumn("words", words(F.col("text"))).drop("text")
               .join(sent(items.withColumnRenamed("words", "item_words")), "item_id"))
-    start = F.greatest(F.col("first") - MARGIN, F.lit(0), -F.col("shift"))
-    end = F.least(F.col("last") + SPAN + MARGIN, F.size("item_words"), F.size("words") - F.col("shift"))
-    same = F.filter(F.sequence(start, end - 1), lambda i: F.get("words", i + F.col("shift")) == F.get("item_words", i))
-    compared = beside.select("doc_id", "item_id", (start + F.col("shift")).alias("start"),
-                             (end - start).alias("n_words"), F.size(same).alias("n_equal"))
-    best = F.max(F.struct("n_equal", -F.col("n_words"), -F.col("start"), "n_words", "start")).alias("best")
-    return (compared.where(F.col("n_equal") >= MIN_EQUAL * F.col("n_words"))
-            .groupBy("doc_id", "item_id").agg(best)
-            .select("doc_id", "item_id", "best.start", "best.n_words", "best.n_equal"))
+    start, end = F.greatest(F.col("shift"), F.lit(0)), F.least(F.size("words"), F.size("item_words") + F.col("shift"))
+    same = F.filter(F.sequence(start, end - 1), lambda i: F.get("words", i) == F.get("item_words", i - F.col("shift")))
+    return (beside.select("doc_id", "item_id", same.alias("same"))
+            .groupBy("doc_id", "item_id").agg(F.max(longest_stretch(F.col("same"))).alias("best")).where("best is not null")
+            .select("doc_id", "item_id", (-F.col("best.less_start")).alias("start"),
+                    (-F.col("best.less_words")).alias("n_words"), "best.n_equal"))
 
 
 def without_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

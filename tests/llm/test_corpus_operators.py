@@ -109,6 +109,24 @@ def test_benchmark_passages_with_changed_words(spark):
     assert decontamination.overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_parts_of_benchmark_items(spark):
+    item, other = [f"v{i}" for i in range(100)], [f"o{i}" for i in range(200)]
+    parts = {1: item[40:53], 2: item[40:60], 3: item[:10], 4: item[90:], 5: item[40:49]}
+    docs = [(i, " ".join([*other[:30], *part, *other[30:60]]), "x") for i, part in parts.items()]
+    found = decontamination.overlaps(spark.createDataFrame(docs, DOCS), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id: (r.start, r.n_words, r.n_equal) for r in found.collect()} == {i: (30, n, n) for i, n in ((1, 13), (2, 20), (3, 10), (4, 10))}
+
+
+def test_longest_stretch_equals_all_tried(spark):
+    rng = random.Random(6)
+    rows = [(i, sorted(rng.sample(range(40), rng.randrange(41)))) for i in range(200)]
+    found = spark.createDataFrame(rows, "i long, same array<int>").select("i", decontamination.longest_stretch(F.col("same")).alias("best")).collect()
+    for i, best in found:
+        same = rows[i][1]
+        tried = [(b - a + 1, same[a] - same[b] - 1, -same[a]) for b in range(len(same)) for a in range(b + 1)]
+        assert (best and tuple(best)) == max((t for t in tried if t[1] <= -10 and 5 * t[0] >= -4 * t[1]), default=None)
+
+
 def test_search_equals_all_products(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.integers(-2, 3, 6).astype(float).tolist()) for i in range(60)]
