@@ -117,6 +117,13 @@ def test_parts_of_benchmark_items(spark):
     assert {r.doc_id: (r.start, r.n_words, r.n_equal) for r in found.collect()} == {i: (30, n, n) for i, n in ((1, 13), (2, 20), (3, 10), (4, 10))}
 
 
+def test_benchmark_passages_with_other_words_between(spark):
+    item, other = [f"v{i}" for i in range(100)], [f"o{i}" for i in range(60)]
+    docs = [(n, " ".join([*other[:5], *item[:35], *other[5: 5 + n], *item[35 + n:]]), "x") for n in (9, 12, 30)]
+    found = decontamination.overlaps(spark.createDataFrame(docs, DOCS), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id: (r.start, r.n_words, r.n_equal) for r in found.collect()} == {9: (5, 100, 91), 12: (5, 100, 88), 30: (5, 35, 35)}
+
+
 def test_longest_stretch_equals_all_tried(spark):
     rng = random.Random(6)
     rows = [(i, sorted(rng.sample(range(40), rng.randrange(41)))) for i in range(200)]
