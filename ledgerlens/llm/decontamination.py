@@ -8,8 +8,9 @@ little of the item that is and whatever stands before, between or after.
 
 Words are runs of letters and digits, compared in lower case.  Null and empty texts have none.
 Benchmark items of fewer than ten words are too short to tell a copy from chance and match
-nothing.  Repeated benchmark items are each reported; a document that is in the input twice gets
-the same rows as if it was there once.
+nothing.  Documents and items are told apart by id and text: those without an id, or with one that
+other texts have too, are each compared and reported, with the id they have.  A document or item
+that is in the input twice gets the same rows as if it was there once.
 """
 
 from __future__ import annotations
@@ -67,33 +68,45 @@ def longest_stretch(same: Column) -> Column:
                        step, lambda found: found["best"])
 
 
-def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id``, ``item_id``, ``start`` and ``n_words`` (in words of the document) and ``n_equal``.
+def row_key(key: str) -> Column:
+    return F.xxhash64(F.col(key), "text")
 
-    One row for each pair of a document and an item: the overlap with most equal words.
-    """
+
+def located(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``overlaps``, with the ``row_key`` of each document as ``doc``."""
     size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     sent = F.broadcast if size <= MOST_SENT_BYTES else (lambda x: x)
-    texts = docs.select("doc_id", words(F.col("text")).alias("words"))
-    items = benchmark.select("item_id", words(F.col("text")).alias("words")).distinct()
+    texts = docs.select(row_key("doc_id").alias("doc"), words(F.col("text")).alias("words"))
+    items = benchmark.select("item_id", row_key("item_id").alias("item"), words(F.col("text")).alias("item_words")).distinct()
 
-    shared = (seeds(texts, "doc_id").join(sent(seeds(items, "item_id").withColumnRenamed("at", "item_at")), "seed")
-              .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct().checkpoint())
+    item_seeds = seeds(items.withColumnRenamed("item_words", "words"), "item").withColumnRenamed("at", "item_at")
+    shared = (seeds(texts, "doc").join(sent(item_seeds), "seed")
+              .select("doc", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct().checkpoint())
     few = F.broadcast(shared) if shared.count() <= MOST_SENT_PAIRS else shared
-    beside = (docs.select("doc_id", "text").join(few, "doc_id").withColumn("words", words(F.col("text"))).drop("text")
-              .join(sent(items.withColumnRenamed("words", "item_words")), "item_id"))
+    beside = (docs.select("doc_id", "text", row_key("doc_id").alias("doc")).join(few, "doc")
+              .withColumn("words", words(F.col("text"))).drop("text").join(sent(items), "item"))
     start, end = F.greatest(F.col("shift"), F.lit(0)), F.least(F.size("words"), F.size("item_words") + F.col("shift"))
     same = F.filter(F.sequence(start, end - 1), lambda i: F.get("words", i) == F.get("item_words", i - F.col("shift")))
-    return (beside.select("doc_id", "item_id", same.alias("same"))
-            .groupBy("doc_id", "item_id").agg(F.max(longest_stretch(F.col("same"))).alias("best")).where("best is not null")
-            .select("doc_id", "item_id", (-F.col("best.less_start")).alias("start"),
+    return (beside.select("doc", "doc_id", "item", "item_id", same.alias("same"))
+            .groupBy("doc", "doc_id", "item", "item_id").agg(F.max(longest_stretch(F.col("same"))).alias("best"))
+            .where("best is not null")
+            .select("doc", "doc_id", "item_id", (-F.col("best.less_start")).alias("start"),
                     (-F.col("best.less_words")).alias("n_words"), "best.n_equal"))
 
 
+def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``doc_id``, ``item_id``, ``start`` and ``n_words`` (in words of the document) and ``n_equal``.
+
+    One row for each pair of a document and an item: the overlap with most equal words.
+    """
+    return located(docs, benchmark).drop("doc")
+
+
 def without_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no passage of the benchmark, with all their columns."""
-    found = overlaps(docs, benchmark).select("doc_id").distinct().checkpoint()
-    return docs.join(F.broadcast(found) if found.count() <= MOST_SENT_PAIRS else found, "doc_id", "left_anti")
+    found = located(docs, benchmark).select("doc", F.col("doc_id").alias("id")).distinct().checkpoint()
+    same = (row_key("doc_id") == found["doc"]) & F.col("doc_id").eqNullSafe(found["id"])
+    return docs.join(F.broadcast(found) if found.count() <= MOST_SENT_PAIRS else found, same, "left_anti")
 
 
 def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:

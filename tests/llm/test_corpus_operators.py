@@ -124,6 +124,16 @@ def test_benchmark_passages_with_other_words_between(spark):
     assert {r.doc_id: (r.start, r.n_words, r.n_equal) for r in found.collect()} == {9: (5, 100, 91), 12: (5, 100, 88), 30: (5, 35, 35)}
 
 
+def test_benchmark_passages_without_ids(spark):
+    item, other = " ".join(f"v{i}" for i in range(40)), " ".join(f"o{i}" for i in range(40))
+    docs = spark.createDataFrame([(None, item, "x"), (None, f"a {item}", "x"), (None, other, "y"), (None, None, "y"), (1, item, "x"), (1, other, "y")],
+                                 "doc_id long, text string, doc string")
+    benchmark = spark.createDataFrame([(None, item), (None, "v0 " * 40), (2, item)], "item_id long, text string")
+    found = Counter((r.doc_id, r.item_id, r.start) for r in decontamination.overlaps(docs, benchmark).collect())
+    assert found == {(d, i, s): 1 for d, s in ((None, 0), (None, 1), (1, 0)) for i in (None, 2)}
+    assert [r.doc for r in decontamination.without_overlaps(docs, benchmark).collect()] == ["y"] * 3
+
+
 def test_longest_stretch_equals_all_tried(spark):
     rng = random.Random(6)
     rows = [(i, sorted(rng.sample(range(40), rng.randrange(41)))) for i in range(200)]
