@@ -5,6 +5,8 @@ hexadecimal strings.  What they miss, such as a bare token in running text, is f
 Markov models over characters, one of random strings and one of ordinary identifiers: a string
 is reported when the first explains it better by a clear margin.  Both models are trained from
 labelled strings; from a corpus those are the values that the patterns find and its long words.
+Strings of fewer than 20 characters are too short to tell by their characters, so a bare one is not
+reported.  What stands beside a pattern's match is a string of its own.
 
 A null text counts as empty.  A repeated row gets the same result as its twin.
 """
@@ -56,6 +58,16 @@ def clear_of(spans: list[tuple[int, int, int]], start: int, end: int) -> bool:
     return all(end <= s or e <= start for s, _, e in spans)
 
 
+def candidates(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """(start, end) of the long strings in what the spans leave of a text."""
+    at = 0
+    for start, _, end in [*spans, (len(text), 0, len(text))]:
+        # Cut out, as a pattern that looks back would still see the span before.
+        for m in CANDIDATE.finditer(text[at:start]):
+            yield at + m.start(), at + m.end()
+        at = max(at, end)
+
+
 def labelled_strings(docs: DataFrame) -> DataFrame:
     """``value`` and ``random`` (1 or 0) from texts: the values that patterns find, and long words."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -106,11 +118,10 @@ def looks_random(value: str, ratio: np.ndarray) -> bool:
 
 
 def all_spans(text: str | None, ratio: np.ndarray) -> list[tuple[int, int, int]]:
-    """The patterns' spans and those of random-looking strings that touch none of them."""
+    """The patterns' spans and those of random-looking strings in the rest of the text."""
     text = text or ""
     fixed = fixed_spans(text)
-    more = [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text)
-            if clear_of(fixed, m.start(), m.end()) and looks_random(m[0], ratio)]
+    more = [(start, 3, end) for start, end in candidates(text, fixed) if looks_random(text[start:end], ratio)]
     return sorted(fixed + more)
 
 
