@@ -257,17 +257,28 @@ def near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return sketches.join(named, "set", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
+def surplus(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The ids of all but the first document of each near-duplicate group."""
+    found = near_duplicates(docs, width, percent).where("doc_id > component_id").select("doc_id").checkpoint()
+    return small_or_shuffled(found)
+
+
 def one_of_each(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """One document of each near-duplicate group, that with the smallest id, with all its columns.
 
-    Documents without an id are kept; where an id occurs in several rows, one of them is kept.
+    Documents without an id are kept.  Where an id has several texts, each is a document of its own.
     """
-    gone = near_duplicates(docs.where("doc_id is not null"), width, percent).where("doc_id > component_id").select("doc_id").checkpoint()
-    kept = docs.join(small_or_shuffled(gone), "doc_id", "left_anti")
-    twice = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    if twice.isEmpty():
-        return kept
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    known = docs.where("doc_id is not null")
+    if known.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs.join(surplus(known, width, percent), "doc_id", "left_anti")
+    # The search needs one id for each text; numbers in the order of the ids serve as such.
+    own = ["doc_id", "_text_hash"]
+    texts = known.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(own)
+    numbers = texts.select(own).orderBy(own).withColumn("_number", F.monotonically_increasing_id()).checkpoint()
+    numbered = texts.join(small_or_shuffled(numbers), own)
+    gone = surplus(numbered.select(F.col("_number").alias("doc_id"), "text"), width, percent)
+    kept = numbered.join(gone.withColumnRenamed("doc_id", "_number"), "_number", "left_anti")
+    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -80,10 +80,17 @@ def test_one_document_of_each_group_stays(spark):
     rows = [(1, "a b c d e f", "x"), (2, "A b c d e f", "y"), (3, "other words altogether here now", "x"), (3, "same id", "x"),
             (None, None, "x"), (4, None, "x"), (5, "", "x")]
     kept = shingle_join.one_of_each(spark.createDataFrame(rows, DOCS), 5, 80)
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "4", "5", "None"]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "3", "4", "5", "None"]
     assert set(kept.columns) == {"doc_id", "text", "row"}
 
 
+def test_each_text_of_a_repeated_id_stands_for_itself(spark):
+    rows = [(1, "a b c d e f", "x"), (2, "a b c d e f", "copy"), (2, "quite other words are in here", "x"), (2, "quite other words are in here", "x"),
+            (3, "Quite other words are in here", "copy"), (2, None, "x")]
+    kept = shingle_join.one_of_each(spark.createDataFrame(rows, DOCS), 5, 80).collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[0], rows[2], rows[5]])
+
+
 def test_components_of_chains(spark):
     links = [(i, i + 1) for i in range(1, 20)] + [(40, 30), (30, 35), (7, 7), (30, 40)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
