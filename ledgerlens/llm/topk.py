@@ -7,6 +7,9 @@ are then merged.  Every query meets every block, so nothing is missed, and no pa
 
 Vectors that are null, or hold a null or a number that is not finite, take no part.  Vectors may
 differ in length: what a shorter one lacks counts as zero.  An empty vector scores zero.
+
+A row that is there several times counts once, as a query and as a result.  An id should have one
+vector; of an id with different ones, each is a result of its own.
 """
 
 from __future__ import annotations
@@ -35,6 +38,12 @@ def matrix(vectors: pd.Series) -> np.ndarray:
     return out
 
 
+def once(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows without repeated ones."""
+    vectors = [np.asarray(v, np.int64).tobytes() for v in rows["vector"]]
+    return rows[~pd.DataFrame({"vec_id": rows["vec_id"].to_numpy(), "vector": vectors}).duplicated().to_numpy()]
+
+
 def best_rows(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` best rows of a block for each query, without the query's own; ties go to smaller ids."""
     ids, terms = block["vec_id"].to_numpy(), np.ascontiguousarray(matrix(block["vector"]).T)
@@ -72,7 +81,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     def run(q: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if q.empty or block.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        return best_rows(q, block, k)
+        # Copies have the same id, so they are in the same group and block.
+        return best_rows(once(q), once(block), k)
 
     near = (dealt(queries, "part", groups, "block", blocks).groupBy("part", "block")
             .cogroup(dealt(vectors, "block", blocks, "part", groups).groupBy("part", "block"))

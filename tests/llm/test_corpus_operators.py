@@ -164,6 +164,13 @@ def test_search_equals_all_products(spark):
         assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == best
 
 
+def test_search_counts_repeated_rows_once(spark):
+    rows = [(i, [10 - i, 1]) for i in range(8)]
+    vectors = spark.createDataFrame(rows + rows[:3] * 2, "vec_id long, vector array<long>")
+    found = topk.search(vectors, vectors.where("vec_id = 0"), 5).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(i, i) for i in range(1, 6)]
+
+
 def test_shards_fit_their_limit(spark):
     rows = [(i, i % 90, "x") for i in range(400)] + [(7, 50, "x")] * 60 + [(900, 5000, "x"), (901, None, "x"), (None, 10, "x")]
     dealt = sharding.assign(spark.createDataFrame(rows, "doc_id long, n long, shard string"), "doc_id", "n", 1000).collect()
