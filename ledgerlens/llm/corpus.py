@@ -24,6 +24,16 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
+def drawn(key: Column, share: float) -> Column:
+    """Whether a row is in a sample of that share, by a hash of its key.
+
+    The whole hash is compared with a bound, so a small share of very many rows doesn't round to none.
+    """
+    if share >= 1:
+        return F.lit(True)
+    return F.xxhash64(key.cast("string")) < F.lit(int(share * 2**64) - 2**63)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, max_rows: int) -> DataFrame:
     """About ``max_rows`` labelled documents at most: ``doc_id``, ``text``, ``label``, ``turn``.
 
@@ -35,8 +45,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, max_rows: i
                            F.xxhash64(F.col("doc_id").cast("string")).alias("turn"))
              .where(F.col("doc_id").isNotNull() & F.col("label").isNotNull() & ~held_out(F.col("doc_id"))))
     share = min(1.0, max_rows / max(1, known.count()))
-    drawn = known.where(F.pmod("turn", F.lit(1_000_000)) < int(share * 1_000_000))
-    return docs.select("doc_id", "text").join(drawn, "doc_id")
+    return docs.select("doc_id", "text").join(known.where(drawn(F.col("doc_id"), share)), "doc_id")
 
 
 def send_few_rows(spark: SparkSession) -> None:
