@@ -27,12 +27,12 @@ from ledgerlens.llm.corpus import drawn
 LETTERS = "[A-Za-zÀ-ÿ]+"
 #: Code points of the shortest word, and occurrences that a word needs.
 SHORTEST, FEWEST = 5, 3
-#: Words that lay out the trees, at most; words that a cell should hold; words of a leaf in a task's tree.
-MAX_SAMPLE, CELL_WORDS, LEAF_WORDS = 100_000, 4_000, 24
+#: Words that lay out the trees, at most; words that a cell should hold.
+MAX_SAMPLE, CELL_WORDS = 100_000, 20_000
+#: Points of a leaf in a task's tree; pairs of words compared at once.
+LEAF_POINTS, PAIRS_AT_ONCE = 16, 1 << 19
 #: Letters share these many coordinates; a to z have one each.
-COORDINATES = 32
-#: Lookups compared with a leaf at once.
-AT_ONCE = 4_096
+COORDINATES, MOST_COUNTED = 32, 127
 
 
 def word_counts(docs: DataFrame, shortest: int = SHORTEST, fewest: int = FEWEST) -> DataFrame:
@@ -43,11 +43,13 @@ def word_counts(docs: DataFrame, shortest: int = SHORTEST, fewest: int = FEWEST)
 
 
 def letter_counts(words: list[str]) -> np.ndarray:
+    """A row for each word; 127 stands for all higher counts, which brings no two words further apart."""
     size = np.array([len(w) for w in words], np.int64)
-    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+    codes = np.frombuffer("".join(words).encode("latin-1"), np.uint8).astype(np.int64)
     place = np.where((codes >= 97) & (codes < 123), codes - 97, 26 + codes % (COORDINATES - 26))
     own = np.repeat(np.arange(len(words)), size)
-    return np.bincount(own * COORDINATES + place, minlength=len(words) * COORDINATES).reshape(-1, COORDINATES).astype(np.int32)
+    counts = np.bincount(own * COORDINATES + place, minlength=len(words) * COORDINATES)
+    return np.minimum(counts, MOST_COUNTED).astype(np.int8).reshape(-1, COORDINATES)
 
 
 def halves(points: np.ndarray) -> tuple[int, int, np.ndarray] | None:
@@ -62,46 +64,47 @@ def halves(points: np.ndarray) -> tuple[int, int, np.ndarray] | None:
     return best and (best[1], best[2], points[:, best[1]] <= best[2])
 
 
+def within(points: np.ndarray, low: np.ndarray, high: np.ndarray, reach: int) -> np.ndarray:
+    """Places of the points that are at most ``reach`` away from a box."""
+    return np.flatnonzero((np.maximum(low - points, 0) + np.maximum(points - high, 0)).sum(axis=1, dtype=np.int16) <= reach)
+
+
 class Cells:
     """The upper levels of one k-d tree for each word length."""
 
     def __init__(self, sample: list[str], most: float):
         """``most``: words of the sample that a cell should hold."""
-        #: By length, the (lowest, highest) letter counts of each cell; a length without a sample has one cell.
-        self.boxes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         by_length: dict[int, list[str]] = {}
         for w in sample:
             by_length.setdefault(len(w), []).append(w)
-        for length, words in by_length.items():
-            boxes: list[tuple[np.ndarray, np.ndarray]] = []
-            self._cut(letter_counts(words), np.zeros(COORDINATES, np.int32), np.full(COORDINATES, 1 << 30, np.int32), most, boxes)
-            low, high = zip(*boxes, strict=True)
-            self.boxes[length] = np.array(low), np.array(high)
-
-    def _cut(self, points: np.ndarray, low: np.ndarray, high: np.ndarray, most: float, boxes: list) -> None:
-        cut = halves(points) if len(points) > max(most, 8) else None
+        self.n = 0
+        self.trees = {length: self._cut(letter_counts(words), max(most, 8), np.zeros(COORDINATES, np.int8),
+                                        np.full(COORDINATES, MOST_COUNTED, np.int8)) for length, words in by_length.items()}
+
+    def _cut(self, points: np.ndarray, most: float, low: np.ndarray, high: np.ndarray) -> tuple:
+        """A node: its box, and either its two parts or the number of its cell."""
+        cut = halves(points) if len(points) > most else None
         if cut is None:
-            boxes.append((low, high))
-            return
+            self.n += 1
+            return low, high, self.n
         at, value, below = cut
         ceiling, floor = high.copy(), low.copy()
         ceiling[at], floor[at] = value, value + 1
-        self._cut(points[below], low, ceiling, most, boxes)
-        self._cut(points[~below], floor, high, most, boxes)
+        return low, high, (self._cut(points[below], most, low, ceiling), self._cut(points[~below], most, floor, high))
 
-    def within(self, points: np.ndarray, length: int, reach: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each cell of a length, with the points that are at most ``reach`` from its box."""
-        if length not in self.boxes:
+    def near(self, points: np.ndarray, length: int, reach: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell of a length with the points at most ``reach`` from its box; cell 0 if the sample had no such word."""
+        if length not in self.trees:
             yield 0, np.arange(len(points))
             return
-        for cell, (low, high) in enumerate(zip(*self.boxes[length], strict=True)):
-            near = np.flatnonzero(far_from(points, low, high) <= reach)
-            if len(near):
-                yield cell, near
-
-
-def far_from(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    return (np.maximum(low - points, 0) + np.maximum(points - high, 0)).sum(axis=1)
+        todo = [(self.trees[length], np.arange(len(points)))]
+        while todo:
+            (low, high, parts), asked = todo.pop()
+            asked = asked[within(points[asked], low, high, reach)]
+            if isinstance(parts, tuple):
+                todo += [(part, asked) for part in parts if len(asked)]
+            elif len(asked):
+                yield parts, asked
 
 
 def search(points: np.ndarray, queries: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -110,26 +113,64 @@ def search(points: np.ndarray, queries: np.ndarray, reach: int) -> Iterator[tupl
     while todo:
         mine, asked = todo.pop()
         own = points[mine]
-        asked = asked[far_from(queries[asked], own.min(axis=0), own.max(axis=0)) <= reach]
+        asked = asked[within(queries[asked], own.min(axis=0), own.max(axis=0), reach)]
         if not len(asked):
             continue
-        cut = halves(own) if len(mine) > LEAF_WORDS else None
+        cut = halves(own) if len(mine) > LEAF_POINTS else None
         if cut:
             todo += [(mine[cut[2]], asked), (mine[~cut[2]], asked)]
             continue
-        for at in range(0, len(asked), AT_ONCE):
-            part = asked[at: at + AT_ONCE]
-            for k, point in zip(mine, own, strict=True):
-                near = part[np.abs(queries[part] - point).sum(axis=1) <= reach]
-                yield np.full(len(near), k), near
+        for k, point in zip(mine, own, strict=True):
+            near = asked[within(queries[asked], point, point, reach)]
+            yield np.full(len(near), k), near
+
+
+def close_words(longer: list[str], shorter: list[str], reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in two lists, each of words of one length, of the words one edit apart.
+
+    Words of the same letters are one point, so the tree is searched once for all of them.
+    """
+    sides = []
+    for words in (longer, shorter):
+        points, own = np.unique(letter_counts(words), axis=0, return_inverse=True)
+        order = np.argsort(own, kind="stable")
+        ends = np.cumsum(np.bincount(own, minlength=len(points)))
+        sides.append((np.frombuffer("".join(words).encode("latin-1"), np.uint8).reshape(len(words), -1), points, order, ends))
+    (mine, points, order, ends), (theirs, queries, their_order, their_ends) = sides
+    sizes, their_sizes = np.diff(ends, prepend=0), np.diff(their_ends, prepend=0)
+
+    def compare(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every word of each point in ``a`` with every one of the point in ``b`` beside it."""
+        n = sizes[a] * their_sizes[b]
+        for part in np.split(np.arange(len(a)), np.flatnonzero(np.diff(np.cumsum(n) // PAIRS_AT_ONCE)) + 1):
+            x, y, m = a[part], b[part], n[part]
+            pair = np.repeat(np.arange(len(part)), m)
+            k = np.arange(len(pair)) - np.repeat(np.cumsum(m) - m, m)
+            i = order[(ends - sizes)[x][pair] + k // their_sizes[y][pair]]
+            j = their_order[(their_ends - their_sizes)[y][pair] + k % their_sizes[y][pair]]
+            real = one_edit(mine[i], theirs[j])
+            yield i[real], j[real]
+
+    found, n = [], 0
+    for pair in search(points, queries, reach):
+        found.append(pair)
+        n += len(pair[0])
+        if n >= PAIRS_AT_ONCE:
+            yield from compare(*map(np.concatenate, zip(*found, strict=True)))
+            found, n = [], 0
+    if n:
+        yield from compare(*map(np.concatenate, zip(*found, strict=True)))
 
 
 def one_edit(longer: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Whether the words of each row, as code points, differ by one replaced or one more code point."""
+    """Whether the words of each row, as letters, differ by one replaced letter or by one that only the longer has."""
     n = shorter.shape[1]
-    ahead = np.cumprod(longer[:, :n] == shorter, axis=1).sum(axis=1)
-    behind = np.cumprod((longer[:, longer.shape[1] - n:] == shorter)[:, ::-1], axis=1).sum(axis=1)
-    return (ahead + behind >= n) if longer.shape[1] > n else (ahead + behind == n - 1)
+    if longer.shape[1] == n:
+        return (longer != shorter).sum(axis=1) == 1
+    same = longer[:, :n] == shorter
+    ahead = np.where(same.all(axis=1), n, same.argmin(axis=1))
+    # From the first difference on, the longer word's letters stand one place further on.
+    return ((longer[:, 1:] == shorter) | (np.arange(n) < ahead[:, None])).all(axis=1)
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -144,7 +185,7 @@ def near_words(words: DataFrame) -> DataFrame:
             for length, rows in b.groupby(b["word"].str.len()):
                 points = letter_counts(rows["word"].tolist())
                 for longer, reach, looked_up in ((0, 0, False), (0, 2, True), (1, 1, True)):
-                    for cell, near in sent.value.within(points, int(length) + longer, reach):
+                    for cell, near in sent.value.near(points, int(length) + longer, reach):
                         yield rows.iloc[near].assign(length=int(length) + longer, cell=cell, looked_up=looked_up)
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
@@ -156,11 +197,9 @@ def near_words(words: DataFrame) -> DataFrame:
             others = asked[asked["word"].str.len() == size]
             if not len(others) or not len(home):
                 continue
-            mine, theirs = (np.frombuffer("".join(x["word"]).encode("utf-32-le"), np.uint32).reshape(len(x), -1) for x in (home, others))
-            for a, b in search(letter_counts(home["word"].tolist()), letter_counts(others["word"].tolist()), reach):
-                real = one_edit(mine[a], theirs[b])
-                if real.any():
-                    x, y = (rows[["word", "n"]].iloc[k].to_numpy() for rows, k in ((home, a[real]), (others, b[real])))
+            for a, b in close_words(home["word"].tolist(), others["word"].tolist(), reach):
+                if len(a):
+                    x, y = (rows[["word", "n"]].iloc[k].to_numpy() for rows, k in ((home, a), (others, b)))
                     found.append(np.hstack([y[:, :1], x]))
                     if size < length:
                         found.append(np.hstack([x[:, :1], y]))

@@ -31,10 +31,10 @@ def expected(texts: list) -> list[tuple]:
     return sorted((w, form[w], root(w), n[w], len(near[w]), n[form[w]] if form[w] else None) for w in n)
 
 
-@pytest.mark.parametrize("cell, leaf", [(4_000, 24), (10, 2)])
+@pytest.mark.parametrize("cell, leaf", [(20_000, 16), (10, 2)])
 def test_variants_equal_all_pairs(spark, monkeypatch, cell, leaf):
     monkeypatch.setattr(spelling, "CELL_WORDS", cell)
-    monkeypatch.setattr(spelling, "LEAF_WORDS", leaf)
+    monkeypatch.setattr(spelling, "LEAF_POINTS", leaf)
     rng = random.Random(7)
     words = ["".join(rng.choices("abÉé", k=rng.choice([4, 5, 6, 7, 8]))) for _ in range(120)] + ["Straße", "strase", "z" * 3_000, "z" * 3_001]
     texts = [None, "", " 12 - "] + [" ".join(w for w in rng.choices(words, k=40) for _ in range(rng.choice([1, 1, 2]))) for _ in range(60)]
