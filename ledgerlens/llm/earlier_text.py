@@ -117,16 +117,31 @@ def pieces(texts: pd.Series) -> Iterator[Piece]:
         yield Piece(group)
 
 
+def later_copies(docs: DataFrame) -> DataFrame:
+    """For each ``doc_id`` with a text that an earlier document has as a whole, the checksums of such texts (``copied``)."""
+    digests = (docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= WINDOW))
+               .select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), F.crc32(F.col("text").cast("binary")).alias("sum")))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return (digests.join(first.select("digest", "first"), "digest").where("doc_id > first")
+            .groupBy("doc_id").agg(F.collect_set("sum").alias("copied")))
+
+
+def own_texts(b: pd.DataFrame) -> pd.Series:
+    """The texts to compare: without those of no place in the order, and copies, which are known to go."""
+    copies = np.array([c is not None and zlib.crc32((t or "").encode()) in c for t, c in zip(b["text"], b["copied"], strict=True)], bool)
+    return b["text"].mask(b["doc_id"].isna() | copies, None)
+
+
 def anchor_names(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``name`` of the anchors in each document, some more than once."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             ids = b["doc_id"].to_numpy()
-            for p in pieces(b["text"]):
+            for p in pieces(own_texts(b)):
                 yield pd.DataFrame({"doc_id": ids[p.own], "name": p.name.view(np.int64)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").transform(in_slices, run, f"doc_id {kind}, name long")
+    return docs.transform(in_slices, run, f"doc_id {kind}, name long")
 
 
 def stretches(docs: DataFrame) -> DataFrame:
@@ -139,7 +154,7 @@ def stretches(docs: DataFrame) -> DataFrame:
         for b in batches:
             ids, sums = b["doc_id"].to_numpy(), np.array([zlib.crc32((t or "").encode()) for t in b["text"]], np.int64)
             alone = np.concatenate([np.zeros(0, np.int64), *b["alone"].dropna()])
-            for p in pieces(b["text"]):
+            for p in pieces(own_texts(b)):
                 kept = np.flatnonzero(~np.isin(p.name.view(np.int64), alone))
                 data = p.data.tobytes()
                 own = p.own[kept]
@@ -150,7 +165,7 @@ def stretches(docs: DataFrame) -> DataFrame:
                     "data": [data[s: e + WINDOW] for s, e in zip(p.first[kept].tolist(), p.last[kept].tolist(), strict=True)]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", "alone").transform(
+    return docs.transform(
         in_slices, run, f"name long, doc_id {kind}, place long, lead int, data binary")
 
 
@@ -223,21 +238,21 @@ def earlier_windows(around: DataFrame) -> DataFrame:
 def remove_earlier_text(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and, unless not kept, the remaining bytes (``data``)."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select("doc_id", "text")
-    known = texts.where("doc_id is not null")
-    alone = (anchor_names(known).groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other"))
-             .where("doc_id = other").groupBy("doc_id").agg(F.collect_list("name").alias("alone")).checkpoint())
-    # Both uses below share one shuffle of the texts.
-    beside = texts.repartition(parts, "doc_id").join(alone, "doc_id", "left")
-    found = (earlier_windows(stretches(beside.where("doc_id is not null")))
+    # All uses of this share one shuffle of the texts.
+    texts = docs.select("doc_id", "text").repartition(parts, "doc_id").join(later_copies(docs), "doc_id", "left")
+    alone = (anchor_names(texts).groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other"))
+             .where("doc_id = other").groupBy("doc_id").agg(F.collect_list("name").alias("alone")))
+    found = (earlier_windows(stretches(texts.join(alone, "doc_id", "left")))
              .groupBy("doc_id").agg(F.collect_list("place").alias("places"), F.collect_list("windows").alias("windows")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
-            for text, places, windows in zip(b["text"], b["places"], b["windows"], strict=True):
+            for text, copied, places, windows in zip(b["text"], b["copied"], b["places"], b["windows"], strict=True):
                 data = np.frombuffer((text or "").encode(), np.uint8)
                 edges = np.zeros(len(data) + 1, np.int64)
+                if copied is not None and zlib.crc32(data) in copied:
+                    edges[0] = 1
                 if places is not None:
                     mine = places >> 31 == zlib.crc32(data)
                     at, windows = (places[mine] & (1 << 31) - 1) - LEFT, windows[mine]
@@ -253,7 +268,7 @@ def remove_earlier_text(docs: DataFrame, keep_text: bool = True) -> DataFrame:
                 out, index=b.index, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", *["data"] * keep_text]))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (beside.select("doc_id", "text", "alone").join(found, "doc_id", "left").transform(
+    return (texts.join(found, "doc_id", "left").transform(
         in_slices, run, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", data binary" * keep_text))
 
 
