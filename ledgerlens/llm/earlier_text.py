@@ -23,7 +23,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.corpus import in_slices, read_table
@@ -34,9 +35,12 @@ LEFT = WINDOW - GRAM
 COLUMNS = LEFT + WINDOW
 #: Bytes of text hashed at once; a place among them fits in ``PLACE`` bits.
 PIECE, PLACE = 1 << 19, 20
+#: Bits of an anchor's hash that are sent, and those of them that tell apart the anchors of one document; equal ones only lead to more text being compared.
+NAME, SHORT = np.uint64((1 << 48) - 1), (1 << 31) - 1
 #: Stretches sorted at once.
 BATCH = 60_000
 
+LEADS = [bytes([n]) for n in range(LEFT + 1)]
 ODD = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0x5851F42D4C957F2D
 
@@ -95,17 +99,33 @@ class Piece:
         real = self.first < stops[part]
         self.first, self.last, part = self.first[real], self.last[real], part[real]
         self.anchor = at[self.first]
-        self.name = self.hashes[self.anchor]
+        self.name = (self.hashes[self.anchor] & NAME).astype(np.int64)
         self.own = np.array([p[0] for p in parts])[part]
         #: What a place here is in its own text.
         self.shift = (np.array([p[1] for p in parts]) - (ends - sizes))[part]
 
 
-def pieces(texts: pd.Series) -> Iterator[Piece]:
-    """The texts with a window, in pieces; each window lies in one piece."""
-    group, size = [], 0
-    for i, text in enumerate(texts):
-        data = text.encode() if text else b""
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the text's bytes, compressed (``data``), as they are shuffled whole."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pack = zstandard.ZstdCompressor().compress
+        for b in batches:
+            yield pd.DataFrame({"doc_id": b["doc_id"], "data": [pack((t or "").encode()) for t in b["text"]]})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").transform(in_slices, run, f"doc_id {kind}, data binary")
+
+
+def pieces(b: pd.DataFrame) -> Iterator[Piece]:
+    """The texts with a window, in pieces; each window lies in one piece.
+
+    Texts of no place in the order, and copies, which are known to go, take no part.
+    """
+    unpack, group, size = zstandard.ZstdDecompressor().decompress, [], 0
+    for i, (known, data, copied) in enumerate(zip(b["doc_id"].notna(), b["data"], b["copied"], strict=True)):
+        data = unpack(data) if known else b""
+        if copied is not None and zlib.crc32(data) in copied:
+            continue
         for at in range(0, len(data) - WINDOW + 1, PIECE):
             part = data[at: at + PIECE + WINDOW - 1]
             if size + len(part) > PIECE + WINDOW and group:
@@ -126,19 +146,13 @@ def later_copies(docs: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_set("sum").alias("copied")))
 
 
-def own_texts(b: pd.DataFrame) -> pd.Series:
-    """The texts to compare: without those of no place in the order, and copies, which are known to go."""
-    copies = np.array([c is not None and zlib.crc32((t or "").encode()) in c for t, c in zip(b["text"], b["copied"], strict=True)], bool)
-    return b["text"].mask(b["doc_id"].isna() | copies, None)
-
-
 def anchor_names(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``name`` of the anchors in each document, some more than once."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             ids = b["doc_id"].to_numpy()
-            for p in pieces(own_texts(b)):
-                yield pd.DataFrame({"doc_id": ids[p.own], "name": p.name.view(np.int64)})
+            for p in pieces(b):
+                yield pd.DataFrame({"doc_id": ids[p.own], "name": p.name})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.transform(in_slices, run, f"doc_id {kind}, name long")
@@ -147,40 +161,42 @@ def anchor_names(docs: DataFrame) -> DataFrame:
 def stretches(docs: DataFrame) -> DataFrame:
     """The text of each run of windows whose anchor several documents have.
 
-    ``lead`` is the number of bytes before the anchor.  ``place`` is the anchor's place in its text,
-    below a checksum of the text that tells rows of one id apart.
+    ``place`` is the anchor's place in its text, below a checksum of the text that tells rows of one id
+    apart.  The first byte of ``data`` is the number of bytes before the anchor.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for b in batches:
-            ids, sums = b["doc_id"].to_numpy(), np.array([zlib.crc32((t or "").encode()) for t in b["text"]], np.int64)
-            alone = np.concatenate([np.zeros(0, np.int64), *b["alone"].dropna()])
-            for p in pieces(own_texts(b)):
-                kept = np.flatnonzero(~np.isin(p.name.view(np.int64), alone))
-                data = p.data.tobytes()
-                own = p.own[kept]
+            b = b[b["shared"].notna()]
+            if not len(b):
+                continue
+            ids, shared = b["doc_id"].to_numpy(), np.unique(np.concatenate(b["shared"].tolist()))
+            sums = np.array([zlib.crc32(unpack(x)) for x in b["data"]], np.int64)
+            for p in pieces(b):
+                kept = np.flatnonzero(np.isin(p.name & SHORT, shared))
+                data, own = p.data.tobytes(), p.own[kept]
+                first, last, anchor = p.first[kept], p.last[kept], p.anchor[kept]
                 yield pd.DataFrame({
-                    "name": p.name[kept].view(np.int64), "doc_id": ids[own],
-                    "place": (sums[own] << 31) + p.anchor[kept] + p.shift[kept],
-                    "lead": (p.anchor[kept] - p.first[kept]).astype(np.int32),
-                    "data": [data[s: e + WINDOW] for s, e in zip(p.first[kept].tolist(), p.last[kept].tolist(), strict=True)]})
+                    "name": p.name[kept], "doc_id": ids[own], "place": (sums[own] << 31) + anchor + p.shift[kept],
+                    "data": [LEADS[a - s] + data[s: e + WINDOW] for s, e, a in zip(*map(np.ndarray.tolist, (first, last, anchor)), strict=True)]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.transform(
-        in_slices, run, f"name long, doc_id {kind}, place long, lead int, data binary")
+    return docs.transform(in_slices, run, f"name long, doc_id {kind}, place long, data binary")
 
 
-def held_earlier(data: list[bytes], lead: np.ndarray, doc: np.ndarray) -> np.ndarray:
+def held_earlier(data: list[bytes], doc: np.ndarray) -> np.ndarray:
     """For each stretch, a number whose bit c is set if its window c columns from the left is in an earlier document.
 
     Stretches are lined up at their anchors.  Rounds go through the columns from the right.
     """
     m = len(data)
-    size = np.array([len(x) for x in data])
-    start = LEFT - lead
-    columns = np.zeros((m, COLUMNS), np.uint8)
-    places = np.arange(COLUMNS)
-    columns[(places >= start[:, None]) & (places < (start + size)[:, None])] = np.frombuffer(b"".join(data), np.uint8)
-    columns = np.ascontiguousarray(columns.T)
+    size = np.array([len(x) - 1 for x in data])
+    start = LEFT - np.array([x[0] for x in data])
+    # The byte before each stretch takes a column that none of its windows reaches.
+    columns = np.zeros((m, COLUMNS + 1), np.uint8)
+    places = np.arange(-1, COLUMNS)
+    columns[(places >= start[:, None] - 1) & (places < (start + size)[:, None])] = np.frombuffer(b"".join(data), np.uint8)
+    columns = np.ascontiguousarray(columns.T[1:])
     order, common, found = np.arange(m), np.zeros(m + 1, np.int64), np.zeros(m, np.int64)
     for c in range(COLUMNS - 1, -1, -1):
         symbols = columns[c][order]
@@ -207,7 +223,7 @@ def earlier_windows(around: DataFrame) -> DataFrame:
     def compare(group: list[pd.DataFrame]) -> pd.DataFrame:
         b = pd.concat(group)
         rank = np.unique(b["doc_id"].to_numpy(), return_inverse=True)[1]
-        found = held_earlier(b["data"].tolist(), b["lead"].to_numpy(), rank)
+        found = held_earlier(b["data"].tolist(), rank)
         return b[["doc_id", "place"]].assign(windows=found)[found != 0]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -217,8 +233,8 @@ def earlier_windows(around: DataFrame) -> DataFrame:
             again = ((b["data"] == b["data"].shift()) & (b["name"] == b["name"].shift())).to_numpy()
             copy = again & (b["doc_id"] > b["doc_id"].where(~again).ffill()).to_numpy()
             if copy.any():
-                count = b["data"].str.len() - WINDOW + 1
-                yield b[["doc_id", "place"]].assign(windows=(2**count - 1) * 2 ** (LEFT - b["lead"].astype(np.int64)))[copy]
+                full = [((1 << len(x) - WINDOW) - 1) << LEFT - x[0] for x in b["data"][copy]]
+                yield b[["doc_id", "place"]][copy].assign(windows=np.array(full, np.int64))
                 b = b[~copy]
             # The last anchor's stretches may go on in the next frame.
             whole = int(np.searchsorted(b["name"].to_numpy(), b["name"].iloc[-1])) if len(b) else 0
@@ -239,17 +255,19 @@ def remove_earlier_text(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and, unless not kept, the remaining bytes (``data``)."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # All uses of this share one shuffle of the texts.
-    texts = docs.select("doc_id", "text").repartition(parts, "doc_id").join(later_copies(docs), "doc_id", "left")
-    alone = (anchor_names(texts).groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other"))
-             .where("doc_id = other").groupBy("doc_id").agg(F.collect_list("name").alias("alone")))
-    found = (earlier_windows(stretches(texts.join(alone, "doc_id", "left")))
+    texts = packed(docs).repartition(parts, "doc_id").join(later_copies(docs), "doc_id", "left")
+    same = Window.partitionBy("name")
+    shared = (anchor_names(texts).select("doc_id", "name", F.min("doc_id").over(same).alias("first"), F.max("doc_id").over(same).alias("last"))
+              .where("first < last").groupBy("doc_id").agg(F.collect_set(F.col("name").bitwiseAND(SHORT).cast("int")).alias("shared")))
+    found = (earlier_windows(stretches(texts.join(shared, "doc_id")))
              .groupBy("doc_id").agg(F.collect_list("place").alias("places"), F.collect_list("windows").alias("windows")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for b in batches:
             out = []
-            for text, copied, places, windows in zip(b["text"], b["copied"], b["places"], b["windows"], strict=True):
-                data = np.frombuffer((text or "").encode(), np.uint8)
+            for data, copied, places, windows in zip(b["data"], b["copied"], b["places"], b["windows"], strict=True):
+                data = np.frombuffer(unpack(data), np.uint8)
                 edges = np.zeros(len(data) + 1, np.int64)
                 if copied is not None and zlib.crc32(data) in copied:
                     edges[0] = 1
