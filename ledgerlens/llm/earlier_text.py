@@ -147,12 +147,13 @@ def later_copies(docs: DataFrame) -> DataFrame:
 
 
 def anchor_names(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``name`` of the anchors in each document, some more than once."""
+    """``doc_id`` and ``name`` of the anchors in each document, once for each piece of text."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             ids = b["doc_id"].to_numpy()
             for p in pieces(b):
-                yield pd.DataFrame({"doc_id": ids[p.own], "name": p.name})
+                once = np.unique(p.name * len(b) + p.own, return_index=True)[1]
+                yield pd.DataFrame({"doc_id": ids[p.own[once]], "name": p.name[once]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.transform(in_slices, run, f"doc_id {kind}, name long")
@@ -254,12 +255,12 @@ def earlier_windows(around: DataFrame) -> DataFrame:
 def remove_earlier_text(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and, unless not kept, the remaining bytes (``data``)."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # All uses of this share one shuffle of the texts.
+    # All uses of this share one shuffle of the texts, as long as none drops rows by their id.
     texts = packed(docs).repartition(parts, "doc_id").join(later_copies(docs), "doc_id", "left")
     same = Window.partitionBy("name")
     shared = (anchor_names(texts).select("doc_id", "name", F.min("doc_id").over(same).alias("first"), F.max("doc_id").over(same).alias("last"))
               .where("first < last").groupBy("doc_id").agg(F.collect_set(F.col("name").bitwiseAND(SHORT).cast("int")).alias("shared")))
-    found = (earlier_windows(stretches(texts.join(shared, "doc_id")))
+    found = (earlier_windows(stretches(texts.join(shared, "doc_id", "left")))
              .groupBy("doc_id").agg(F.collect_list("place").alias("places"), F.collect_list("windows").alias("windows")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
