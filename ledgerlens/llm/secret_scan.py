@@ -4,9 +4,12 @@ Fixed patterns find values assigned to names such as ``password``, access keys a
 hexadecimal strings.  What they miss, such as a bare token in running text, is found by two
 Markov models over characters, one of random strings and one of ordinary identifiers: a string
 is reported when the first explains it better by a clear margin.  Both models are trained from
-labelled strings; from a corpus those are the values that the patterns find and its long words.
-Strings of fewer than 20 characters are too short to tell by their characters, so a bare one is not
-reported.  What stands beside a pattern's match is a string of its own.
+labelled strings: the values that the patterns find in a corpus and strings drawn at random, against the
+corpus's long words.  Strings of fewer than 20 characters are too short to tell by their characters, so a
+bare one is not reported.  What stands beside a pattern's match is a string of its own.
+
+Paths, dates and UUIDs are made of short parts.  So each part between separators is judged by itself, if
+it has more than 12 characters and not only digits; one random part makes the whole string a secret.
 
 A null text counts as empty.  A repeated row gets the same result as its twin.
 """
@@ -14,6 +17,7 @@ A null text counts as empty.  A repeated row gets the same result as its twin.
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections.abc import Iterator
 
@@ -22,13 +26,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.corpus import in_slices, read_table, send_few_rows
+from ledgerlens.llm.corpus import drawn, in_slices, read_table, send_few_rows
 
 #: Documents at most whose strings train the models.
 MAX_TRAINING_DOCS = 20_000
 #: A reported string scores at least this much in all, and for each of its characters (nats).
 MIN_TOTAL, MIN_EACH = 12.0, 0.6
 
+#: Alphabets of the strings drawn at random, and how many of each the models learn from.
+ALPHABETS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789abcdef")
+MADE_UP = 1_000
 #: Transitions that the overall frequencies weigh as much as.
 PRIOR = 5.0
 
@@ -42,6 +49,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+#: What is judged of a candidate.
+PART = re.compile(r"(?![0-9]+(?![A-Za-z0-9]))[A-Za-z0-9]{13,}")
 IDENTIFIER = re.compile(r"(?<![A-Za-z0-9_])[A-Za-z][A-Za-z0-9_]{7,}")
 KINDS = ("assign", "access", "hex", "random")
 
@@ -54,36 +63,38 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def clear_of(spans: list[tuple[int, int, int]], start: int, end: int) -> bool:
-    return all(end <= s or e <= start for s, _, e in spans)
-
-
-def candidates(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """(start, end) of the long strings in what the spans leave of a text."""
+def beside(pattern: re.Pattern, text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """(start, end) of a pattern's matches in what the spans leave of a text."""
     at = 0
     for start, _, end in [*spans, (len(text), 0, len(text))]:
         # Cut out, as a pattern that looks back would still see the span before.
-        for m in CANDIDATE.finditer(text[at:start]):
+        for m in pattern.finditer(text[at:start]):
             yield at + m.start(), at + m.end()
         at = max(at, end)
 
 
 def labelled_strings(docs: DataFrame) -> DataFrame:
-    """``value`` and ``random`` (1 or 0) from texts: the values that patterns find, and long words."""
+    """``value`` and ``random`` (1 or 0) from texts: the values that patterns find, and long words, alone and joined."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             values, labels = [], []
             for text in b["text"].dropna():
                 spans = fixed_spans(text)
                 secrets = [text[s:e] if kind else ASSIGN.match(text, s)[2] for s, kind, e in spans]
-                plain = {m[0] for m in IDENTIFIER.finditer(text) if clear_of(spans, m.start(), m.end())}
-                values += [*secrets, *plain]
-                labels += [1] * len(secrets) + [0] * len(plain)
+                plain = {text[s:e] for s, e in beside(IDENTIFIER, text, spans)}
+                # Names in code join words by capitals, which running text hardly has.
+                joined = "".join(w[:1].upper() + w[1:] for w in sorted(plain))
+                values += [*secrets, *plain, joined]
+                labels += [1] * len(secrets) + [0] * (len(plain) + 1)
             yield pd.DataFrame({"value": values, "random": np.array(labels, np.int32)})
 
     return docs.select("text").transform(in_slices, run, "value string, random int")
 
 
+def codes(value: str) -> list[int]:
+    return [0, *(CODE.get(c, 0) for c in value)]
+
+
 def fit(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each character given the one before it, from labelled strings.
 
@@ -94,12 +105,16 @@ def fit(samples: DataFrame) -> np.ndarray:
         seen = np.zeros((2, SIZE, SIZE), np.int64)
         for b in batches:
             for value, label in zip(b["value"], b["random"], strict=True):
-                codes = [0, *(CODE.get(c, 0) for c in value or "")]
-                np.add.at(seen[int(label)], (codes[:-1], codes[1:]), 1)
+                at = codes(value or "")
+                np.add.at(seen[int(label)], (at[:-1], at[1:]), 1)
         at = np.nonzero(seen)
         yield pd.DataFrame({"random": at[0], "before": at[1], "after": at[2], "n": seen[at]})
 
-    counts = np.zeros((2, SIZE, SIZE))
+    counts, rng = np.zeros((2, SIZE, SIZE)), random.Random(0)
+    for alphabet in ALPHABETS:
+        for _ in range(MADE_UP):
+            at = codes("".join(rng.choices(alphabet, k=32)))
+            np.add.at(counts[1], (at[:-1], at[1:]), 1)
     usable = samples.where("value is not null and random in (0, 1)")
     for r in (usable.mapInPandas(count, "random int, before int, after int, n long")
               .groupBy("random", "before", "after").agg(F.sum("n").alias("n")).collect()):
@@ -112,16 +127,18 @@ def fit(samples: DataFrame) -> np.ndarray:
 
 
 def looks_random(value: str, ratio: np.ndarray) -> bool:
-    codes = [0, *(CODE.get(c, 0) for c in value)]
-    total = ratio[codes[:-1], codes[1:]].sum()
-    return total >= max(MIN_TOTAL, MIN_EACH * len(value))
+    for part in PART.findall(value):
+        at = codes(part)
+        if ratio[at[:-1], at[1:]].sum() >= max(MIN_TOTAL, MIN_EACH * len(part)):
+            return True
+    return False
 
 
 def all_spans(text: str | None, ratio: np.ndarray) -> list[tuple[int, int, int]]:
     """The patterns' spans and those of random-looking strings in the rest of the text."""
     text = text or ""
     fixed = fixed_spans(text)
-    more = [(start, 3, end) for start, end in candidates(text, fixed) if looks_random(text[start:end], ratio)]
+    more = [(start, 3, end) for start, end in beside(CANDIDATE, text, fixed) if looks_random(text[start:end], ratio)]
     return sorted(fixed + more)
 
 
@@ -170,9 +187,8 @@ def redact(docs: DataFrame, ratio: np.ndarray, mark: str = "[SECRET]") -> DataFr
 
 def train_on(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> np.ndarray:
     """Models trained from the strings of about ``max_docs`` documents at most, drawn by id hash."""
-    share = int(1_000_000 * min(1.0, max_docs / max(1, docs.count())))
-    drawn = docs.where(F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_000)) < share)
-    return fit(labelled_strings(drawn))
+    share = max_docs / max(1, docs.count())
+    return fit(labelled_strings(docs.where(drawn(F.col("doc_id"), share))))
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:

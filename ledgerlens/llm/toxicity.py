@@ -6,6 +6,8 @@ ending.  Every coordinate has its own learning rate, and the L1 term keeps all b
 coordinates at exactly zero, so the weights that the scoring tasks receive stay few: at most one
 for each of the ``2 ** BITS`` coordinates, whatever the size of the corpus.
 
+Without labels of both kinds nothing can be told apart: there are no weights and all texts score 0.
+
 Null and empty texts have no features and get the score of the bias alone.  Repeated rows are
 scored like any other; other columns of the input are ignored.
 """
@@ -92,10 +94,13 @@ def fit(sample: DataFrame) -> dict[int, float]:
             yield pd.DataFrame({"turn": b["turn"], "doc_id": b["doc_id"], "label": b["label"], "at": at})
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = Ftrl()
+        model, seen = Ftrl(), set()
         for b in batches:
+            seen.update(b["label"])
             for at, label in zip(b["at"], b["label"], strict=True):
                 model.learn(np.append(np.frombuffer(at, np.int32), 2**BITS), label)
+        if len(seen) < 2:
+            return
         w = model.weights(np.arange(2**BITS + 1))
         kept = np.flatnonzero(w)
         yield pd.DataFrame({"coordinate": kept, "weight": w[kept]})
@@ -114,6 +119,8 @@ def scorer(weights: dict[int, float]) -> Callable[[Iterable[str | None]], np.nda
     weighs = w != 0
 
     def rate(texts: Iterable[str | None]) -> np.ndarray:
+        if not weights:
+            return np.array([0.0 for _ in texts])
         found = (features(t, hashes) for t in texts)
         margin = np.array([w[np.unique(at[weighs[at]])].sum() for at in found]) + w[-1]
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
