@@ -13,7 +13,6 @@ from ledgerlens.plans.warehouse_sql import (
     BASE,
     LTV,
     LTV_MONTH,
-    MONTHLY_ACQ,
     REVENUE,
     _ratio,
     _with,
@@ -197,7 +196,7 @@ SELECT acquisition_channel, days_since_signup, CAST(users AS BIGINT) AS users, c
 FROM cum
 """
 
-CHANNEL_PAYBACK_DAY = _with(*BASE, ATTRIBUTION, REVENUE, LTV, MONTHLY_ACQ, LTV_MONTH, """
+CHANNEL_PAYBACK_DAY = _with(*BASE, ATTRIBUTION, REVENUE, LTV, LTV_MONTH, """
 cu AS (SELECT user_id, acquisition_channel, signup_date, CAST(date_trunc('month', signup_date) AS DATE) AS signup_month
        FROM customer_ltv WHERE signup_date IS NOT NULL),
 sp AS (SELECT channel, CAST(date_trunc('month', date) AS DATE) AS month, sum(mkt_spend) AS cohort_spend
