@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import analytics, conforming, data_checks, engagement, finance, fraud, loading, marketing, modeling, staging
+from ledgerlens.plans import (
+    analytics, conforming, data_checks, engagement, finance, fraud, lifecycle, loading, marketing, modeling, staging)
 from ledgerlens.plans.warehouse import USER_BUCKETED, Warehouse, build_warehouse as _build, quality_report
 from ledgerlens.sources.readers import load_sources, read_rates
 from ledgerlens.functions import to_day
@@ -400,3 +401,30 @@ def fraud_modeling_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     src = load_sources(spark, source_dir)
     latest = data_checks.dedupe_transactions(src.transactions).drop("copies")
     return materialize_table(fraud.fraud_modeling_dataset(src.users, src.events, latest), "fraud_modeling_dataset")
+
+
+# -- user lifecycle --------------------------------------------------------------------
+def user_survival_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return lifecycle.user_survival_curves(wh.stg_users, wh.int_user_activity)
+
+
+def ordered_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return lifecycle.ordered_funnel(wh.stg_users, wh.stg_events)
+
+
+def user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return materialize_table(lifecycle.user_sessions(warehouse(spark, source_dir).stg_events), "user_sessions")
+
+
+def active_user_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store each day's summaries anew, then count the users of all periods from them."""
+    wh = warehouse(spark, source_dir)
+    return lifecycle.active_users_by_period(materialize_table(
+        lifecycle.activity_sketches(wh.stg_users, wh.stg_events), "active_user_sketches"))
+
+
+def dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return materialize_table(lifecycle.dashboard_cube(wh.stg_users, wh.int_user_activity, wh.stg_txns), "dashboard_cube")
