@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import (
-    analytics, conforming, data_checks, engagement, finance, fraud, lifecycle, loading, marketing, modeling, staging)
+    analytics, conforming, data_checks, engagement, finance, fraud, lifecycle, loading, marketing, modeling, monitoring, staging)
 from ledgerlens.plans.warehouse import USER_BUCKETED, Warehouse, build_warehouse as _build, quality_report
 from ledgerlens.sources.readers import load_sources, read_rates
 from ledgerlens.functions import to_day
@@ -428,3 +428,13 @@ def active_user_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
 def dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, source_dir)
     return materialize_table(lifecycle.dashboard_cube(wh.stg_users, wh.int_user_activity, wh.stg_txns), "dashboard_cube")
+
+
+# -- monitoring ------------------------------------------------------------------------
+def load_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a summary of each month's load, then compare each with the month before."""
+    return monitoring.load_drift(materialize_table(monitoring.summarise_sources(load_sources(spark, source_dir)), "load_summaries"))
+
+
+def kpi_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitoring.kpi_breaks(warehouse(spark, source_dir).daily_kpis)
