@@ -8,10 +8,13 @@ name and return the stored table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import (
-    analytics, conforming, data_checks, engagement, finance, fraud, lifecycle, loading, marketing, modeling, monitoring, staging)
+    analytics, conforming, data_checks, engagement, finance, fraud, lifecycle, loading, marketing, modeling, monitoring, outlook,
+    staging)
 from ledgerlens.plans.warehouse import USER_BUCKETED, Warehouse, build_warehouse as _build, quality_report
 from ledgerlens.sources.readers import load_sources, read_rates
 from ledgerlens.functions import to_day
@@ -438,3 +441,24 @@ def load_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpi_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.kpi_breaks(warehouse(spark, source_dir).daily_kpis)
+
+
+# -- beyond the observed days ----------------------------------------------------------
+def future_customer_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predictions as of October and the end of 2024; the errors of the first are stored with the models' figures."""
+    wh = warehouse(spark, source_dir)
+    measured, latest = dt.date(2024, 10, 1), dt.date(2024, 12, 31)
+    found = outlook.future_customer_value(wh.stg_users, wh.stg_txns, measured).unionByName(
+        outlook.future_customer_value(wh.stg_users, wh.stg_txns, latest))
+    modeling.store_metrics(spark, "future_customer_value", outlook.value_errors(found, wh.stg_users, wh.stg_txns, measured))
+    return found
+
+
+def daily_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecasts from November and the end of 2024 on; the errors of the first are stored with the models' figures."""
+    wh = warehouse(spark, source_dir)
+    revenue = outlook.daily_channel_revenue(wh.stg_users, wh.stg_txns).checkpoint()
+    measured, latest = dt.date(2024, 11, 4), dt.date(2024, 12, 31)
+    found = outlook.daily_revenue_forecast(spark, revenue, measured).unionByName(outlook.daily_revenue_forecast(spark, revenue, latest))
+    modeling.store_metrics(spark, "daily_revenue_forecast", outlook.forecast_errors(found, revenue, measured))
+    return found
