@@ -3,8 +3,8 @@
 A text is split by a pattern, and each piece merged on its own: the pair of neighbouring tokens
 with the lowest rank first, the leftmost of equals.  A segment tree over the piece's bytes holds
 at each byte the rank of the pair that starts there, so that its root names the next merge and a
-merge updates three leaves.  Trees of many pieces are worked on at once.  Pieces met before are
-remembered, within a bound.
+merge updates three leaves.  Trees of many short pieces are worked on at once, those of long ones each
+by itself.  Pieces met before are remembered, within a bound.
 
 A null text counts as empty and has no tokens.  Special tokens in a text are ordinary text.
 """
@@ -15,6 +15,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,8 @@ PATTERN = regex.compile(
 MOST_CACHED_PIECES = 100_000
 #: Characters of text, and bytes of trees, worked on at once.
 GROUP_CHARS, GROUP_BYTES = 500_000, 1 << 18
+#: From so many bytes on a piece is merged by itself.
+LONG = 1024
 #: More than any token id; also the factor that makes one number of a pair.
 NO_RANK = 1 << 30
 
@@ -45,6 +48,11 @@ class Vocabulary:
                        for k in range(1, len(t)) if t[:k] in self.ids and t[k:] in self.ids)
         self.pairs, self.ranks = np.array(pairs, np.int64).T.copy() if pairs else np.zeros((2, 0), np.int64)
 
+    @cached_property
+    def rank_of_pair(self) -> dict[int, int]:
+        """Ranks of the pairs that make a token, by left id times ``NO_RANK`` plus right id."""
+        return dict(zip(self.pairs.tolist(), self.ranks.tolist(), strict=True))
+
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank (which is the id) of the token that two tokens make together, or ``NO_RANK``."""
         if not len(self.pairs):
@@ -99,6 +107,47 @@ def merge(pieces: list[bytes], width: int, vocabulary: Vocabulary) -> list[bytes
     return [x[x >= 0].astype("<u4").tobytes() for x in ids]
 
 
+def merge_long(data: bytes, vocabulary: Vocabulary) -> bytes:
+    """As ``merge``, for one piece of any length: plain lists, as its merges come one after the other."""
+    n, ranks = len(data), vocabulary.rank_of_pair
+    width, none = 1 << (n - 1).bit_length(), NO_RANK * NO_RANK
+    ids, after, before = vocabulary.of_byte[np.frombuffer(data, np.uint8)].tolist(), list(range(1, n + 1)), list(range(-1, n - 1))
+
+    def pair(left: int) -> int:
+        """What the leaf of the token at a byte holds: the rank of the pair that starts there, and its place."""
+        right = after[left]
+        rank = ranks.get(ids[left] * NO_RANK + ids[right]) if right < n else None
+        return none if rank is None else rank * NO_RANK + left
+
+    tree = [none] * width + [pair(k) for k in range(n)] + [none] * (width - n)
+    for node in range(width - 1, 0, -1):
+        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+    def update(at: int, value: int) -> None:
+        node = at + width
+        tree[node] = value
+        while node > 1:
+            node //= 2
+            a, b = tree[2 * node], tree[2 * node + 1]
+            least = a if a < b else b
+            if tree[node] == least:
+                return
+            tree[node] = least
+
+    while tree[1] < none:
+        rank, left = divmod(tree[1], NO_RANK)
+        right = after[left]
+        ids[left], ids[right] = rank, -1
+        after[left] = after[right]
+        if after[right] < n:
+            before[after[right]] = left
+        update(right, none)
+        update(left, pair(left))
+        if before[left] >= 0:
+            update(before[left], pair(before[left]))
+    return np.array([x for x in ids if x >= 0], "<u4").tobytes()
+
+
 class Encoder:
     """Encodes and decodes texts, remembering pieces."""
 
@@ -114,6 +163,9 @@ class Encoder:
             else:
                 by_width.setdefault(1 << (len(data) - 1).bit_length(), []).append((piece, data))
         for width, found in by_width.items():
+            if width >= LONG:
+                self.known.update((name, merge_long(data, self.vocabulary)) for name, data in found)
+                continue
             step = max(1, GROUP_BYTES // width)
             for at in range(0, len(found), step):
                 names, data = zip(*found[at: at + step], strict=True)
