@@ -15,7 +15,6 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -44,14 +43,10 @@ class Vocabulary:
         self.ids = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines()) if a}
         self.bytes = {i: token for token, i in self.ids.items()}
         self.of_byte = np.array([self.ids[bytes([b])] for b in range(256)], np.int64)
-        pairs = sorted((self.ids[t[:k]] * NO_RANK + self.ids[t[k:]], rank) for t, rank in self.ids.items()
-                       for k in range(1, len(t)) if t[:k] in self.ids and t[k:] in self.ids)
-        self.pairs, self.ranks = np.array(pairs, np.int64).T.copy() if pairs else np.zeros((2, 0), np.int64)
-
-    @cached_property
-    def rank_of_pair(self) -> dict[int, int]:
-        """Ranks of the pairs that make a token, by left id times ``NO_RANK`` plus right id."""
-        return dict(zip(self.pairs.tolist(), self.ranks.tolist(), strict=True))
+        # Straight into an array, as a list of pairs would take up much of a worker's memory.
+        made = np.fromiter((x for t, rank in self.ids.items() for k in range(1, len(t)) if t[:k] in self.ids and t[k:] in self.ids
+                            for x in (self.ids[t[:k]] * NO_RANK + self.ids[t[k:]], rank)), np.int64).reshape(-1, 2)
+        self.pairs, self.ranks = np.ascontiguousarray(made[np.argsort(made[:, 0])].T)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank (which is the id) of the token that two tokens make together, or ``NO_RANK``."""
@@ -109,14 +104,14 @@ def merge(pieces: list[bytes], width: int, vocabulary: Vocabulary) -> list[bytes
 
 def merge_long(data: bytes, vocabulary: Vocabulary) -> bytes:
     """As ``merge``, for one piece of any length: plain lists, as its merges come one after the other."""
-    n, ranks = len(data), vocabulary.rank_of_pair
+    n, ranks, spelt = len(data), vocabulary.ids, vocabulary.bytes
     width, none = 1 << (n - 1).bit_length(), NO_RANK * NO_RANK
     ids, after, before = vocabulary.of_byte[np.frombuffer(data, np.uint8)].tolist(), list(range(1, n + 1)), list(range(-1, n - 1))
 
     def pair(left: int) -> int:
         """What the leaf of the token at a byte holds: the rank of the pair that starts there, and its place."""
         right = after[left]
-        rank = ranks.get(ids[left] * NO_RANK + ids[right]) if right < n else None
+        rank = ranks.get(spelt[ids[left]] + spelt[ids[right]]) if right < n else None
         return none if rank is None else rank * NO_RANK + left
 
     tree = [none] * width + [pair(k) for k in range(n)] + [none] * (width - n)
