@@ -98,27 +98,22 @@ def codes(value: str) -> list[int]:
 def fit(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each character given the one before it, from labelled strings.
 
-    Tasks count their own transitions; the driver receives the sums, at most two for each pair
+    Spark counts the transitions; the driver receives the sums, at most two for each pair
     of characters.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros((2, SIZE, SIZE), np.int64)
-        for b in batches:
-            for value, label in zip(b["value"], b["random"], strict=True):
-                at = codes(value or "")
-                np.add.at(seen[int(label)], (at[:-1], at[1:]), 1)
-        at = np.nonzero(seen)
-        yield pd.DataFrame({"random": at[0], "before": at[1], "after": at[2], "n": seen[at]})
+    # All characters without a code are one, as is the start.
+    known = F.concat(F.lit(" "), F.regexp_replace("value", f"[^{re.escape(ALPHABET)}]", " "))
+    steps = F.regexp_extract_all(known, F.lit("(?=(..))"), F.lit(1))
+    pairs = (samples.where("value is not null and random in (0, 1)").select("random", F.explode(steps).alias("pair"))
+             .groupBy("random", "pair").agg(F.count(F.lit(1)).alias("n")))
 
     counts, rng = np.zeros((2, SIZE, SIZE)), random.Random(0)
     for alphabet in ALPHABETS:
         for _ in range(MADE_UP):
             at = codes("".join(rng.choices(alphabet, k=32)))
             np.add.at(counts[1], (at[:-1], at[1:]), 1)
-    usable = samples.where("value is not null and random in (0, 1)")
-    for r in (usable.mapInPandas(count, "random int, before int, after int, n long")
-              .groupBy("random", "before", "after").agg(F.sum("n").alias("n")).collect()):
-        counts[r.random, r.before, r.after] += r.n
+    for r in pairs.collect():
+        counts[r.random, CODE.get(r.pair[0], 0), CODE.get(r.pair[1], 0)] += r.n
     # After a character that was hardly seen, each one is as likely as it is overall.
     overall = counts.sum(axis=1, keepdims=True) + 0.5
     overall /= overall.sum(axis=2, keepdims=True)
