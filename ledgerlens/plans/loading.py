@@ -1,12 +1,11 @@
 """Loading and maintaining stored tables: full source loads, the manual CSV load of spend,
 upserts of late transaction batches and incremental per-user transaction aggregates.
 
-Stored keyed tables are bucketed on a hash of their key into a fixed number of partition
-folders.  A merge rewrites only the buckets its batch touches (dynamic partition overwrite),
-so a small late batch never rewrites the whole history, and the old and new versions of a
-key always sit in the same bucket.  Each merge result is checkpointed to the shared
-checkpoint folder before it overwrites the table it was read from, which both cuts the
-lineage and lets the overwrite read stable files.
+Tables that batches add to only grow.  Each batch appends its rows as a part of its own, and one
+row in a log then commits that part, in several tables at once if need be.  A run that dies
+before leaves rows that no log row names and nobody reads.  Readers combine the committed parts:
+they pick each key's latest version, or add partial sums up.  Folding the parts into one now and
+then keeps that cheap; no batch rewrites what is stored.
 """
 
 from __future__ import annotations
@@ -23,8 +22,7 @@ from ledgerlens.sources.readers import load_csv, read_source
 from ledgerlens.sources.schemas import SOURCES, SPEND_CSV, TXN_TYPES
 from ledgerlens.sources.sinks import append_rows, has_state, replace_table, start_state
 
-BUCKETS = 64
-BUCKET = "key_bucket"
+PART = "part"
 
 
 def load_raw_sources(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
@@ -49,50 +47,81 @@ def load_spend_export(spark: SparkSession, path: str, table: str = "marketing_sp
     return replace_table(df, table)
 
 
-def with_bucket(df: DataFrame, key: str, buckets: int = BUCKETS) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+# -- tables that grow by parts ---------------------------------------------------------
+def _log_row(spark: SparkSession, batch_id: str | None, part: str, step: int, whole: bool) -> DataFrame:
+    """``whole``: the part replaces all parts of earlier steps."""
+    return spark.createDataFrame([(batch_id, part, step, whole)], "batch_id string, part string, step int, whole boolean")
+
+
+def _read_state(spark: SparkSession, table: str) -> DataFrame:
+    has_state(spark, table)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def start_parts(spark: SparkSession, tables: dict[str, DataFrame], log_table: str) -> None:
+    """Store the first part of each table, replacing what it held, and start their common log."""
+    for name, rows in tables.items():
+        start_state(rows.withColumn(PART, F.lit("start")), name, PART)
+    start_state(_log_row(spark, None, "start", 0, whole=True), log_table)
+
 
+def add_part(spark: SparkSession, tables: dict[str, DataFrame], log_table: str, batch_id: str | None = None,
+             whole: bool = False) -> None:
+    """Append rows to each table and commit them together; batches come one at a time."""
+    part = uuid.uuid4().hex
+    for name, rows in tables.items():
+        columns = [c for c in _read_state(spark, name).columns if c != PART]
+        append_rows(rows.select(*columns, F.lit(part).alias(PART)), name)
+    step = _read_state(spark, log_table).agg(F.max("step")).first()[0] + 1
+    append_rows(_log_row(spark, batch_id, part, step, whole), log_table)
+
+
+def committed_rows(spark: SparkSession, table: str, log_table: str) -> DataFrame:
+    """The rows of all committed parts since the last one that replaced those before it."""
+    log = _read_state(spark, log_table)
+    since = log.filter("whole").agg(F.max("step")).first()[0]
+    return _read_state(spark, table).join(log.filter(F.col("step") >= since).select(PART), PART).drop(PART)
 
-def _overwrite_buckets(spark: SparkSession, df: DataFrame, table: str) -> None:
-    """Replace only the bucket folders present in ``df``."""
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").insertInto(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
+def was_applied(spark: SparkSession, batch_id: str, log_table: str) -> bool:
+    return not _read_state(spark, log_table).filter(F.col("batch_id") == batch_id).isEmpty()
 
-def create_keyed_table(spark: SparkSession, df: DataFrame, table: str, key: str) -> DataFrame:
-    """Store ``df`` as a table bucketed on ``key`` (replacing any table of that name)."""
-    return start_state(with_bucket(df, key).repartition(BUCKET), table, BUCKET)
+
+# -- keyed tables ----------------------------------------------------------------------
+def _log_of(table: str) -> str:
+    return f"{table}_parts"
+
+
+def create_keyed_table(spark: SparkSession, df: DataFrame, table: str) -> None:
+    """Store ``df`` as a table that batches can be merged into, replacing any of that name."""
+    start_parts(spark, {table: df}, _log_of(table))
+
+
+def latest_rows(spark: SparkSession, table: str, key: str, order: Sequence[str]) -> DataFrame:
+    """A keyed table's content: of each key the version that wins under ``order``, then under the remaining columns."""
+    return latest_version(committed_rows(spark, table, _log_of(table)), key, list(order))
 
 
 def upsert_latest(spark: SparkSession, table: str, batch: DataFrame, key: str,
                   order: Sequence[str]) -> DataFrame:
-    """Merge ``batch`` into a keyed table: a new key is inserted, a stored key is replaced
-    when the incoming row wins under ``order`` (then the remaining columns), and copies
-    inside the batch resolve the same way.  Merging the same batch again changes nothing."""
-    has_state(spark, table)
-    spark.catalog.refreshTable(table)
-    stored = spark.table(table)
-    cols = [c for c in stored.columns if c != BUCKET]
-    incoming = with_bucket(batch.select(*cols), key)
-    # Touched buckets: at most BUCKETS values, so the broadcast is bounded by a parameter.
-    touched = incoming.select(BUCKET).distinct()
-    current = stored.join(F.broadcast(touched), BUCKET)
-    merged = latest_version(current.unionByName(incoming).drop(BUCKET), key, list(order))
-    merged = with_bucket(merged, key).select(*cols, BUCKET).repartition(BUCKET).checkpoint()
-    _overwrite_buckets(spark, merged, table)
-    spark.catalog.refreshTable(table)
-    return spark.table(table).drop(BUCKET)
+    """Merge ``batch`` into a keyed table and return its content: a new key is inserted, and a
+    stored one replaced when the incoming row wins.
+
+    Only the batch's own winners are written, and stored files stay as they are.  Merging the same
+    batch again changes nothing, as equal versions count as one.
+    """
+    add_part(spark, {table: latest_version(batch, key, list(order))}, _log_of(table))
+    return latest_rows(spark, table, key, order)
+
+
+def fold_keyed_table(spark: SparkSession, table: str, key: str, order: Sequence[str]) -> None:
+    """Store a keyed table's content as one part, so that reading it compares fewer versions."""
+    add_part(spark, {table: latest_rows(spark, table, key, order)}, _log_of(table), whole=True)
 
 
 # -- incremental per-user transaction aggregates --------------------------------------
-# The state table only grows: each batch appends its per-user partial aggregates under a part name
-# of its own, and one row in the batch log then commits that part.  A run that dies before leaves
-# rows that no log row names and nobody reads, so a batch is counted exactly once.  Reading adds up
-# the committed parts; folding them into a single part now and then keeps that cheap.
+# Each part holds per-user partial aggregates; the log keeps a batch from being counted twice.
 STATE_COUNTS = ["n", "amount_n", *[f"{t}_txn_count" for t in TXN_TYPES]]
 STATE_SUMS = ["amount_sum", "fee_sum"]
 STATE_COLUMNS = ["user_id", *STATE_COUNTS, *STATE_SUMS, "first_transaction_ts", "last_transaction_ts"]
@@ -110,20 +139,9 @@ def _batch_partials(batch: DataFrame) -> DataFrame:
                  F.max("timestamp").alias("last_transaction_ts")))
 
 
-def _as_part(rows: DataFrame, part: str, known: bool) -> DataFrame:
+def _with_known(rows: DataFrame, known: bool) -> DataFrame:
     """Rows in the layout of the state table; ``known`` marks rows that come from the user list."""
-    return rows.select(*STATE_COLUMNS, F.lit(known).alias("known"), F.lit(part).alias("part"))
-
-
-def _log_row(spark: SparkSession, batch_id: str | None, part: str, step: int, whole: bool) -> DataFrame:
-    """``whole``: the part replaces all parts of earlier steps."""
-    return spark.createDataFrame([(batch_id, part, step, whole)], "batch_id string, part string, step int, whole boolean")
-
-
-def _read_state(spark: SparkSession, table: str) -> DataFrame:
-    has_state(spark, table)
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    return rows.select(*STATE_COLUMNS, F.lit(known).alias("known"))
 
 
 def start_user_txn_state(spark: SparkSession, users: DataFrame, state_table: str, log_table: str) -> None:
@@ -132,16 +150,12 @@ def start_user_txn_state(spark: SparkSession, users: DataFrame, state_table: str
             .withColumns({c: F.lit(0).cast("long") for c in STATE_COUNTS})
             .withColumns({c: F.lit(None).cast("decimal(28,2)") for c in STATE_SUMS})
             .withColumns({c: F.lit(None).cast("timestamp_ntz") for c in ("first_transaction_ts", "last_transaction_ts")}))
-    start_state(_as_part(zero, "start", known=True), state_table)
-    start_state(_log_row(spark, None, "start", 0, whole=True), log_table)
+    start_parts(spark, {state_table: _with_known(zero, known=True)}, log_table)
 
 
 def current_user_txn_state(spark: SparkSession, state_table: str, log_table: str) -> DataFrame:
     """The committed parts added up, one row for each known user."""
-    log = _read_state(spark, log_table)
-    since = log.filter("whole").agg(F.max("step")).first()[0]
-    parts = log.filter(F.col("step") >= since).select("part")
-    return (_read_state(spark, state_table).join(parts, "part").groupBy("user_id")
+    return (committed_rows(spark, state_table, log_table).groupBy("user_id")
             .agg(*[F.sum(c).alias(c) for c in STATE_COUNTS],
                  *[F.sum(c).cast("decimal(28,2)").alias(c) for c in STATE_SUMS],
                  F.min("first_transaction_ts").alias("first_transaction_ts"),
@@ -149,13 +163,6 @@ def current_user_txn_state(spark: SparkSession, state_table: str, log_table: str
             .filter("known").drop("known"))
 
 
-def _commit(spark: SparkSession, rows: DataFrame, batch_id: str | None, state_table: str, log_table: str, whole: bool) -> None:
-    part = uuid.uuid4().hex
-    append_rows(_as_part(rows, part, known=whole), state_table)
-    step = _read_state(spark, log_table).agg(F.max("step")).first()[0] + 1
-    append_rows(_log_row(spark, batch_id, part, step, whole), log_table)
-
-
 def apply_txn_batch(spark: SparkSession, batch_id: str, batch: DataFrame, state_table: str,
                     log_table: str) -> bool:
     """Add one batch to the per-user state unless the log says it was applied; batches come one
@@ -164,15 +171,16 @@ def apply_txn_batch(spark: SparkSession, batch_id: str, batch: DataFrame, state_
     Users not in the state (unknown users) are ignored, as in the full rebuild.  Returns whether
     the batch was applied.
     """
-    if not _read_state(spark, log_table).filter(F.col("batch_id") == batch_id).isEmpty():
+    if was_applied(spark, batch_id, log_table):
         return False
-    _commit(spark, _batch_partials(batch), batch_id, state_table, log_table, whole=False)
+    add_part(spark, {state_table: _with_known(_batch_partials(batch), known=False)}, log_table, batch_id)
     return True
 
 
 def fold_user_txn_state(spark: SparkSession, state_table: str, log_table: str) -> None:
     """Store the state's parts as one, so that reading it adds up fewer rows."""
-    _commit(spark, current_user_txn_state(spark, state_table, log_table), None, state_table, log_table, whole=True)
+    state = _with_known(current_user_txn_state(spark, state_table, log_table), known=True)
+    add_part(spark, {state_table: state}, log_table, whole=True)
 
 
 def user_txn_state_view(state: DataFrame) -> DataFrame:

@@ -8,11 +8,10 @@ the de-duplication state, so no streaming state grows with the number of distinc
 the checkpoint in the shared folder makes every job restartable without loss.
 
 Event tables are partitioned by event day, which copies of an event share, so a batch is
-compared only with the days it holds; keyed tables are bucketed on a hash of their key and a
-micro-batch rewrites only the buckets it touches.
+compared only with the days it holds.  First times, transactions and their totals are appended as
+parts that a log commits, and combined on read (see ``plans.loading``).
 
-``replace=True`` starts a job's stored table afresh (an empty table, or every user with no
-milestone); by default a job continues the table it finds, as a restarted stream must.
+``replace=True`` starts a job's stored table afresh; by default a job continues the table it finds, as a restarted stream must.
 """
 
 from __future__ import annotations
@@ -20,15 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.plans.data_checks import TXN_VERSION_ORDER
-from ledgerlens.plans.loading import (
-    BUCKET,
-    _overwrite_buckets,
-    create_keyed_table,
-    upsert_latest,
-    with_bucket,
-)
 from ledgerlens.functions import MONEY, to_day
+from ledgerlens.operators.dedupe import latest_version
+from ledgerlens.operators.relational import pivot_first_time
+from ledgerlens.plans.data_checks import TXN_VERSION_ORDER
+from ledgerlens.plans.loading import add_part, committed_rows, start_parts, was_applied
 from ledgerlens.sources.schemas import EVENTS, FUNNEL_STEPS, TRANSACTIONS
 from ledgerlens.sources.sinks import has_state, start_state
 
@@ -92,7 +87,7 @@ def ingest_events(spark: SparkSession, landing: str, table: str, checkpoint: str
         days = fresh.select(DAY).distinct()
         stored = (_stored(spark, table).filter(_days_filter(days, DAY))
                   .select(F.col("event_id").alias("s_id"), F.col(DAY).alias("s_day")))
-        new = fresh.join(stored, (fresh.event_id == stored.s_id) & fresh[DAY].eqNullSafe(stored.s_day), "left_anti")
+        new = fresh.join(stored, fresh.event_id.eqNullSafe(stored.s_id) & fresh[DAY].eqNullSafe(stored.s_day), "left_anti")
         new.select(*EVENTS.fieldNames(), DAY).hint("rebalance", DAY).write.mode("append").insertInto(table)
 
     _run(_source(spark, landing, EVENTS, files_per_batch), handle, checkpoint)
@@ -101,32 +96,35 @@ def ingest_events(spark: SparkSession, landing: str, table: str, checkpoint: str
 
 def maintain_milestones(spark: SparkSession, landing: str, users: DataFrame, table: str,
                         checkpoint: str, files_per_batch: int | None = None, replace: bool = False) -> DataFrame:
-    """Keep each known user's first time of every funnel event up to date.
+    """Keep the first time of every funnel event up to date, and return it for each of ``users``.
 
-    A batch's per-user minimums are merged with the stored ones by taking the smaller time,
-    an operation that gives the same table however often a batch is replayed.
+    Each batch appends the smallest times it holds, one row for each of its users.  The smallest of
+    all is the same however often a batch is replayed, and users may join at any time.
     """
-    cols = [f"{s}_ts" for s in FUNNEL_STEPS]
+    cols, log = [f"{s}_ts" for s in FUNNEL_STEPS], f"{table}_parts"
     if replace or not has_state(spark, table):
-        start = users.select("user_id", F.col("signup_date").alias("signup_ts"),
-                             *[F.lit(None).cast("timestamp_ntz").alias(c) for c in cols])
-        create_keyed_table(spark, start, table, "user_id")
+        empty = spark.createDataFrame([], ", ".join(["user_id string", *[f"{c} timestamp_ntz" for c in cols]]))
+        start_parts(spark, {table: empty}, log)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = (batch.filter(F.col("user_id").isNotNull() & F.col("event_name").isin(list(FUNNEL_STEPS)))
-                  .groupBy("user_id")
-                  .agg(*[F.min(F.when(F.col("event_name") == s, F.col("event_timestamp"))).alias(f"b_{s}_ts")
-                         for s in FUNNEL_STEPS]))
-        firsts = with_bucket(firsts, "user_id").withColumnRenamed("user_id", "b_user_id")
-        touched = firsts.select(BUCKET).distinct()
-        current = _stored(spark, table).join(F.broadcast(touched), BUCKET)
-        j = current.join(firsts.drop(BUCKET), current.user_id == F.col("b_user_id"), "left")
-        merged = j.select("user_id", "signup_ts",
-                          *[F.least(F.col(c), F.col(f"b_{c}")).alias(c) for c in cols], BUCKET).checkpoint()
-        _overwrite_buckets(spark, merged, table)
+                  .groupBy("user_id").agg(*pivot_first_time("event_name", FUNNEL_STEPS, "event_timestamp")))
+        add_part(spark, {table: firsts}, log)
 
     _run(_source(spark, landing, EVENTS, files_per_batch), handle, checkpoint)
-    return _stored(spark, table).drop(BUCKET)
+    firsts = committed_rows(spark, table, log).groupBy("user_id").agg(*[F.min(c).alias(c) for c in cols])
+    return (users.select("user_id", F.col("signup_date").alias("signup_ts")).join(firsts, "user_id", "left")
+            .select("user_id", "signup_ts", *cols))
+
+
+def _overwrite_days(spark: SparkSession, df: DataFrame, table: str) -> None:
+    """Replace only the day partitions present in ``df``."""
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
 def daily_active_users(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -158,7 +156,7 @@ def daily_active_users(spark: SparkSession, landing: str, table: str, checkpoint
         pairs.join(stored, same, "left_anti").select("platform", "user_id", DAY).hint("rebalance", DAY).write.mode("append").insertInto(table)
         counts = (_stored(spark, table).filter(_days_filter(days, DAY)).groupBy("platform", DAY)
                   .agg(F.count(F.lit(1)).alias("active_users")).select("platform", "active_users", DAY))
-        _overwrite_buckets(spark, counts.coalesce(1).checkpoint(), counted)
+        _overwrite_days(spark, counts.coalesce(1).checkpoint(), counted)
 
     _run(_source(spark, landing, EVENTS, files_per_batch), handle, checkpoint)
     return _stored(spark, counted).select(F.col(DAY).alias("event_date"), "platform", "active_users")
@@ -166,25 +164,40 @@ def daily_active_users(spark: SparkSession, landing: str, table: str, checkpoint
 
 def txn_daily_totals(spark: SparkSession, landing: str, table: str, checkpoint: str,
                      files_per_batch: int | None = None, replace: bool = False) -> DataFrame:
-    """Daily transaction totals per currency, each transaction counted once in its latest
-    version: batches are upserted into a keyed transaction table, from which each batch renews
-    the stored table ``<table>_totals``."""
+    """Daily transaction totals per currency, each transaction counted once in its latest version.
+
+    A batch looks up the stored versions of its own transactions only, and appends by how much the
+    totals of their days change: what counts now, less what counted before.  Versions and changes
+    are committed together, so a batch that runs twice counts once.
+    """
+    key, totals, log = "transaction_id", f"{table}_totals", f"{table}_parts"
     if replace or not has_state(spark, table):
-        create_keyed_table(spark, spark.createDataFrame([], TRANSACTIONS), table, "transaction_id")
+        empty = spark.createDataFrame([], TRANSACTIONS)
+        start_parts(spark, {table: empty, totals: _totals(empty)}, log)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = upsert_latest(spark, table, batch, "transaction_id", TXN_VERSION_ORDER)
-        start_state(_totals(latest).coalesce(1), f"{table}_totals")
+        name = f"{checkpoint}/{batch_id}"  # batches are numbered anew with each checkpoint folder
+        if was_applied(spark, name, log):
+            return
+        incoming = latest_version(batch, key, TXN_VERSION_ORDER)
+        changed = incoming.select(F.col(key).alias("changed"))
+        stored = committed_rows(spark, table, log).join(changed, F.col(key).eqNullSafe(F.col("changed")), "left_semi")
+        before = latest_version(stored, key, TXN_VERSION_ORDER)
+        after = latest_version(before.unionByName(incoming), key, TXN_VERSION_ORDER)
+        less = _totals(before).withColumns({c: -F.col(c) for c in ("txn_count", "gmv", "fees")})
+        add_part(spark, {table: incoming, totals: _added_up(_totals(after).unionByName(less))}, log, name)
 
     _run(_source(spark, landing, TRANSACTIONS, files_per_batch), handle, checkpoint)
-    if not has_state(spark, f"{table}_totals"):  # nothing has landed yet
-        start_state(_totals(_stored(spark, table)), f"{table}_totals")
-    return _stored(spark, f"{table}_totals")
+    return _added_up(committed_rows(spark, totals, log)).filter("txn_count > 0")
 
 
 def _totals(transactions: DataFrame) -> DataFrame:
-    return (transactions.filter(F.col("timestamp").isNotNull())
-            .groupBy(to_day("timestamp").alias("posting_date"), "currency")
-            .agg(F.count(F.lit(1)).alias("txn_count"),
-                 F.coalesce(F.sum(F.col("amount").cast(MONEY)), F.lit(0)).cast(MONEY).alias("gmv"),
-                 F.coalesce(F.sum(F.col("fee").cast(MONEY)), F.lit(0)).cast(MONEY).alias("fees")))
+    return _added_up(transactions.filter(F.col("timestamp").isNotNull()).select(
+        to_day("timestamp").alias("posting_date"), "currency", F.lit(1).cast("long").alias("txn_count"),
+        F.col("amount").cast(MONEY).alias("gmv"), F.col("fee").cast(MONEY).alias("fees")))
+
+
+def _added_up(totals: DataFrame) -> DataFrame:
+    return (totals.groupBy("posting_date", "currency")
+            .agg(F.sum("txn_count").alias("txn_count"),
+                 *[F.coalesce(F.sum(c), F.lit(0)).cast(MONEY).alias(c) for c in ("gmv", "fees")]))

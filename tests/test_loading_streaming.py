@@ -44,7 +44,7 @@ def test_upsert_equals_full_dedupe_and_is_idempotent(spark, odd_dir):
     txns = load_sources(spark, odd_dir).transactions
     cut = F.lit(dt.datetime(2024, 10, 1)).cast("timestamp_ntz")
     a, b = txns.filter(F.col("timestamp") < cut), txns.filter(F.col("timestamp").isNull() | (F.col("timestamp") >= cut))
-    loading.create_keyed_table(spark, latest_version(a, "transaction_id", TXN_VERSION_ORDER), "keyed_t", "transaction_id")
+    loading.create_keyed_table(spark, latest_version(a, "transaction_id", TXN_VERSION_ORDER), "keyed_t")
     once = rows_of_spark(loading.upsert_latest(spark, "keyed_t", b, "transaction_id", TXN_VERSION_ORDER))
     twice = rows_of_spark(loading.upsert_latest(spark, "keyed_t", b, "transaction_id", TXN_VERSION_ORDER))
     assert once == twice == rows_of_spark(dedupe_transactions(txns).drop("copies"))
@@ -121,30 +121,47 @@ def test_streamed_milestones_totals_and_active_users(spark, odd_dir):
     assert rows_of_spark(totals) == rows_of_spark(expected)
 
 
-def test_upsert_rewrites_only_touched_buckets(spark):
-    import glob
-
+def test_upsert_leaves_stored_files_untouched(spark):
     from ledgerlens.sources.schemas import TRANSACTIONS
-    rows = [(f"t{i}", "u1", dt.datetime(2024, 1, 1), float(i), "NGN", "deposit", 0.0) for i in range(200)]
-    base = spark.createDataFrame(rows, TRANSACTIONS)
-    table = loading.create_keyed_table(spark, base, "bucket_t", "transaction_id")
-    location = spark.sql("DESCRIBE FORMATTED bucket_t").filter("col_name = 'Location'").first().data_type
-    root = location.replace("file:", "")
+    rows = [(f"t{i}", "u1", dt.datetime(2024, 1, 1), float(i), "NGN", "deposit", 0.0) for i in range(3000)]
+    loading.create_keyed_table(spark, spark.createDataFrame(rows, TRANSACTIONS), "grown_t")
 
     def files():
-        return {p: os.path.getmtime(p) for p in glob.glob(f"{root}/{loading.BUCKET}=*/*.parquet")}
+        return {p: os.path.getmtime(p.removeprefix("file:").replace("///", "/")) for p in spark.table("grown_t").inputFiles()}
 
     before = files()
-    # One changed version of one transaction touches exactly one bucket.
-    batch = spark.createDataFrame([("t7", "u1", dt.datetime(2024, 1, 2), 7.0, "NGN", "deposit", 0.0)], TRANSACTIONS)
-    out = loading.upsert_latest(spark, "bucket_t", batch, "transaction_id", TXN_VERSION_ORDER)
-    after = files()
-    kept = [p for p in before if p in after and after[p] == before[p]]
-    folders_before = {os.path.dirname(p) for p in before}
-    folders_kept = {os.path.dirname(p) for p in kept}
-    assert len(folders_before - folders_kept) == 1
-    assert out.count() == table.count() == 200
-    assert out.filter("transaction_id = 't7'").first().timestamp == dt.datetime(2024, 1, 2)
+    # Half of the 1,000 ids are stored already: 250 with an older version that loses, 250 with a newer one.
+    day = {0: dt.datetime(2023, 1, 1), 1: dt.datetime(2025, 1, 1)}
+    batch = spark.createDataFrame([(f"t{i}", "u2", day[i % 2], 1.0, "NGN", "deposit", 0.0) for i in range(2500, 3500)], TRANSACTIONS)
+    once = rows_of_spark(loading.upsert_latest(spark, "grown_t", batch, "transaction_id", TXN_VERSION_ORDER))
+    assert len(once) == 3500
+    assert before.items() <= files().items()
+    assert rows_of_spark(loading.upsert_latest(spark, "grown_t", batch, "transaction_id", TXN_VERSION_ORDER)) == once
+    content = loading.latest_rows(spark, "grown_t", "transaction_id", TXN_VERSION_ORDER)
+    assert content.filter("user_id = 'u2'").count() == 750
+
+    loading.fold_keyed_table(spark, "grown_t", "transaction_id", TXN_VERSION_ORDER)
+    assert loading.committed_rows(spark, "grown_t", "grown_t_parts").count() == 3500
+    assert rows_of_spark(loading.latest_rows(spark, "grown_t", "transaction_id", TXN_VERSION_ORDER)) == once
+
+
+def test_streamed_totals_follow_corrected_transactions(spark):
+    """A later version moves a transaction to another day, and the day it leaves goes; an older one changes nothing."""
+    from ledgerlens.sources.schemas import TRANSACTIONS
+    landing, ckpt = _scratch("moved"), _scratch("moved-ckpt")
+
+    def land(*rows):
+        spark.createDataFrame(list(rows), TRANSACTIONS).coalesce(1).write.mode("append").parquet(landing)
+
+    def totals(**kwargs):
+        out = ingest.txn_daily_totals(spark, landing, "moved_t", ckpt, **kwargs)
+        return {(str(r.posting_date), r.currency): (r.txn_count, float(r.gmv), float(r.fees)) for r in out.collect()}
+
+    land(("a", "u", dt.datetime(2024, 1, 2, 9), 10.0, "NGN", "deposit", 1.0), ("b", "u", dt.datetime(2024, 1, 3), 5.0, None, "deposit", None))
+    assert totals(replace=True) == {("2024-01-02", "NGN"): (1, 10.0, 1.0), ("2024-01-03", None): (1, 5.0, 0.0)}
+    land(("a", "u", dt.datetime(2024, 1, 3, 9), 20.0, "NGN", "deposit", 2.0), ("b", "u", dt.datetime(2024, 1, 1), 7.0, None, "deposit", None))
+    assert totals() == {("2024-01-03", "NGN"): (1, 20.0, 2.0), ("2024-01-03", None): (1, 5.0, 0.0)}
+    assert totals() == {("2024-01-03", "NGN"): (1, 20.0, 2.0), ("2024-01-03", None): (1, 5.0, 0.0)}
 
 
 def test_tables_survive_a_new_catalog(spark):
