@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.plans import (
     analytics, conforming, data_checks, engagement, finance, fraud, lifecycle, loading, marketing, modeling, monitoring, outlook,
     staging)
-from ledgerlens.plans.warehouse import USER_BUCKETED, Warehouse, build_warehouse as _build, quality_report
+from ledgerlens.plans.warehouse import USER_BUCKETED, Warehouse, build_warehouse as _build, current_models, quality_report
 from ledgerlens.sources.readers import load_sources, read_rates
 from ledgerlens.functions import to_day
 from ledgerlens.operators.relational import unified_events
@@ -142,12 +142,12 @@ def payback_recovery_corrected(spark: SparkSession, source_dir: str) -> DataFram
 
 # -- warehouse -------------------------------------------------------------------------
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _build(spark, load_sources(spark, source_dir))
+    return _build(spark, load_sources(spark, source_dir), source_dir=source_dir)
 
 
 def run_quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the models that the tests look at, then test the stored tables."""
-    return quality_report(spark, Warehouse(spark, load_sources(spark, source_dir), store=True))
+    """Test the models that the last rebuild stored, and compute those it didn't.  No table changes."""
+    return quality_report(spark, current_models(spark, load_sources(spark, source_dir), source_dir))
 
 
 # -- source checks and clean-up --------------------------------------------------------

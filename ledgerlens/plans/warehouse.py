@@ -222,7 +222,28 @@ BUILD_LEVELS = (
 )
 
 
-def build_warehouse(spark: SparkSession, sources: Sources, parallel: int = 4) -> DataFrame:
+#: Table property that names the folder whose sources a stored model was built from.
+MADE_FROM = "made_from"
+
+
+def current_models(spark: SparkSession, sources: Sources, source_dir: str) -> dict[str, DataFrame]:
+    """Every model that has data tests: as the last rebuild from ``source_dir`` stored it, else computed on demand.
+
+    Nothing is stored, and tables built from another folder are left alone.
+    """
+    computed = Warehouse(spark, sources)
+
+    def stored(name: str) -> bool:
+        if name not in TABLES or not spark.catalog.tableExists(name):
+            return False
+        found = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+        return found.get(MADE_FROM) == source_dir
+
+    tested = {m for m, *_ in NOT_NULL_TESTS + UNIQUE_TESTS + RELATIONSHIP_TESTS}
+    return {m: spark.table(m) if stored(m) else computed.model(m) for m in sorted(tested)}
+
+
+def build_warehouse(spark: SparkSession, sources: Sources, parallel: int = 4, source_dir: str | None = None) -> DataFrame:
     """Full rebuild: staging views, then the sixteen models as tables in dependency order,
     then the declared tests.
 
@@ -230,6 +251,7 @@ def build_warehouse(spark: SparkSession, sources: Sources, parallel: int = 4) ->
     ``parallel``), which keeps the cluster busy while small models write.  A failing model
     raises once its group finishes and no later group starts.  The result lists every model
     with its row count; the test results are stored as the ``quality_test_results`` table.
+    With ``source_dir`` the tables remember where their sources came from.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -243,5 +265,8 @@ def build_warehouse(spark: SparkSession, sources: Sources, parallel: int = 4) ->
         for level in BUILD_LEVELS:
             for name, n in pool.map(build, level):
                 counts[name] = n
+    if source_dir:
+        for name in TABLES:
+            spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{MADE_FROM}' = :folder)", {"folder": source_dir})
     materialize_table(quality_report(spark, wh), "quality_test_results")
     return spark.createDataFrame([(m, counts[m]) for m in VIEWS + TABLES], "model string, row_count bigint")

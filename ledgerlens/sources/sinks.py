@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def tables_dir(spark: SparkSession) -> str:
-    """Where stored tables live: below the shared checkpoint folder, else below the warehouse."""
+    """Where stored tables live: the folder that ``spark.ledgerlens.tables.dir`` names, else one below the
+    shared checkpoint folder or the warehouse."""
+    if path := spark.conf.get("spark.ledgerlens.tables.dir", None):
+        return path.rstrip("/")
     path = _checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{path.rstrip('/')}/tables"
 
