@@ -6,13 +6,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 import tempfile
 
 import pytest
 
 from ledgerlens import jobs
 from ledgerlens.operators.relational import lookup_by_user_day
-from ledgerlens.plans import reports_sql, warehouse_sql
+from ledgerlens.plans import fraud, reports_sql, warehouse_sql
+from ledgerlens.sources.readers import load_sources
 from ledgerlens.sources.schemas import EVENTS, SPEND, TRANSACTIONS, USERS
 from tests.compare import assert_same, rows_of_spark
 
@@ -65,6 +67,34 @@ def test_hot_account(spark, skewed_dir, name, sql):
         assert_same(df, skewed_dir, sql)
 
 
+def test_fraud_dataset_shuffles_transactions_once(spark, skewed_dir, capsys):
+    src = load_sources(spark, skewed_dir)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fraud.fraud_modeling_dataset(src.users, src.events, src.transactions).explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sum("transaction_id" in columns for columns in shuffled) == 1
+
+
+def test_fraud_dataset_at_the_turn_of_a_week(spark):
+    """Made-up rows around midnight from a Sunday to a Monday, and one three weeks later."""
+    sunday, monday = dt.datetime(2024, 1, 7), dt.datetime(2024, 1, 8)
+    second = dt.timedelta(seconds=1)
+    txns = [("t1", sunday, 10.0, "NGN"), ("t2", sunday + dt.timedelta(hours=12), 30.0, "NGN"), ("t3", monday, 20.0, "NGN"),
+            ("t4", monday + second, 5.0, None), ("t5", monday + dt.timedelta(days=21), 40.0, "NGN")]
+    events = [("e1", monday - second), ("e1", monday - second), ("e2", monday)]
+    found = fraud.fraud_modeling_dataset(
+        spark.createDataFrame([("u", sunday, None, None)], USERS),
+        spark.createDataFrame([(e, "u", "app_open", t, None, None) for e, t in events], EVENTS),
+        spark.createDataFrame([(i, "u", t, a, c, "deposit", 0.0) for i, t, a, c in txns], TRANSACTIONS))
+    columns = ["transaction_id", "secs_since_signup", "secs_since_previous", "txn_count_24h", "same_currency_count", "amount_ratio", "app_events_24h"]
+    assert sorted(tuple(r) for r in found.select(*columns).collect()) == [
+        ("t1", 0, None, 0, 0, None, 0), ("t2", 43200, 43200, 1, 1, 3.0, 0), ("t3", 86400, 43200, 2, 2, 1.0, 1),
+        ("t4", 86401, 1, 2, 0, None, 2), ("t5", 22 * 86400, 21 * 86400 - 1, 0, 3, 2.0, 0)]
+
+
 def test_lookup_by_user_day_equals_plain_join(spark):
     rows = spark.createDataFrame([("a", dt.date(2024, 1, d % 5 + 1), d) for d in range(50)]
                                  + [(None, dt.date(2024, 1, 1), 99), ("b", None, 7)], "u string, d date, v int")
